@@ -102,3 +102,48 @@ SELECT h.id AS host_id, h.is_superhost, CAST(coalesce(ph.listings, 0) AS BIGINT)
        CAST(coalesce(ph.entire_homes, 0) AS BIGINT) AS entire_homes, ph.avg_price,
        CAST(coalesce(rv.reviews, 0) AS BIGINT) AS reviews
 FROM hosts h LEFT JOIN ph ON h.id = ph.host_id LEFT JOIN rv ON h.id = rv.host_id"""
+
+
+SUPERHOST, NOT_SUPERHOST = "t", "f"
+
+
+def superhost_sentiment_ztest(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled z-test of the positive rate, superhosts against other hosts.
+
+    Reviews are reduced to (listing, reviews, positives) first; those rows
+    meet the distinct listing-host pairs and the host flags, so the join never
+    sees the raw reviews of a hot listing.
+    """
+    from staymart.functions.columns import clean_label
+
+    per_listing = (fact(spark, root).where(F.col("review_sentiment").isNotNull())
+                   .groupBy("listing_id")
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(clean_label(F.col("review_sentiment")) == agg.POSITIVE).alias("x")))
+    pairs = (raw(spark, root, "listings").where(F.col("host_id").isNotNull())
+             .select(F.col("id").alias("listing_id"), "host_id").distinct())
+    flags = raw(spark, root, "hosts").where(F.col("is_superhost").isin(SUPERHOST, NOT_SUPERHOST)) \
+        .select(F.col("id").alias("host_id"), "is_superhost")
+    rows = per_listing.join(pairs, "listing_id").join(flags, "host_id")
+    g = rows.agg(
+        F.sum(F.when(F.col("is_superhost") == SUPERHOST, F.col("x")).otherwise(0)).cast("bigint").alias("x1"),
+        F.sum(F.when(F.col("is_superhost") == SUPERHOST, F.col("n")).otherwise(0)).cast("bigint").alias("n1"),
+        F.sum(F.when(F.col("is_superhost") == NOT_SUPERHOST, F.col("x")).otherwise(0)).cast("bigint").alias("x2"),
+        F.sum(F.when(F.col("is_superhost") == NOT_SUPERHOST, F.col("n")).otherwise(0)).cast("bigint").alias("n2"))
+    return g.where((F.col("n1") > 0) & (F.col("n2") > 0)).select(*agg.ztest_columns())
+
+
+SUPERHOST_SENTIMENT_ZTEST_SQL = "WITH " + FACT_CTE + """,
+pairs AS (SELECT DISTINCT id AS listing_id, host_id FROM listings WHERE host_id IS NOT NULL),
+r AS (SELECT h.is_superhost AS s, lower(trim(f.review_sentiment, ' ')) = 'positive' AS pos
+      FROM fact f JOIN pairs p ON f.listing_id = p.listing_id JOIN hosts h ON h.id = p.host_id
+      WHERE f.review_sentiment IS NOT NULL AND h.is_superhost IN ('t', 'f')),
+g AS (SELECT CAST(count(*) FILTER (WHERE s = 't' AND pos) AS BIGINT) AS x1,
+             CAST(count(*) FILTER (WHERE s = 't') AS BIGINT) AS n1,
+             CAST(count(*) FILTER (WHERE s = 'f' AND pos) AS BIGINT) AS x2,
+             CAST(count(*) FILTER (WHERE s = 'f') AS BIGINT) AS n2 FROM r)
+SELECT x1, n1, x2, n2, x1 / n1 AS p1, x2 / n2 AS p2,
+       CASE WHEN se > 0 THEN (x1 / n1 - x2 / n2) / se END AS z,
+       CASE WHEN se > 0 THEN abs((x1 / n1 - x2 / n2) / se) > 1.96 END AS significant
+FROM (SELECT *, sqrt(((x1 + x2) / (n1 + n2)) * (1 - (x1 + x2) / (n1 + n2)) * (1.0 / n1 + 1.0 / n2)) AS se
+      FROM g WHERE n1 > 0 AND n2 > 0)"""
