@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_root, duck
 
-MODULES = ["fullmoon", "dimensions", "dashboards", "reviews", "checks", "history", "loads"]
+MODULES = ["fullmoon", "dimensions", "dashboards", "reviews", "checks", "history", "loads", "streams"]
 
 
 def _jobs():
