@@ -253,12 +253,25 @@ SELECT 'dim_hosts_cleansed', id, count(*) FROM hosts WHERE id IS NOT NULL GROUP
 
 
 def configured_checks(spark: SparkSession, root: str) -> list[q.Check]:
-    """The 24 configured checks, bound to their relations, with severities."""
-    L = lambda: dim_listings(spark, root)
-    H = lambda: dim_hosts(spark, root)
-    R = lambda: fact(spark, root)
-    W = lambda: wide_listings(spark, root)
-    raw_l = lambda: raw(spark, root, "listings")
+    """The 24 configured checks over tables derived from the raw sources."""
+    return bind_checks(spark, {
+        "raw_listings": lambda: raw(spark, root, "listings"),
+        "dim_listings_cleansed": lambda: dim_listings(spark, root),
+        "dim_hosts_cleansed": lambda: dim_hosts(spark, root),
+        "dim_listings_w_hosts": lambda: wide_listings(spark, root),
+        "fct_reviews": lambda: fact(spark, root),
+    })
+
+
+def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
+    """The 24 configured checks bound to table providers, with severities.
+
+    ``tables`` maps raw_listings, dim_listings_cleansed, dim_hosts_cleansed,
+    dim_listings_w_hosts and fct_reviews to functions returning DataFrames,
+    so the same checks run over lazily derived or over stored tables.
+    """
+    raw_l, L, H = tables["raw_listings"], tables["dim_listings_cleansed"], tables["dim_hosts_cleansed"]
+    W, R = tables["dim_listings_w_hosts"], tables["fct_reviews"]
     return [
         q.Check("raw_listings_room_type_distinct_count", "raw_listings",
                 lambda: q.check_distinct_count(raw_l(), "room_type", ROOM_TYPE_COUNT)),
