@@ -46,3 +46,8 @@ def approx_monthly_distinct_reviewers(spark: SparkSession, root: str) -> DataFra
 def heavy_hitter_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listings with at least 1% of all reviews, with approximate counts, in one pass."""
     return sk.heavy_hitters(raw(spark, root, "reviews"), "listing_id", fraction=0.01, slack=0.001)
+
+
+def yearly_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per year, merged from the monthly sketches."""
+    return yearly_reviewers_from_months(monthly_reviewer_sketches(spark, root))
