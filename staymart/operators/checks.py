@@ -177,19 +177,22 @@ REPORT_DDL = "check_name string, relation string, severity string, failures bigi
 
 
 def run_checks(spark: SparkSession, checks: list[Check], failures_dir: str | None = None,
-               relation: str | None = None) -> DataFrame:
+               relation: str | None = None, parallelism: int = 8) -> DataFrame:
     """Run checks and report (check_name, relation, severity, failures, status).
 
     When ``failures_dir`` is given each check's violating rows are stored in
     their own table there (replacing the previous run's), and the failure
     count is read back from the stored table so each check runs once.
+    Checks are submitted from several driver threads; Spark runs their jobs
+    side by side, so many small checks share the executors.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from staymart.sources.tables import store_failures
 
-    rows = []
-    for chk in checks:
-        if relation is not None and chk.relation != relation:
-            continue
+    selected = [c for c in checks if relation is None or c.relation == relation]
+
+    def run_one(chk: Check) -> tuple:
         v = chk.violations()
         if failures_dir is not None:
             path = store_failures(v, failures_dir, chk.name)
@@ -197,5 +200,8 @@ def run_checks(spark: SparkSession, checks: list[Check], failures_dir: str | Non
         else:
             n = v.count()
         status = "pass" if n == 0 else ("warn" if chk.severity == "warn" else "fail")
-        rows.append((chk.name, chk.relation, chk.severity, n, status))
+        return (chk.name, chk.relation, chk.severity, n, status)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(selected)))) as pool:
+        rows = list(pool.map(run_one, selected))
     return spark.createDataFrame(rows, REPORT_DDL)

@@ -18,9 +18,7 @@ PARTITION_COLUMN = "review_month"
 
 
 def with_partition(df: DataFrame, time_col: str = "review_date") -> DataFrame:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.withColumn(PARTITION_COLUMN, F.trunc(F.col(time_col), "month"))
-            .repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(time_col)))
+    return df.withColumn(PARTITION_COLUMN, F.trunc(F.col(time_col), "month")).hint("rebalance", PARTITION_COLUMN)
 
 
 def write_fact(df: DataFrame, path: str) -> None:

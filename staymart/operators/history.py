@@ -123,9 +123,72 @@ def extract_days(extracts: DataFrame) -> list[dt.date]:
     return [r[0] for r in extracts.select("extract_day").distinct().orderBy("extract_day").collect()]
 
 
+def validate_extracts(extracts: DataFrame) -> None:
+    """Check every export day at once: no NULL id or updated_at, no repeated id."""
+    bad = (extracts.groupBy("extract_day")
+           .agg(F.count_if(F.col("id").isNull()).alias("null_ids"),
+                F.count_if(F.col("updated_at").isNull()).alias("null_updated"),
+                (F.count("id") - F.count_distinct("id")).alias("repeated_ids"))
+           .where((F.col("null_ids") > 0) | (F.col("null_updated") > 0) | (F.col("repeated_ids") > 0))
+           .limit(5).collect())
+    if bad:
+        raise InvalidExtract(f"extract days rejected: {[r.asDict() for r in bad]}")
+
+
+def history_from_backlog(extracts: DataFrame) -> DataFrame:
+    """The history after applying every export day in order, in one pass.
+
+    Equivalent to merging the days one by one into an empty history. For
+    each id, a run is a stretch of consecutive export days on which it is
+    present. Within a run a version opens on the first day and whenever
+    updated_at exceeds every earlier updated_at of the run. A version starts
+    at the later of its updated_at and the latest earlier closing time, which
+    is the greatest updated_at of earlier replacing versions or the deletion
+    time of an earlier run. It ends where the next version of its run starts,
+    or at the day after its run ends (the id was missing), or stays open.
+    All steps are window functions partitioned by id, whose rows are bounded
+    by the number of export days.
+    """
+    from staymart.operators.joins import broadcast_if_bounded
+
+    days = extracts.select("extract_day").distinct()
+    days = days.withColumn("day_no", F.row_number().over(Window.orderBy("extract_day")))
+    days = broadcast_if_bounded(days, 200_000)
+    rows = extracts.join(days, "extract_day").select(*SOURCE_COLUMNS, "day_no")
+    by_id = Window.partitionBy("id").orderBy("day_no")
+    rows = rows.withColumn("run", F.col("day_no") - F.row_number().over(by_id))
+    in_run = Window.partitionBy("id", "run").orderBy("day_no")
+    earlier_in_run = F.max("updated_at").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    rows = (rows.withColumn("replaces", earlier_in_run.isNotNull())
+            .withColumn("opens", earlier_in_run.isNull() | (F.col("updated_at") > earlier_in_run))
+            .withColumn("run_end", F.max("day_no").over(Window.partitionBy("id", "run"))))
+    versions = rows.where(F.col("opens"))
+    deletion_days = days.select((F.col("day_no") - 1).alias("run_end"),
+                                F.col("extract_day").cast("timestamp_ntz").alias("run_closed_at"))
+    versions = versions.join(F.broadcast(deletion_days), "run_end", "left")
+    prior_replacing = F.max(F.when(F.col("replaces"), F.col("updated_at"))).over(
+        by_id.rowsBetween(Window.unboundedPreceding, -1))
+    prior_deletion = F.max("run_closed_at").over(
+        Window.partitionBy("id").orderBy("run").rangeBetween(Window.unboundedPreceding, -1))
+    versions = versions.withColumn("valid_from", F.greatest("updated_at", prior_replacing, prior_deletion))
+    valid_to = F.coalesce(F.lead("valid_from").over(in_run), F.col("run_closed_at"))
+    return versions.select(
+        *SOURCE_COLUMNS, version_key(F.col("id"), F.col("valid_from")).alias("scd_id"),
+        "valid_from", valid_to.alias("valid_to"))
+
+
 def replay_extracts(spark: SparkSession, extracts: DataFrame, base: str) -> DataFrame:
-    """Apply every extract day in order; return the newest history version."""
-    for day in extract_days(extracts):
+    """Apply every export day not yet in the history, oldest first; return the newest version.
+
+    Starting from an empty history, the whole backlog is applied in one pass
+    and stored as the version of its last day; afterwards each new day is
+    merged and stored as its own version.
+    """
+    days = extract_days(extracts)
+    if days and not committed_versions(spark, base):
+        validate_extracts(extracts)
+        write_version(history_from_backlog(extracts), base, days[-1].isoformat())
+    for day in days:
         snapshot_day(spark, extracts, base, day)
     return current_history(spark, base)
 

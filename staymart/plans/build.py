@@ -14,6 +14,7 @@ and new reviews.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ from staymart.sources.raw import read_calendar, read_source, require_raw_schemas
 from staymart.sources.schemas import SchemaMismatch
 from staymart.sources.tables import audit_log, read_table, replace_table
 
-REPORT_DDL = "step string, relation string, rows bigint, status string, detail string"
+REPORT_DDL = "step string, relation string, rows bigint, status string, detail string, seconds double"
 
 # What each stored relation is built from.
 DEPENDS_ON = {
@@ -52,8 +53,17 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     if on_error not in ("continue", "skip"):
         raise ValueError("on_error must be 'continue' or 'skip'")
     wh = warehouse or new_work_dir(spark, "warehouse")
-    report: list[tuple] = []
+    entries: list[tuple] = []
     failed: set[str] = set()
+    clock = [time.perf_counter()]
+
+    class _Report:
+        def append(self, row: tuple) -> None:
+            now = time.perf_counter()
+            entries.append((*row, round(now - clock[0], 3)))
+            clock[0] = now
+
+    report = _Report()
 
     def path(name: str) -> str:
         return join_path(wh, name)
@@ -161,4 +171,4 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     # 9. Audit rows for the built models.
     audit_log(spark, path("audit_log"), built, run_at or dt.datetime.now())
     report.append(("audit", "audit_log", len(built), "built", ""))
-    return spark.createDataFrame(report, REPORT_DDL)
+    return spark.createDataFrame(entries, REPORT_DDL)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staymart.functions.columns import clean_label, parse_price
 from staymart.operators import models as m
 from staymart.plans.common import fact, raw
-from staymart.session import join_path, new_work_dir
+from staymart.session import join_path, new_work_dir, spread_for_cpu
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def sentiment_classifier(spark: SparkSession, root: str, model_dir: str | None =
     stored under ``model_dir``.
     """
     model_dir = model_dir or new_work_dir(spark, "models")
-    rows = fact(spark, root).withColumn("label", clean_label(F.col("review_sentiment")))
+    rows = spread_for_cpu(fact(spark, root)).withColumn("label", clean_label(F.col("review_sentiment")))
     allowed = F.col("label").isin(m.SENTIMENT_CLASSES)
     held_out = F.col("review_id").startswith("0")
     model = m.sentiment_pipeline().fit(rows.where(allowed & ~held_out))

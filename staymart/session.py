@@ -71,3 +71,13 @@ def join_path(base: str, *parts: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table under a data folder."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else join_path(root, f"{name}.parquet")
+
+
+def spread_for_cpu(df):
+    """Spread a CPU-heavy stage over every core when the input has fewer
+    partitions than the cluster has task slots (few large files or row
+    groups). Inputs that are already split finely are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

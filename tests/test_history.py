@@ -100,3 +100,21 @@ def test_extract_with_repeated_id_is_refused(spark, tmp_path):
     with pytest.raises(h.InvalidExtract):
         h.snapshot_day(spark, ext, str(tmp_path / "hist"), day)
     assert h.current_history(spark, str(tmp_path / "hist")).count() == 0
+
+
+def test_daily_merges_equal_backlog_pass(spark, tmp_path):
+    """Merging day by day gives the same history as the one-pass backlog rebuild."""
+    root = data_root("sf0.01")
+    extracts = spark.read.parquet(f"{root}/listing_extracts.parquet")
+    days = h.extract_days(extracts)
+    base = str(tmp_path / "daily")
+    for day in days:
+        h.snapshot_day(spark, extracts, base, day)
+    daily = _rows(h.current_history(spark, base))
+    assert daily == _rows(h.history_from_backlog(extracts))
+    assert daily == brute_force_history(extracts.toPandas())
+    # a backlog of the first days, then daily merges, ends in the same place
+    first = extracts.where(F.col("extract_day") <= F.lit(days[2]))
+    base2 = str(tmp_path / "mixed")
+    h.replay_extracts(spark, first, base2)
+    assert _rows(h.replay_extracts(spark, extracts, base2)) == daily
