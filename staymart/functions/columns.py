@@ -22,13 +22,35 @@ PRICE_TYPE = "decimal(10,2)"
 
 
 def timestamp_text(col: Column) -> Column:
-    """A timestamp as key text, e.g. ``2025-01-14 23:59:59.000000``."""
-    return F.date_format(col, TIMESTAMP_KEY_FORMAT)
+    """A zoneless timestamp as key text, e.g. ``2025-01-14 23:59:59.000000``.
+
+    Built from the value's own text, so the session time zone (and its
+    daylight-saving gaps) cannot change it.
+    """
+    plain = col.cast("timestamp_ntz").cast("string")
+    return F.when(plain.contains("."), F.rpad(plain, 26, "0")).otherwise(F.concat(plain, F.lit(".000000")))
+
+
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, zone-free."""
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(col) * 3600 + F.minute(col) * 60).cast("bigint")
+    seconds = (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + seconds
+
+
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from start to end (zoneless timestamps), truncated toward zero."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))).otherwise(-F.floor(-diff / F.lit(1_000_000))) \
+        .cast("bigint")
 
 
 def _key_text(col: Column, data_type) -> Column:
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+    if isinstance(data_type, TimestampNTZType):
         text = timestamp_text(col)
+    elif isinstance(data_type, TimestampType):
+        text = F.date_format(col, TIMESTAMP_KEY_FORMAT)
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit(NULL_MARKER))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists
 from staymart.sources.tables import read_table
 from staymart.operators.joins import broadcast_if_bounded
+from staymart.functions.columns import whole_seconds_between
 from staymart.operators.staging import review_fact
 
 # A load day table has one row per calendar day of arrivals; 200,000 rows are
@@ -115,8 +116,7 @@ def skipped_by_daily_loads(arrivals: DataFrame) -> DataFrame:
     marked = with_load_marks(arrivals)
     skipped = marked.where(F.col("mark").isNotNull() &
                            (F.col("date").isNull() | (F.col("date") <= F.col("mark"))))
-    lag = ((F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("date").cast("timestamp")))
-           / F.lit(1_000_000)).cast("bigint")
+    lag = whole_seconds_between(F.col("date"), F.col("loaded_at"))
     return skipped.select("listing_id", "date", "reviewer_name", "loaded_at", "mark", lag.alias("lag_seconds"))
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.columns import clean_label, is_blank_text
+from staymart.functions.columns import clean_label, is_blank_text, whole_seconds_between
 from staymart.functions.stats import exact_quantile
 from staymart.plans.common import FACT_CTE, fact, raw
 
@@ -23,12 +23,6 @@ FRESHNESS_WARN_SECONDS = 3600
 FRESHNESS_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
-def whole_seconds_between(start: F.Column, end: F.Column) -> F.Column:
-    """Whole seconds from start to end, truncated toward zero."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return (micros / F.lit(1_000_000)).cast("bigint")
-
-
 def listing_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per listing in the fact: counts, first and last review, positive share, known or not.
 
