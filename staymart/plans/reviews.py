@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.columns import clean_label, is_blank_text, whole_seconds_between
-from staymart.functions.stats import exact_quantile
+from staymart.operators.aggregates import exact_median
 from staymart.plans.common import FACT_CTE, fact, raw
 
 POSITIVE = "positive"
@@ -129,15 +129,22 @@ SELECT review_id, CAST(sum(c) AS BIGINT) AS n, count(*) AS variants FROM v GROUP
 
 
 def review_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Per review month: reviews, late arrivals, median and greatest landing lag."""
+    """Per review month: reviews, late arrivals, median and greatest landing lag.
+
+    Lags in seconds can take millions of distinct values per month, so the
+    exact median is found from per-(month, lag) counts walked in order rather
+    than from an in-memory map of all values.
+    """
     reviews = raw(spark, root, "reviews").where(F.col("date").isNotNull())
     lag = whole_seconds_between(F.col("date"), F.col("loaded_at"))
     rows = reviews.select(F.trunc("date", "month").alias("review_month"), lag.alias("lag"))
-    return rows.groupBy("review_month").agg(
+    stats = rows.groupBy("review_month").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_reviews"),
-        exact_quantile(F.col("lag"), 0.5).alias("median_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"))
+    medians = exact_median(rows, ["review_month"], "lag", "median_lag_seconds")
+    return stats.join(medians, "review_month", "left").select(
+        "review_month", "reviews", "late_reviews", "median_lag_seconds", "max_lag_seconds")
 
 
 REVIEW_ARRIVAL_LAG_SQL = """WITH r AS (
