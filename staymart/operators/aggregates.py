@@ -123,16 +123,19 @@ def fullmoon_ztest(mart: DataFrame) -> DataFrame:
                            F.col("review_sentiment") == F.lit(POSITIVE))
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count).
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """(group..., value, _n): rows per group and non-NULL value, combined map-side."""
+    return df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def median_from_counts(counts: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact median per group from ``value_counts`` output (mean of the two
+    middle values for an even count).
 
-    Values are first counted per (group, value) with map-side combining, then
-    each group's distinct values are walked in order by a window with a
-    running count. The window sort spills to disk, so memory does not grow
+    Each group's distinct values are walked in order by a window with a
+    running count; the window sort spills to disk, so memory does not grow
     with the number of distinct values of a group.
     """
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(
-        F.count(F.lit(1)).alias("_n"))
     ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group_cols)
     counts = counts.withColumn("_cum", F.sum("_n").over(ordered)).withColumn("_total", F.sum("_n").over(whole))
@@ -142,3 +145,8 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col:
         F.min(F.when(F.col("_cum") >= lo, F.col(value_col))).alias("_lo"),
         F.min(F.when(F.col("_cum") >= hi, F.col(value_col))).alias("_hi"))
     return picked.select(*group_cols, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out_col))
+
+
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact median per group, from ordered per-value counts (see ``median_from_counts``)."""
+    return median_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, out_col)

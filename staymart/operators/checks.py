@@ -170,7 +170,7 @@ class Check:
     relation: str
     violations: Callable[[], DataFrame]
     severity: str = "error"
-    tags: list = field(default_factory=list)
+    needs: list = field(default_factory=list)
 
 
 REPORT_DDL = "check_name string, relation string, severity string, failures bigint, status string"

@@ -55,6 +55,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     wh = warehouse or new_work_dir(spark, "warehouse")
     entries: list[tuple] = []
     failed: set[str] = set()
+    skipped: set[str] = set()
     clock = [time.perf_counter()]
 
     class _Report:
@@ -102,7 +103,16 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     built: list[str] = []
 
     def run_relation_checks(relation: str) -> None:
-        result = q.run_checks(spark, checks, failures_dir, relation=relation).collect()
+        runnable = []
+        for c in checks:
+            if c.relation != relation:
+                continue
+            missing = [n for n in c.needs if n in skipped]
+            if missing:
+                report.append(("check", relation, None, "skipped", c.name))
+            else:
+                runnable.append(c)
+        result = q.run_checks(spark, runnable, failures_dir).collect() if runnable else []
         for r in result:
             report.append(("check", relation, r["failures"], r["status"], r["check_name"]))
             if r["status"] == "fail":
@@ -123,6 +133,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         if blocked(name):
             report.append(("model", name, None, "skipped", "upstream check failed"))
             failed.add(name)
+            skipped.add(name)
             continue
         if name == "dim_listings_cleansed":
             replace_table(unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
@@ -140,6 +151,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         if blocked(name):
             report.append(("model", name, None, "skipped", "upstream check failed"))
             failed.add(name)
+            skipped.add(name)
             continue
         replace_table(make(), path(name))
         report.append(("model", name, read_table(spark, path(name)).count(), "built", ""))
@@ -161,6 +173,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     # 8. The review mart.
     if blocked("mart_fullmoon_reviews"):
         report.append(("model", "mart_fullmoon_reviews", None, "skipped", "upstream check failed"))
+        skipped.add("mart_fullmoon_reviews")
     else:
         mart = flag_full_moon(read_fact(spark, path("fct_reviews")), read_table(spark, path("full_moon_calendar")))
         replace_table(mart, path("mart_fullmoon_reviews"))

@@ -283,7 +283,7 @@ def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
         q.Check("dim_listings_listing_id_unique", "dim_listings_cleansed", lambda: q.check_unique(L(), "listing_id")),
         q.Check("dim_listings_host_id_not_null", "dim_listings_cleansed", lambda: q.check_not_null(L(), "host_id")),
         q.Check("dim_listings_host_id_relationship", "dim_listings_cleansed",
-                lambda: q.check_relationships(L(), "host_id", H(), "host_id")),
+                lambda: q.check_relationships(L(), "host_id", H(), "host_id"), needs=["dim_hosts_cleansed"]),
         q.Check("dim_listings_room_type_accepted", "dim_listings_cleansed",
                 lambda: q.check_accepted_values(L(), "room_type", ROOM_TYPES)),
         q.Check("dim_listings_minimum_nights_positive", "dim_listings_cleansed",
@@ -297,7 +297,7 @@ def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
         q.Check("dim_hosts_is_superhost_accepted", "dim_hosts_cleansed",
                 lambda: q.check_accepted_values(H(), "is_superhost", SUPERHOST_FLAGS)),
         q.Check("dim_listings_w_hosts_row_count_equal", "dim_listings_w_hosts",
-                lambda: q.check_equal_row_count(W(), raw_l())),
+                lambda: q.check_equal_row_count(W(), raw_l()), needs=["raw_listings"]),
         q.Check("dim_listings_w_hosts_price_type", "dim_listings_w_hosts",
                 lambda: q.check_column_type(spark, W().schema, "price", "decimal")),
         q.Check("dim_listings_w_hosts_price_quantile", "dim_listings_w_hosts",
@@ -307,13 +307,14 @@ def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
         q.Check("avg_price_by_room_type_range", "avg_price_by_room_type",
                 lambda: q.check_values_between(agg.avg_price_by_room_type(L()), "avg_price", AVG_PRICE_LO, AVG_PRICE_HI)),
         q.Check("fct_reviews_listing_id_relationship", "fct_reviews",
-                lambda: q.check_relationships(R(), "listing_id", L(), "listing_id")),
+                lambda: q.check_relationships(R(), "listing_id", L(), "listing_id"),
+                needs=["dim_listings_cleansed"]),
         q.Check("fct_reviews_reviewer_name_not_null", "fct_reviews", lambda: q.check_not_null(R(), "reviewer_name")),
         q.Check("fct_reviews_sentiment_accepted", "fct_reviews",
                 lambda: q.check_accepted_values(R(), "review_sentiment", SENTIMENTS)),
         q.Check("fct_reviews_created_before_review", "fct_reviews",
                 lambda: q.check_temporal_order(L().select("listing_id", "created_at"), R(), "listing_id",
-                                               "created_at", "review_date")),
+                                               "created_at", "review_date"), needs=["dim_listings_cleansed"]),
     ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.columns import clean_label, is_blank_text, whole_seconds_between
-from staymart.operators.aggregates import exact_median
+from staymart.operators.aggregates import median_from_counts, value_counts
 from staymart.plans.common import FACT_CTE, fact, raw
 
 POSITIVE = "positive"
@@ -138,13 +138,15 @@ def review_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     reviews = raw(spark, root, "reviews").where(F.col("date").isNotNull())
     lag = whole_seconds_between(F.col("date"), F.col("loaded_at"))
     rows = reviews.select(F.trunc("date", "month").alias("review_month"), lag.alias("lag"))
-    stats = rows.groupBy("review_month").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_reviews"),
+    counts = value_counts(rows, ["review_month"], "lag")
+    stats = counts.groupBy("review_month").agg(
+        F.sum("_n").alias("reviews"),
+        F.sum(F.when(F.col("lag") > LATE_AFTER_SECONDS, F.col("_n")).otherwise(0)).alias("late_reviews"),
         F.max("lag").alias("max_lag_seconds"))
-    medians = exact_median(rows, ["review_month"], "lag", "median_lag_seconds")
+    medians = median_from_counts(counts, ["review_month"], "lag", "median_lag_seconds")
     return stats.join(medians, "review_month", "left").select(
-        "review_month", "reviews", "late_reviews", "median_lag_seconds", "max_lag_seconds")
+        "review_month", F.col("reviews").cast("bigint").alias("reviews"),
+        F.col("late_reviews").cast("bigint").alias("late_reviews"), "median_lag_seconds", "max_lag_seconds")
 
 
 REVIEW_ARRIVAL_LAG_SQL = """WITH r AS (

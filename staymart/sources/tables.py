@@ -52,6 +52,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a result to SQL readers under a name without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -137,6 +143,6 @@ def store_failures(violations: DataFrame, base: str, check_name: str) -> str:
 
 __all__ = [
     "append_checked", "audit_log", "committed_versions", "is_committed", "latest_version_path",
-    "list_children", "path_exists", "read_table", "replace_table", "store_failures", "stored_schema",
+    "list_children", "path_exists", "publish_view", "read_table", "replace_table", "store_failures", "stored_schema",
     "write_version", "parse_ddl",
 ]
