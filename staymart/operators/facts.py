@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.sources.tables import append_checked, read_table, replace_table, stored_schema
+from staymart.sources.tables import append_checked, latest_version_path, read_table, replace_table, stored_schema
 
 PARTITION_COLUMN = "review_month"
 
@@ -21,20 +21,41 @@ def with_partition(df: DataFrame, time_col: str = "review_date") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc(F.col(time_col), "month")).hint("rebalance", PARTITION_COLUMN)
 
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Create the fact from scratch with these rows."""
-    replace_table(with_partition(df), path, partition_by=[PARTITION_COLUMN])
+def write_fact(df: DataFrame, path: str) -> str:
+    """Create the fact from scratch with these rows (a new version of the table)."""
+    return replace_table(with_partition(df), path, partition_by=[PARTITION_COLUMN])
+
+
+def current_fact_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the fact's newest version, or None before the first load."""
+    return latest_version_path(spark, path)
 
 
 def append_fact(df: DataFrame, path: str) -> None:
-    """Append rows, refusing columns that differ from the stored fact."""
-    append_checked(with_partition(df), path, partition_by=[PARTITION_COLUMN])
+    """Append rows to the newest version (creating the first one if needed),
+    refusing columns that differ from the stored fact."""
+    spark = df.sparkSession
+    current = current_fact_path(spark, path)
+    if current is None:
+        write_fact(df, path)
+        return
+    append_checked(with_partition(df), current, partition_by=[PARTITION_COLUMN])
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored fact without its storage-only month column."""
-    return read_table(spark, path).drop(PARTITION_COLUMN)
+    current = current_fact_path(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no review fact below {path}")
+    return read_table(spark, current).drop(PARTITION_COLUMN)
+
+
+def read_fact_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest fact version with its month column, for pruned reads."""
+    current = current_fact_path(spark, path)
+    return read_table(spark, current) if current is not None else None
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
-    return stored_schema(spark, path) is not None
+    current = current_fact_path(spark, path)
+    return current is not None and stored_schema(spark, current) is not None

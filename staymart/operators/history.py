@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.columns import timestamp_text
 from staymart.session import join_path
-from staymart.sources.tables import committed_versions, read_table, write_version
+from staymart.sources.tables import committed_versions, latest_version_path, read_table, write_version
 
 SOURCE_COLUMNS = ["id", "listing_url", "name", "room_type", "minimum_nights", "host_id", "price",
                   "created_at", "updated_at"]
@@ -111,7 +111,7 @@ def snapshot_day(spark: SparkSession, extracts: DataFrame, base: str, day: dt.da
     label = day.isoformat()
     if versions and versions[-1] >= label:
         return None
-    history = read_table(spark, join_path(base, f"version={versions[-1]}")) if versions else empty_history(spark)
+    history = read_table(spark, latest_version_path(spark, base)) if versions else empty_history(spark)
     day_rows = extracts.where(F.col("extract_day") == F.lit(label).cast("date")).select(*SOURCE_COLUMNS)
     validate_extract(day_rows)
     merged = merge_extract(history, day_rows, day_start(day))
@@ -194,10 +194,8 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, base: str) -> Data
 
 
 def current_history(spark: SparkSession, base: str) -> DataFrame:
-    versions = committed_versions(spark, base)
-    if not versions:
-        return empty_history(spark)
-    return read_table(spark, join_path(base, f"version={versions[-1]}"))
+    latest = latest_version_path(spark, base)
+    return empty_history(spark) if latest is None else read_table(spark, latest)
 
 
 def versions_as_of(history: DataFrame, at) -> DataFrame:

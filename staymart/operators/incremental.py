@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists
-from staymart.sources.tables import read_table
+from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists, read_fact_partitioned
 from staymart.operators.joins import broadcast_if_bounded
 from staymart.functions.columns import whole_seconds_between
 from staymart.operators.staging import review_fact
@@ -45,7 +44,7 @@ def current_mark(spark: SparkSession, target: str):
     """
     if not fact_exists(spark, target):
         return None
-    stored = read_table(spark, target)
+    stored = read_fact_partitioned(spark, target)
     newest_month = stored.agg(F.max(PARTITION_COLUMN)).first()[0]
     if newest_month is None:
         return None
@@ -134,7 +133,7 @@ def backfill_range(spark: SparkSession, source: DataFrame, target: str, start, e
     rows = review_fact(source.where((F.col("date") >= lo) & (F.col("date") < hi)))
     if skip_existing and fact_exists(spark, target):
         months = (F.col(PARTITION_COLUMN) >= F.trunc(lo, "month")) & (F.col(PARTITION_COLUMN) <= F.trunc(hi, "month"))
-        stored = read_table(spark, target).where(months).select("review_id").distinct()
+        stored = read_fact_partitioned(spark, target).where(months).select("review_id").distinct()
         rows = rows.join(stored, "review_id", "left_anti")
     append_fact(rows, target)
     return rows

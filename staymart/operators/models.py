@@ -149,8 +149,10 @@ class MedianPriceModel:
         return predict_log_price(rows, self.medians, self.adjustments, self.overall)
 
     def save(self, path: str) -> None:
+        """Store the lookup tables as new versions below ``path``."""
         from staymart.session import join_path
+        from staymart.sources.tables import write_version
 
-        self.medians.coalesce(1).write.mode("overwrite").parquet(join_path(path, "room_type_medians"))
+        write_version(self.medians.coalesce(1), join_path(path, "room_type_medians"))
         if self.adjustments is not None:
-            self.adjustments.coalesce(1).write.mode("overwrite").parquet(join_path(path, "stay_adjustments"))
+            write_version(self.adjustments.coalesce(1), join_path(path, "stay_adjustments"))

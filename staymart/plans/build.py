@@ -31,7 +31,7 @@ from staymart.plans.reviews import FRESHNESS_AS_OF, FRESHNESS_WARN_SECONDS, sour
 from staymart.session import join_path, new_work_dir, table_path
 from staymart.sources.raw import read_calendar, read_source, require_raw_schemas
 from staymart.sources.schemas import SchemaMismatch
-from staymart.sources.tables import audit_log, read_table, replace_table
+from staymart.sources.tables import audit_log, read_current, replace_table
 
 REPORT_DDL = "step string, relation string, rows bigint, status string, detail string, seconds double"
 
@@ -73,7 +73,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         return on_error == "skip" and any(d in failed for d in DEPENDS_ON.get(relation, []))
 
     def stored(name: str):
-        return lambda: read_fact(spark, path(name)) if name == "fct_reviews" else read_table(spark, path(name))
+        return lambda: read_fact(spark, path(name)) if name == "fct_reviews" else read_current(spark, path(name))
 
     # 1. Sources must match their declarations before anything is written.
     require_raw_schemas(spark, root)
@@ -81,7 +81,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
 
     # 2. Calendar seed, replaced as a whole.
     replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), path("full_moon_calendar"))
-    report.append(("seed", "full_moon_calendar", read_table(spark, path("full_moon_calendar")).count(), "built", ""))
+    report.append(("seed", "full_moon_calendar", read_current(spark, path("full_moon_calendar")).count(), "built", ""))
 
     # 3. Freshness of the review source; reported, never blocking.
     fresh = source_freshness(read_source(spark, root, "reviews"), "date", as_of, FRESHNESS_WARN_SECONDS).first()
@@ -138,7 +138,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         if name == "dim_listings_cleansed":
             replace_table(unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
         replace_table(make(), path(name))
-        report.append(("model", name, read_table(spark, path(name)).count(), "built", ""))
+        report.append(("model", name, read_current(spark, path(name)).count(), "built", ""))
         built.append(name)
         run_relation_checks(name)
 
@@ -154,7 +154,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
             skipped.add(name)
             continue
         replace_table(make(), path(name))
-        report.append(("model", name, read_table(spark, path(name)).count(), "built", ""))
+        report.append(("model", name, read_current(spark, path(name)).count(), "built", ""))
         built.append(name)
         if name == "dim_listings_w_hosts":
             run_relation_checks(name)
@@ -175,10 +175,10 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         report.append(("model", "mart_fullmoon_reviews", None, "skipped", "upstream check failed"))
         skipped.add("mart_fullmoon_reviews")
     else:
-        mart = flag_full_moon(read_fact(spark, path("fct_reviews")), read_table(spark, path("full_moon_calendar")))
+        mart = flag_full_moon(read_fact(spark, path("fct_reviews")), read_current(spark, path("full_moon_calendar")))
         replace_table(mart, path("mart_fullmoon_reviews"))
         report.append(("model", "mart_fullmoon_reviews",
-                       read_table(spark, path("mart_fullmoon_reviews")).count(), "built", ""))
+                       read_current(spark, path("mart_fullmoon_reviews")).count(), "built", ""))
         built.append("mart_fullmoon_reviews")
 
     # 9. Audit rows for the built models.

@@ -15,7 +15,7 @@ from staymart.sources.raw import raw_schema_problems, read_calendar
 from staymart.sources.schemas import (
     HOSTS_CONTRACT_DDL, SchemaMismatch, parse_ddl, schema_differences, schema_differences_frame,
 )
-from staymart.sources.tables import read_table, replace_table
+from staymart.sources.tables import read_current, replace_table
 
 
 def _target(spark: SparkSession, warehouse: str | None, name: str) -> str:
@@ -26,7 +26,7 @@ def seed_full_moon_calendar(spark: SparkSession, root: str, warehouse: str | Non
     """Load the lunar calendar with its declared schema and replace the stored lookup."""
     target = _target(spark, warehouse, "full_moon_calendar")
     replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), target)
-    return read_table(spark, target)
+    return read_current(spark, target)
 
 
 SEED_FULL_MOON_CALENDAR_SQL = """SELECT DISTINCT full_moon_date FROM full_moon_dates WHERE full_moon_date IS NOT NULL"""
@@ -48,7 +48,7 @@ def build_dim_hosts(spark: SparkSession, root: str, warehouse: str | None = None
     if problems:
         raise SchemaMismatch(f"host dimension breaks its contract: {problems}")
     replace_table(dim, target)
-    return read_table(spark, target)
+    return read_current(spark, target)
 
 
 BUILD_DIM_HOSTS_SQL = "WITH " + DIM_HOSTS_CTE + "\nSELECT * FROM dim_hosts"
@@ -71,7 +71,7 @@ def build_dim_listings(spark: SparkSession, root: str, warehouse: str | None = N
     replace_table(unreadable_prices(listings), join_path(base, "quarantine_listing_prices"))
     target = join_path(base, "dim_listings_cleansed")
     replace_table(cleanse_listings(listings), target)
-    return read_table(spark, target)
+    return read_current(spark, target)
 
 
 BUILD_DIM_LISTINGS_SQL = "WITH " + DIM_LISTINGS_CTE + "\nSELECT * FROM dim_listings"
@@ -96,7 +96,7 @@ def build_listings_with_hosts(spark: SparkSession, root: str, warehouse: str | N
     listings = raw(spark, root, "listings")
     wide = listings_with_hosts(cleanse_listings(listings), cleanse_hosts(raw(spark, root, "hosts")))
     replace_table(wide, target)
-    stored = read_table(spark, target)
+    stored = read_current(spark, target)
     stored_rows, raw_rows = stored.count(), listings.count()
     if stored_rows != raw_rows:
         raise ValueError(f"wide listing table has {stored_rows} rows, raw listings {raw_rows}")

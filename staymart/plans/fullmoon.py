@@ -15,7 +15,7 @@ from staymart.operators import aggregates as agg
 from staymart.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, FULL_MOON, NOT_FULL_MOON, broadcast_if_bounded
 from staymart.plans.common import LABELLED_CTE, MART_CTE, calendar, fact, mart, raw
 from staymart.session import join_path, new_work_dir
-from staymart.sources.tables import read_table, replace_table
+from staymart.sources.tables import read_current, replace_table
 
 
 def fullmoon_sentiment_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def build_fullmoon_review_mart(spark: SparkSession, root: str, target: str | Non
     """Store the review mart (fact columns plus is_full_moon), replacing the old one."""
     target = target or join_path(new_work_dir(spark, "mart"), "mart_fullmoon_reviews")
     replace_table(mart(spark, root), target)
-    return read_table(spark, target)
+    return read_current(spark, target)
 
 
 BUILD_FULLMOON_REVIEW_MART_SQL = "WITH " + MART_CTE + "\nSELECT * FROM mart"

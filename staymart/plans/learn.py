@@ -16,12 +16,13 @@ from staymart.functions.columns import clean_label, parse_price
 from staymart.operators import models as m
 from staymart.plans.common import fact, raw
 from staymart.session import join_path, new_work_dir, spread_for_cpu
+from staymart.sources.tables import version_folder, write_version
 
 log = logging.getLogger(__name__)
 
 
 def _store_metrics(spark: SparkSession, path: str, rows: list[tuple], ddl: str) -> None:
-    spark.createDataFrame(rows, ddl).coalesce(1).write.mode("overwrite").parquet(path)
+    write_version(spark.createDataFrame(rows, ddl).coalesce(1), path)
 
 
 def sentiment_classifier(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def sentiment_classifier(spark: SparkSession, root: str, model_dir: str | None =
     allowed = F.col("label").isin(m.SENTIMENT_CLASSES)
     held_out = F.col("review_id").startswith("0")
     model = m.sentiment_pipeline().fit(rows.where(allowed & ~held_out))
-    model.write().overwrite().save(join_path(model_dir, "sentiment_classifier"))
+    model.write().save(version_folder(join_path(model_dir, "sentiment_classifier")))
     acc = m.accuracy(m.predicted_labels(model, rows.where(allowed & held_out)), "label", "predicted_sentiment")
     _store_metrics(spark, join_path(model_dir, "sentiment_classifier_metrics"),
                    [("held_out_accuracy", acc)], "metric string, value double")

@@ -1,14 +1,18 @@
 """Table storage on plain Parquet folders.
 
 Every write goes through Spark's file commit protocol, so a job that dies
-midway leaves no visible partial output. Versioned tables write each run to a
-new folder and readers take the newest committed one, which makes a rewrite of
-a table that is also being read safe.
+midway leaves no visible partial output. A table that is replaced as a whole
+is versioned: each replacement is written to a new folder
+``<table>/version=<label>~<attempt>`` and readers take the newest committed
+version. Nothing is ever overwritten or deleted, so a rewrite of a table that
+is also being read is safe, a failed attempt is simply written again under a
+new attempt id, and retention of old versions is left to the operator.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +48,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table with a full result (overwrite)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a result to SQL readers under a name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
+def replace_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Replace a table with a full result, as a new version; returns its folder."""
+    return write_version(df, base, None, partition_by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -102,25 +97,71 @@ def append_checked(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, base: str, version: str) -> str:
-    """Write one complete version of a table to ``base/version=<version>``."""
-    path = join_path(base, f"version={version}")
-    df.write.mode("overwrite").parquet(path)
+VERSION_PREFIX = "version="
+ATTEMPT_SEPARATOR = "~"
+
+
+def _now_label() -> str:
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def write_version(df: DataFrame, base: str, version: str | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write one complete version of a table below ``base``.
+
+    ``version`` is a sortable label (a day, a batch number); by default the
+    current time. Each attempt gets its own folder, so nothing is replaced in
+    place. Returns the folder written.
+    """
+    label = version or _now_label()
+    path = join_path(base, f"{VERSION_PREFIX}{label}{ATTEMPT_SEPARATOR}{uuid.uuid4().hex[:12]}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Versions of a versioned table whose write committed, oldest first."""
-    out = []
+def version_folder(base: str, version: str | None = None) -> str:
+    """A new, unused folder for one version of something written by other
+    writers (such as a saved model)."""
+    label = version or _now_label()
+    return join_path(base, f"{VERSION_PREFIX}{label}{ATTEMPT_SEPARATOR}{uuid.uuid4().hex[:12]}")
+
+
+def _committed_attempts(spark: SparkSession, base: str) -> dict[str, str]:
+    """Label -> folder of its first committed attempt."""
+    found: dict[str, str] = {}
     for name in list_children(spark, base):
-        if name.startswith("version=") and is_committed(spark, join_path(base, name)):
-            out.append(name.split("=", 1)[1])
-    return sorted(out)
+        if not name.startswith(VERSION_PREFIX):
+            continue
+        label = name[len(VERSION_PREFIX):].split(ATTEMPT_SEPARATOR, 1)[0]
+        path = join_path(base, name)
+        if label not in found and is_committed(spark, path):
+            found[label] = path
+    return found
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Labels of the versions whose write committed, oldest first."""
+    return sorted(_committed_attempts(spark, base))
+
+
+def version_path(spark: SparkSession, base: str, label: str) -> str | None:
+    return _committed_attempts(spark, base).get(label)
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
-    versions = committed_versions(spark, base)
-    return join_path(base, f"version={versions[-1]}") if versions else None
+    attempts = _committed_attempts(spark, base)
+    return attempts[max(attempts)] if attempts else None
+
+
+def read_current(spark: SparkSession, base: str, schema: StructType | str | None = None) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    path = latest_version_path(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed version below {base}")
+    return read_table(spark, path, schema)
 
 
 AUDIT_LOG_DDL = "model_name string, run_timestamp timestamp_ntz"
@@ -135,14 +176,13 @@ def audit_log(spark: SparkSession, path: str, models: list[str], at: _dt.datetim
 
 
 def store_failures(violations: DataFrame, base: str, check_name: str) -> str:
-    """Keep a check's violating rows in its own table; each run replaces the last."""
-    path = join_path(base, check_name)
-    violations.write.mode("overwrite").parquet(path)
-    return path
+    """Keep a check's violating rows in its own table; each run adds a new
+    version, which replaces the last for readers. Returns the folder written."""
+    return write_version(violations, join_path(base, check_name))
 
 
 __all__ = [
     "append_checked", "audit_log", "committed_versions", "is_committed", "latest_version_path",
-    "list_children", "path_exists", "publish_view", "read_table", "replace_table", "store_failures", "stored_schema",
-    "write_version", "parse_ddl",
+    "list_children", "path_exists", "publish_view", "read_current", "read_table", "replace_table",
+    "store_failures", "stored_schema", "version_path", "write_version", "parse_ddl",
 ]

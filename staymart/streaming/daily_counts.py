@@ -11,9 +11,10 @@ State lives in small tables written per batch id: the open (not yet final)
 counts and the greatest review time seen. A day's counts are emitted once
 they can no longer change, i.e. once the end of the day lies 48 hours or
 more before the greatest review time seen. Every write of batch ``b`` goes to
-folders named after ``b`` and replaces them, so a batch that is re-run after
-a failure gives the same state, and the stream's checkpoint makes a restart
-resume after the last committed batch.
+a new folder labelled ``b`` (nothing is overwritten); readers take one
+committed attempt per batch, so a batch that is re-run after a failure gives
+the same state, and the stream's checkpoint makes a restart resume after the
+last committed batch.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from staymart.functions.columns import clean_label
 from staymart.operators.joins import broadcast_if_bounded
 from staymart.session import join_path
 from staymart.sources.schemas import RAW_REVIEWS_DELIVERY_DDL, parse_ddl
-from staymart.sources.tables import committed_versions, read_table
+from staymart.sources.tables import committed_versions, read_table, version_path, write_version
 from staymart.streaming.ingest import require_delivery_schema
 
 LATENESS = "INTERVAL 48 HOURS"
@@ -84,7 +85,7 @@ class DailyCountState:
             return self.spark.createDataFrame([], COUNTS_DDL), None
         v = versions[-1]
         pending = self._counts(v, False)
-        max_date = read_table(self.spark, join_path(self.meta_base, f"version={v}"), META_DDL).first()[0]
+        max_date = read_table(self.spark, version_path(self.spark, self.meta_base, v), META_DDL).first()[0]
         return pending, max_date
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,13 +104,11 @@ class DailyCountState:
             final = F.lit(False)
         v = _version(batch_id)
         # One write per batch: final counts and open counts side by side.
-        merged.withColumn("final", final).write.mode("overwrite").partitionBy("final").parquet(
-            join_path(self.counts_base, f"version={v}"))
-        self.spark.createDataFrame([(seen_max,)], META_DDL).write.mode("overwrite").parquet(
-            join_path(self.meta_base, f"version={v}"))
+        write_version(merged.withColumn("final", final), self.counts_base, v, partition_by=["final"])
+        write_version(self.spark.createDataFrame([(seen_max,)], META_DDL), self.meta_base, v)
 
     def _counts(self, version: str, final: bool) -> DataFrame:
-        path = join_path(self.counts_base, f"version={version}")
+        path = version_path(self.spark, self.counts_base, version)
         return (self.spark.read.schema(COUNTS_DDL + ", final boolean").parquet(path)
                 .where(F.col("final") == F.lit(final)).drop("final"))
 

@@ -4,11 +4,12 @@ from pyspark.sql import functions as F
 
 from staymart.plans import learn
 from staymart.session import join_path
+from staymart.sources.tables import read_current
 from tests.support import data_root, duck
 
 
 def _metrics(spark, path):
-    return {r.metric: r.value for r in spark.read.parquet(path).collect()}
+    return {r.metric: r.value for r in read_current(spark, path).collect()}
 
 
 def test_sentiment_classifier(spark, tmp_path):
@@ -27,7 +28,9 @@ def test_sentiment_classifier(spark, tmp_path):
         by_text.setdefault(r.review_text, set()).add(r.predicted_sentiment)
     assert all(len(v) == 1 for v in by_text.values())
     from pyspark.ml import PipelineModel
-    reloaded = PipelineModel.load(join_path(model_dir, "sentiment_classifier"))
+    import os
+    base = join_path(model_dir, "sentiment_classifier")
+    reloaded = PipelineModel.load(join_path(base, sorted(os.listdir(base))[-1]))
     assert len(reloaded.stages) == 6
 
 

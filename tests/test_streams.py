@@ -21,7 +21,7 @@ def _land_in_parts(spark, root, landing, cuts):
         if bounds[i + 1] is not None:
             part = part.where(F.col("loaded_at") < F.lit(bounds[i + 1]).cast("timestamp_ntz"))
         path = join_path(landing, f"reviews_{i:03d}.parquet")
-        part.coalesce(1).write.mode("overwrite").parquet(path)
+        part.coalesce(1).write.parquet(path)
         paths.append(path)
     return paths
 
