@@ -107,11 +107,16 @@ def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, slack: float
     Every key with at least ``fraction * N`` rows is returned and none with
     fewer than ``(fraction - slack) * N``; estimates undercount by at most
     ``slack * N``. The data is read once; the merged summary is small (at
-    most k counters per partition) and is cached for the total and the
-    per-key sums.
+    most k counters per partition).
     """
+    from staymart.session import shared_dir
+
     k = int(math.ceil(1.0 / slack))
-    summary = heavy_hitter_summary(df, key, k).cache()
+    shared_dir(df.sparkSession)
+    # The summary (at most k counters per partition) is checkpointed to the
+    # shared folder: the reviews are read once, and the total and the per-key
+    # sums below read the small summary, even if an executor is lost.
+    summary = heavy_hitter_summary(df, key, k).checkpoint(eager=True)
     total = summary.where(F.col("is_total")).agg(F.sum("rows")).first()[0] or 0
     threshold = (fraction - slack) * total
     merged = (summary.where(~F.col("is_total")).groupBy(key).agg(F.sum("est").cast("bigint").alias("est_reviews")))
