@@ -9,7 +9,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    HashingTF, NGram, RegexTokenizer, SQLTransformer,
+    HashingTF, RegexTokenizer, SQLTransformer,
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ SENTIMENT_CLASSES = ["positive", "neutral", "negative"]
 
 # Words are runs of letters, digits or apostrophes in any script.
 TOKEN_SPLIT = r"[^\p{L}\p{N}']+"
-# Hashed feature space for words and word pairs.
+# Hashed feature space for words.
 TEXT_FEATURES = 1 << 18
 
 
 def sentiment_pipeline() -> Pipeline:
-    """Words and word pairs -> hashed term counts -> multinomial naive Bayes.
+    """Words -> hashed term counts -> multinomial naive Bayes.
 
     Labels map to fixed class numbers and naive Bayes needs only per-class
     term sums, so fitting is a single aggregation pass over the training rows
@@ -35,9 +35,7 @@ def sentiment_pipeline() -> Pipeline:
             "SELECT *, coalesce(review_text, '') AS _text, "
             f"CAST(array_position(array({classes}), label) - 1 AS DOUBLE) AS _label FROM __THIS__")),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=TOKEN_SPLIT, toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=TEXT_FEATURES),
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=TEXT_FEATURES),
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                    probabilityCol="_probability", rawPredictionCol="_raw", smoothing=0.5),
     ])

@@ -31,7 +31,7 @@ def test_sentiment_classifier(spark, tmp_path):
     import os
     base = join_path(model_dir, "sentiment_classifier")
     reloaded = PipelineModel.load(join_path(base, sorted(os.listdir(base))[-1]))
-    assert len(reloaded.stages) == 6
+    assert len(reloaded.stages) == 4
 
 
 def test_listing_price_model(spark, tmp_path):
