@@ -60,3 +60,39 @@ def flag_full_moon(facts: DataFrame, calendar: DataFrame, time_col: str = "revie
     joined = facts.join(cal, F.to_date(F.col(time_col)) == F.col("_flag_day"), "left")
     flag = F.when(F.col("_hit"), F.lit(FULL_MOON)).otherwise(F.lit(NOT_FULL_MOON))
     return joined.select(*[F.col(c) for c in facts.columns], flag.alias(flag_col))
+
+
+# Keys holding at least this share of the large side's rows are salted.
+HOT_KEY_FRACTION = 0.01
+# Number of salt values a hot key's rows are spread over.
+HOT_KEY_SALTS = 32
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   hot_fraction: float = HOT_KEY_FRACTION, salts: int = HOT_KEY_SALTS) -> DataFrame:
+    """Equi-join that spreads hot keys of the large side over several tasks.
+
+    Hot keys are found with a one-pass heavy-hitter summary of the large
+    side; there are at most ``1 / hot_fraction`` of them, so their list is
+    broadcast with a proven size bound. Rows of hot keys get a salt derived
+    from their own content on the large side, and the small side's rows of
+    those keys are copied once per salt; all other rows keep salt 0. The
+    join on (key, salt) then gives exactly the rows of the plain join, with
+    no task receiving more than ``1 / salts`` of a hot key's rows.
+    """
+    from staymart.operators.sketches import heavy_hitters
+
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    hot = heavy_hitters(big.select(key), key, fraction=hot_fraction, slack=hot_fraction / 10) \
+        .select(F.col(key).alias("_hot_key")).withColumn("_hot", F.lit(True))
+    hot = F.broadcast(hot)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    b = (big.join(hot, F.col(key) == F.col("_hot_key"), "left")
+         .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+         .drop("_hot_key", "_hot"))
+    s = (small.join(hot, F.col(key) == F.col("_hot_key"), "left")
+         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                        .otherwise(F.array(F.lit(0)))))
+         .drop("_hot_key", "_hot"))
+    return b.join(s, [key, "_salt"], how).drop("_salt")

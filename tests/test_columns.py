@@ -70,3 +70,18 @@ def test_round_half_even_and_z(spark):
     assert rows[0][0] == 3.12 and rows[1][0] == 12.5
     assert round(rows[0][1], 6) == 1.421338 and round(rows[1][1], 6) == -1.421338
     assert rows[2][1] is None
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from staymart.operators.joins import skew_safe_join
+    # one key holds over a third of the rows; keys 5 and 6 have two parent rows, 7 none
+    big = spark.createDataFrame([(1, i) for i in range(4000)] + [(k, i) for k in range(2, 9) for i in range(300)]
+                                + [(None, 1)], "k bigint, v bigint")
+    small = spark.createDataFrame([(k, f"p{k}") for k in range(1, 7)] + [(5, "p5b"), (6, "p6b"), (None, "pn")],
+                                  "k bigint, name string")
+    for how in ["inner", "left"]:
+        def key(r):
+            return tuple((v is None, v if v is not None else 0) for v in r)
+        plain = sorted((tuple(r) for r in big.join(small, "k", how).collect()), key=key)
+        salted = sorted((tuple(r) for r in skew_safe_join(big, small, "k", how).collect()), key=key)
+        assert salted == plain
