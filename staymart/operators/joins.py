@@ -72,21 +72,23 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
                    hot_fraction: float = HOT_KEY_FRACTION, salts: int = HOT_KEY_SALTS) -> DataFrame:
     """Equi-join that spreads hot keys of the large side over several tasks.
 
-    Hot keys are found with a one-pass heavy-hitter summary of the large
-    side; there are at most ``1 / hot_fraction`` of them, so their list is
-    broadcast with a proven size bound. Rows of hot keys get a salt derived
+    Hot-key candidates come from one JVM-side frequent-items pass over the
+    large side's key column (``freqItems``): every key with at least
+    ``hot_fraction`` of the rows is among them, and there are at most about
+    ``1 / hot_fraction`` candidates, so the list is broadcast with a proven
+    size bound (a candidate that is not really hot is merely salted). Rows of
+    hot keys get a salt derived
     from their own content on the large side, and the small side's rows of
     those keys are copied once per salt; all other rows keep salt 0. The
     join on (key, salt) then gives exactly the rows of the plain join, with
     no task receiving more than ``1 / salts`` of a hot key's rows.
     """
-    from staymart.operators.sketches import heavy_hitters
-
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    hot = heavy_hitters(big.select(key), key, fraction=hot_fraction, slack=hot_fraction / 10) \
-        .select(F.col(key).alias("_hot_key")).withColumn("_hot", F.lit(True))
-    hot = F.broadcast(hot)
+    candidates = big.select(key).stat.freqItems([key], hot_fraction).first()[0]
+    key_type = big.schema[key].dataType.simpleString()
+    hot = F.broadcast(big.sparkSession.createDataFrame(
+        [(v,) for v in candidates if v is not None], f"_hot_key {key_type}").withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     b = (big.join(hot, F.col(key) == F.col("_hot_key"), "left")
          .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))

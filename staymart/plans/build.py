@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,25 +47,35 @@ DEPENDS_ON = {
 }
 
 
+class _Steps:
+    """Report rows of one branch of the build, each with its elapsed seconds."""
+
+    def __init__(self):
+        self.rows: list[tuple] = []
+        self._clock = time.perf_counter()
+
+    def append(self, row: tuple) -> None:
+        now = time.perf_counter()
+        self.rows.append((*row, round(now - self._clock, 3)))
+        self._clock = now
+
+
 def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
                 as_of: dt.datetime = FRESHNESS_AS_OF, on_error: str = "continue",
                 run_at: dt.datetime | None = None) -> DataFrame:
-    """Run the daily build over the raw tables in ``root``; return its report."""
+    """Run the daily build over the raw tables in ``root``; return its report.
+
+    The listing history, the listing and host dimensions, and the review fact
+    do not depend on each other, so they are built side by side from three
+    driver threads (their Spark jobs share the executors); the fact's checks,
+    which also read the listing dimension, and the mart follow.
+    """
     if on_error not in ("continue", "skip"):
         raise ValueError("on_error must be 'continue' or 'skip'")
     wh = warehouse or new_work_dir(spark, "warehouse")
-    entries: list[tuple] = []
     failed: set[str] = set()
     skipped: set[str] = set()
-    clock = [time.perf_counter()]
-
-    class _Report:
-        def append(self, row: tuple) -> None:
-            now = time.perf_counter()
-            entries.append((*row, round(now - clock[0], 3)))
-            clock[0] = now
-
-    report = _Report()
+    built: list[str] = []
 
     def path(name: str) -> str:
         return join_path(wh, name)
@@ -75,113 +86,109 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     def stored(name: str):
         return lambda: read_fact(spark, path(name)) if name == "fct_reviews" else read_current(spark, path(name))
 
-    # 1. Sources must match their declarations before anything is written.
-    require_raw_schemas(spark, root)
-    report.append(("schema", "raw sources", None, "pass", ""))
-
-    # 2. Calendar seed, replaced as a whole.
-    replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), path("full_moon_calendar"))
-    report.append(("seed", "full_moon_calendar", read_current(spark, path("full_moon_calendar")).count(), "built", ""))
-
-    # 3. Freshness of the review source; reported, never blocking.
-    fresh = source_freshness(read_source(spark, root, "reviews"), "date", as_of, FRESHNESS_WARN_SECONDS).first()
-    report.append(("freshness", "raw_reviews", None, fresh["status"], f"age_seconds={fresh['age_seconds']}"))
-
-    # 4. Type-2 history of the listing feed (only days not yet applied).
-    history = h.replay_extracts(spark, read_source(spark, root, "listing_extracts"), path("scd_raw_listings"))
-    report.append(("snapshot", "scd_raw_listings", history.count(), "built", ""))
-
     tables = {
         "raw_listings": lambda: read_source(spark, root, "listings"),
         "dim_listings_cleansed": stored("dim_listings_cleansed"),
         "dim_hosts_cleansed": stored("dim_hosts_cleansed"),
         "dim_listings_w_hosts": stored("dim_listings_w_hosts"),
         "fct_reviews": stored("fct_reviews"),
+        "avg_price_by_room_type": stored("avg_price_by_room_type"),
     }
     checks = bind_checks(spark, tables)
     failures_dir = path("check_failures")
-    built: list[str] = []
 
-    def run_relation_checks(relation: str) -> None:
+    def run_relation_checks(relation: str, steps: _Steps) -> None:
         runnable = []
         for c in checks:
             if c.relation != relation:
                 continue
-            missing = [n for n in c.needs if n in skipped]
-            if missing:
-                report.append(("check", relation, None, "skipped", c.name))
+            if any(n in skipped for n in c.needs):
+                steps.append(("check", relation, None, "skipped", c.name))
             else:
                 runnable.append(c)
         result = q.run_checks(spark, runnable, failures_dir).collect() if runnable else []
         for r in result:
-            report.append(("check", relation, r["failures"], r["status"], r["check_name"]))
+            steps.append(("check", relation, r["failures"], r["status"], r["check_name"]))
             if r["status"] == "fail":
                 failed.add(relation)
 
-    run_relation_checks("raw_listings")
-
-    # 5. Dimensions.
-    hosts_dim = cleanse_hosts(read_source(spark, root, "hosts"))
-    problems = hosts_contract_problems(hosts_dim)
-    if problems:
-        raise SchemaMismatch(f"host dimension breaks its contract: {problems}")
-    steps = [
-        ("dim_hosts_cleansed", lambda: hosts_dim),
-        ("dim_listings_cleansed", lambda: cleanse_listings(read_source(spark, root, "listings"))),
-    ]
-    for name, make in steps:
+    def build_model(name: str, make, steps: _Steps, before=None) -> bool:
         if blocked(name):
-            report.append(("model", name, None, "skipped", "upstream check failed"))
+            steps.append(("model", name, None, "skipped", "upstream check failed"))
             failed.add(name)
             skipped.add(name)
-            continue
-        if name == "dim_listings_cleansed":
-            replace_table(unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
+            return False
+        if before is not None:
+            before()
         replace_table(make(), path(name))
-        report.append(("model", name, read_current(spark, path(name)).count(), "built", ""))
+        steps.append(("model", name, read_current(spark, path(name)).count(), "built", ""))
         built.append(name)
-        run_relation_checks(name)
-
-    # 6. Wide listing table and the price averages.
-    for name, make in [
-        ("dim_listings_w_hosts", lambda: listings_with_hosts(tables["dim_listings_cleansed"](),
-                                                             tables["dim_hosts_cleansed"]())),
-        ("avg_price_by_room_type", lambda: avg_price_by_room_type(tables["dim_listings_cleansed"]())),
-    ]:
-        if blocked(name):
-            report.append(("model", name, None, "skipped", "upstream check failed"))
-            failed.add(name)
-            skipped.add(name)
-            continue
-        replace_table(make(), path(name))
-        report.append(("model", name, read_current(spark, path(name)).count(), "built", ""))
-        built.append(name)
-        if name == "dim_listings_w_hosts":
-            run_relation_checks(name)
-        else:
-            avg = q.run_checks(spark, [c for c in bind_checks(spark, {**tables, "dim_listings_cleansed": stored(
-                "dim_listings_cleansed")}) if c.relation == "avg_price_by_room_type"], failures_dir).collect()
-            for r in avg:
-                report.append(("check", name, r["failures"], r["status"], r["check_name"]))
-
-    # 7. Review fact: the daily high-water-mark runs not yet applied.
-    inc.replay_daily_loads(spark, read_source(spark, root, "reviews"), path("fct_reviews"))
-    report.append(("model", "fct_reviews", read_fact(spark, path("fct_reviews")).count(), "built", ""))
-    built.append("fct_reviews")
-    run_relation_checks("fct_reviews")
-
-    # 8. The review mart.
-    if blocked("mart_fullmoon_reviews"):
-        report.append(("model", "mart_fullmoon_reviews", None, "skipped", "upstream check failed"))
-        skipped.add("mart_fullmoon_reviews")
-    else:
-        mart = flag_full_moon(read_fact(spark, path("fct_reviews")), read_current(spark, path("full_moon_calendar")))
-        replace_table(mart, path("mart_fullmoon_reviews"))
-        report.append(("model", "mart_fullmoon_reviews",
-                       read_current(spark, path("mart_fullmoon_reviews")).count(), "built", ""))
-        built.append("mart_fullmoon_reviews")
-
-    # 9. Audit rows for the built models.
-    audit_log(spark, path("audit_log"), built, run_at or dt.datetime.now())
-    report.append(("audit", "audit_log", len(built), "built", ""))
-    return spark.createDataFrame(entries, REPORT_DDL)
+        return True
+
+    # 1. Sources must match their declarations before anything is written.
+    head = _Steps()
+    require_raw_schemas(spark, root)
+    head.append(("schema", "raw sources", None, "pass", ""))
+    hosts_dim = cleanse_hosts(read_source(spark, root, "hosts"))
+    problems = hosts_contract_problems(hosts_dim)
+    if problems:
+        raise SchemaMismatch(f"host dimension breaks its contract: {problems}")
+
+    # 2. Calendar seed, replaced as a whole.
+    replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), path("full_moon_calendar"))
+    head.append(("seed", "full_moon_calendar", read_current(spark, path("full_moon_calendar")).count(), "built", ""))
+
+    # 3. Freshness of the review source; reported, never blocking.
+    fresh = source_freshness(read_source(spark, root, "reviews"), "date", as_of, FRESHNESS_WARN_SECONDS).first()
+    head.append(("freshness", "raw_reviews", None, fresh["status"], f"age_seconds={fresh['age_seconds']}"))
+
+    # 4a. Type-2 history of the listing feed (only days not yet applied).
+    def history_branch() -> _Steps:
+        steps = _Steps()
+        history = h.replay_extracts(spark, read_source(spark, root, "listing_extracts"), path("scd_raw_listings"))
+        steps.append(("snapshot", "scd_raw_listings", history.count(), "built", ""))
+        return steps
+
+    # 4b. Dimensions, the wide listing table and the price averages.
+    def dimension_branch() -> _Steps:
+        steps = _Steps()
+        run_relation_checks("raw_listings", steps)
+        if build_model("dim_hosts_cleansed", lambda: hosts_dim, steps):
+            run_relation_checks("dim_hosts_cleansed", steps)
+        quarantine = lambda: replace_table(
+            unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
+        if build_model("dim_listings_cleansed", lambda: cleanse_listings(read_source(spark, root, "listings")),
+                       steps, before=quarantine):
+            run_relation_checks("dim_listings_cleansed", steps)
+        if build_model("dim_listings_w_hosts", lambda: listings_with_hosts(tables["dim_listings_cleansed"](),
+                                                                         tables["dim_hosts_cleansed"]()), steps):
+            run_relation_checks("dim_listings_w_hosts", steps)
+        if build_model("avg_price_by_room_type", lambda: avg_price_by_room_type(tables["dim_listings_cleansed"]()),
+                       steps):
+            run_relation_checks("avg_price_by_room_type", steps)
+        return steps
+
+    # 4c. Review fact: the daily high-water-mark runs not yet applied.
+    def fact_branch() -> _Steps:
+        steps = _Steps()
+        inc.replay_daily_loads(spark, read_source(spark, root, "reviews"), path("fct_reviews"))
+        steps.append(("model", "fct_reviews", read_fact(spark, path("fct_reviews")).count(), "built", ""))
+        built.append("fct_reviews")
+        return steps
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        branches = [pool.submit(history_branch), pool.submit(dimension_branch), pool.submit(fact_branch)]
+        parts = [b.result() for b in branches]
+
+    # 5. The fact's checks (they also read the listing dimension) and the mart.
+    tail = _Steps()
+    run_relation_checks("fct_reviews", tail)
+    if build_model("mart_fullmoon_reviews", lambda: flag_full_moon(
+            read_fact(spark, path("fct_reviews")), read_current(spark, path("full_moon_calendar"))), tail):
+        pass
+
+    # 6. Audit rows for the built models.
+    audit_log(spark, path("audit_log"), sorted(built), run_at or dt.datetime.now())
+    tail.append(("audit", "audit_log", len(built), "built", ""))
+    rows = head.rows + [r for p in parts for r in p.rows] + tail.rows
+    return spark.createDataFrame(rows, REPORT_DDL)

@@ -267,11 +267,13 @@ def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
     """The 24 configured checks bound to table providers, with severities.
 
     ``tables`` maps raw_listings, dim_listings_cleansed, dim_hosts_cleansed,
-    dim_listings_w_hosts and fct_reviews to functions returning DataFrames,
+    dim_listings_w_hosts, fct_reviews and optionally avg_price_by_room_type
+    to functions returning DataFrames,
     so the same checks run over lazily derived or over stored tables.
     """
     raw_l, L, H = tables["raw_listings"], tables["dim_listings_cleansed"], tables["dim_hosts_cleansed"]
     W, R = tables["dim_listings_w_hosts"], tables["fct_reviews"]
+    A = tables.get("avg_price_by_room_type") or (lambda: agg.avg_price_by_room_type(L()))
     return [
         q.Check("raw_listings_room_type_distinct_count", "raw_listings",
                 lambda: q.check_distinct_count(raw_l(), "room_type", ROOM_TYPE_COUNT)),
@@ -305,7 +307,7 @@ def bind_checks(spark: SparkSession, tables: dict) -> list[q.Check]:
         q.Check("dim_listings_w_hosts_price_max", "dim_listings_w_hosts",
                 lambda: q.check_max_between(W(), "price", None, PRICE_MAX), severity="warn"),
         q.Check("avg_price_by_room_type_range", "avg_price_by_room_type",
-                lambda: q.check_values_between(agg.avg_price_by_room_type(L()), "avg_price", AVG_PRICE_LO, AVG_PRICE_HI)),
+                lambda: q.check_values_between(A(), "avg_price", AVG_PRICE_LO, AVG_PRICE_HI)),
         q.Check("fct_reviews_listing_id_relationship", "fct_reviews",
                 lambda: q.check_relationships(R(), "listing_id", L(), "listing_id"),
                 needs=["dim_listings_cleansed"]),
