@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.functions.columns import clean_label
-from staymart.operators.joins import broadcast_if_bounded
+from staymart.operators.joins import broadcast_if_bounded, skew_safe_join
 from staymart.session import join_path
 from staymart.sources.schemas import RAW_REVIEWS_DELIVERY_DDL, parse_ddl
 from staymart.sources.tables import committed_versions, read_table, version_path, write_version
@@ -59,7 +59,8 @@ def previous_max_by_landing(rows: DataFrame, carried_max) -> DataFrame:
     carried = F.lit(None).cast("timestamp_ntz") if carried_max is None else \
         F.lit(carried_max.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     prefix = prefix.select("loaded_at", F.greatest("day_prev", "in_day_prev", carried).alias("prev_max"))
-    return rows.join(prefix, "loaded_at", "left")
+    # A bulk redelivery can land many rows with one landing time: salt such keys.
+    return skew_safe_join(rows, prefix, "loaded_at", "left")
 
 
 def counted_rows(rows: DataFrame, carried_max) -> DataFrame:
