@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.columns import timestamp_text
-from staymart.session import join_path
 from staymart.sources.tables import committed_versions, latest_version_path, read_table, write_version
 
 SOURCE_COLUMNS = ["id", "listing_url", "name", "room_type", "minimum_nights", "host_id", "price",

@@ -155,8 +155,9 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         run_relation_checks("raw_listings", steps)
         if build_model("dim_hosts_cleansed", lambda: hosts_dim, steps):
             run_relation_checks("dim_hosts_cleansed", steps)
-        quarantine = lambda: replace_table(
-            unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
+        def quarantine() -> None:
+            replace_table(unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
+
         if build_model("dim_listings_cleansed", lambda: cleanse_listings(read_source(spark, root, "listings")),
                        steps, before=quarantine):
             run_relation_checks("dim_listings_cleansed", steps)

@@ -10,7 +10,7 @@ from staymart.operators import aggregates as agg
 from staymart.operators import checks as q
 from staymart.plans import dashboards, fullmoon
 from staymart.plans.common import (
-    DIM_HOSTS_CTE, DIM_LISTINGS_CTE, FACT_CTE, PRICE_SQL, WIDE_CTE, dim_hosts, dim_listings, fact, raw,
+    DIM_HOSTS_CTE, DIM_LISTINGS_CTE, FACT_CTE, WIDE_CTE, dim_hosts, dim_listings, fact, raw,
     wide_listings,
 )
 from staymart.session import new_work_dir

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.plans.common import FACT_CTE
 from staymart.session import join_path, new_work_dir
 from staymart.streaming.daily_counts import DailyCountState, start_daily_counts
 from staymart.streaming.ingest import read_ingested, start_review_ingest

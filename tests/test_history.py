@@ -78,7 +78,9 @@ def test_golden_history_case(spark, tmp_path):
     """Keys 1-3 at t0; then 1 updated, 2 changed with the same time, 3 gone, 4 new."""
     t0, t1 = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
     d1, d2 = dt.date(2026, 6, 2), dt.date(2026, 6, 3)
-    row = lambda d, i, price, ua: (d, i, "u", "n", "Private room", 1, 7, price, t0, ua)
+    def row(d, i, price, ua):
+        return (d, i, "u", "n", "Private room", 1, 7, price, t0, ua)
+
     ext = _extract(spark, [row(d1, 1, "$1", t0), row(d1, 2, "$2", t0), row(d1, 3, "$3", t0),
                            row(d2, 1, "$9", t1), row(d2, 2, "$8", t0), row(d2, 4, "$4", t1)])
     base = str(tmp_path / "hist")

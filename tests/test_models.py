@@ -1,6 +1,5 @@
 """Learned fill-ins: held-out quality and the shape of their predictions."""
 
-from pyspark.sql import functions as F
 
 from staymart.plans import learn
 from staymart.session import join_path
