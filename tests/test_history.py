@@ -45,7 +45,7 @@ def _rows(df):
     return sorted(out, key=lambda t: (t[0], t[-2]))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_history_equals_brute_force(spark, scale):
     root = data_root(scale)
     extracts = spark.read.parquet(f"{root}/listing_extracts.parquet")
