@@ -13,6 +13,7 @@ from staymart.functions.stats import round_half_even, two_proportion_z
 
 
 def test_review_key_examples(spark):
+    # made-up reviews for the test
     df = spark.createDataFrame(
         [(10, dt.datetime(2025, 1, 14, 23, 59, 59), "Kim", "fine"), (10, dt.datetime(2025, 1, 15), None, "")],
         "listing_id bigint, review_date timestamp_ntz, reviewer_name string, review_text string")
@@ -45,6 +46,7 @@ def test_keys_and_lags_ignore_session_zone(new_york):
 
 
 def test_price_parsing(spark):
+    # made-up price texts, several deliberately malformed
     texts = ["$90.00", "$5", "$10.005", None, "$1,200.00", "$1.2.3", "$123456789", " $85.00 ", "N/A", "",
              "$1250.00", "90", "$-5.00", "$.5", "\t$5"]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
@@ -55,6 +57,7 @@ def test_price_parsing(spark):
 
 
 def test_labels_blank_text_and_greatest(spark):
+    # made-up labels and texts with stray blanks, tabs and a full-width space
     df = spark.createDataFrame([(" Positive ", "  ", None, 1), ("positive\t", "　 ", 2, None),
                                 (None, "a", 3, 4)], "s string, t string, a int, b int")
     rows = df.select(clean_label(F.col("s")), is_blank_text(F.col("t")),

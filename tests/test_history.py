@@ -75,7 +75,10 @@ def _extract(spark, rows):
 
 
 def test_golden_history_case(spark, tmp_path):
-    """Keys 1-3 at t0; then 1 updated, 2 changed with the same time, 3 gone, 4 new."""
+    """Keys 1-3 at t0; then 1 updated, 2 changed with the same time, 3 gone, 4 new.
+
+    The listing rows are made up for the test.
+    """
     t0, t1 = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
     d1, d2 = dt.date(2026, 6, 2), dt.date(2026, 6, 3)
     def row(d, i, price, ua):
@@ -97,6 +100,7 @@ def test_golden_history_case(spark, tmp_path):
 def test_extract_with_repeated_id_is_refused(spark, tmp_path):
     t0 = dt.datetime(2026, 6, 1)
     day = dt.date(2026, 6, 2)
+    # a made-up export that repeats an id
     ext = _extract(spark, [(day, 1, "u", "n", "Private room", 1, 7, "$1", t0, t0),
                            (day, 1, "u", "n", "Private room", 1, 7, "$2", t0, t0)])
     with pytest.raises(h.InvalidExtract):
