@@ -25,13 +25,13 @@ def _history(spark: SparkSession, root: str, base: str | None) -> DataFrame:
 
 
 def snapshot_listing_history(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Replay the feed day by day into type-2 history; return the newest version."""
+    """Apply the feed's export days in order as type-2 history; return the newest version."""
     return _history(spark, root, base).select(*h.HISTORY_COLUMNS)
 
 
 def listing_history_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF_DEFAULT,
                           base: str | None = None) -> DataFrame:
-    """Each listing's version valid at ``at``."""
+    """Each listing's version valid at a given moment (default 2026-06-28 12:00)."""
     return h.versions_as_of(_history(spark, root, base), at).select(*h.SOURCE_COLUMNS, "valid_from", "valid_to")
 
 

@@ -56,8 +56,9 @@ def _listing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_price_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Learn nightly price from room type, minimum stay and superhost flag;
-    estimate it for listings whose price is missing or unreadable.
+    """Estimate nightly price for listings whose price is missing or unreadable.
+
+    The model learns from room type, minimum stay and superhost flag.
 
     Rows with a positive price train the model, except ids divisible by 10,
     which are held out; ids ending in 9 validate whether the minimum-stay
