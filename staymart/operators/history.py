@@ -14,9 +14,15 @@ A new version starts at the later of its ``updated_at`` and the id's last
 ``valid_to``, so versions never overlap; the replaced version ends there.
 Intervals are half-open and a NULL ``valid_to`` marks the current version.
 
-Only the open versions (one per id) take part in the merge join; closed
-versions pass through untouched. Every run writes a complete new version of
-the history to its own folder, so the run never overwrites what it reads.
+Storage: closed versions never change again, so each run appends the
+versions it closes to a log (``closed/``, one folder per run) and writes a
+new version of a small state table (``state/``) holding one row per id: its
+open version, or a tombstone with the id's last closing time if it is gone.
+A daily run therefore reads and writes only the per-id state and the day's
+export, never the whole history. The history as of a run is the closed log
+up to that run plus the open rows of its state; a run counts as done once
+its state is committed, and re-running it writes an identical attempt that
+readers ignore.
 """
 
 from __future__ import annotations
@@ -27,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.columns import timestamp_text
-from staymart.sources.tables import committed_versions, latest_version_path, read_table, write_version
+from staymart.session import join_path
+from staymart.sources.tables import committed_versions, read_current, read_table, version_path, write_version
 
 SOURCE_COLUMNS = ["id", "listing_url", "name", "room_type", "minimum_nights", "host_id", "price",
                   "created_at", "updated_at"]
@@ -99,22 +106,91 @@ def day_start(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
 
+STATE_DDL = HISTORY_DDL + ", last_valid_to timestamp_ntz"
+STATE_COLUMNS = HISTORY_COLUMNS + ["last_valid_to"]
+
+
+def _closed_base(base: str) -> str:
+    return join_path(base, "closed")
+
+
+def _state_base(base: str) -> str:
+    return join_path(base, "state")
+
+
+def state_from_history(history: DataFrame) -> DataFrame:
+    """One row per id: its open version, or a tombstone (only id set) if it
+    has none, each with the id's latest closing time."""
+    last = history.where(F.col("valid_to").isNotNull()).groupBy("id").agg(F.max("valid_to").alias("last_valid_to"))
+    open_versions = history.where(F.col("valid_to").isNull())
+    ids = history.select("id").distinct()
+    state = ids.join(open_versions, "id", "left").join(last, "id", "left")
+    return state.select(*STATE_COLUMNS)
+
+
+def merge_state(state: DataFrame, day_rows: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """(versions closed by this export, the new per-id state)."""
+    at = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    o = state.select(*[F.col(c).alias(f"o_{c}") for c in STATE_COLUMNS])
+    n = day_rows.select(*[F.col(c).alias(f"n_{c}") for c in SOURCE_COLUMNS])
+    j = o.join(n, F.col("o_id") == F.col("n_id"), "full_outer")
+    is_open = F.col("o_valid_from").isNotNull()
+    has_new = F.col("n_id").isNotNull()
+    newer = has_new & (~is_open | (F.col("n_updated_at") > F.col("o_updated_at")))
+    new_start = F.greatest(F.col("n_updated_at"), F.col("o_last_valid_to"), F.col("o_valid_from"))
+    replaced, deleted = is_open & newer, is_open & ~has_new
+    j = j.select("*", newer.alias("_newer"), new_start.alias("_start"),
+                 replaced.alias("_replaced"), deleted.alias("_deleted"))
+
+    closed = j.where(F.col("_replaced") | F.col("_deleted")).select(
+        *[F.col(f"o_{c}").alias(c) for c in SOURCE_COLUMNS + ["scd_id", "valid_from"]],
+        F.when(F.col("_replaced"), F.col("_start")).otherwise(at).alias("valid_to"))
+    opened = j.where(F.col("_newer")).select(
+        *[F.col(f"n_{c}").alias(c) for c in SOURCE_COLUMNS],
+        version_key(F.col("n_id"), F.col("_start")).alias("scd_id"),
+        F.col("_start").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.when(F.col("_replaced"), F.col("_start")).otherwise(F.col("o_last_valid_to")).alias("last_valid_to"))
+    tombstones = j.where(F.col("_deleted")).select(
+        F.col("o_id").alias("id"),
+        *[F.lit(None).cast(t).alias(c) for c, t in _STATE_TYPES[1:-1]],
+        at.alias("last_valid_to"))
+    kept = j.where(F.col("o_id").isNotNull() & ~F.col("_newer") & ~F.col("_deleted")).select(
+        *[F.col(f"o_{c}").alias(c) for c in STATE_COLUMNS])
+    return closed, opened.unionByName(tombstones).unionByName(kept)
+
+
+# (column, type) pairs of the state table, read from its DDL text.
+_STATE_TYPES = [tuple(part.strip().split(" ", 1)) for part in STATE_DDL.split(",")]
+
+
+def _applied_label(spark: SparkSession, base: str) -> str | None:
+    labels = committed_versions(spark, _state_base(base))
+    return labels[-1] if labels else None
+
+
+def write_run(spark: SparkSession, base: str, label: str, closed: DataFrame, state: DataFrame) -> None:
+    """Append the run's closed versions, then commit its state (which marks the run done)."""
+    write_version(closed.select(*HISTORY_COLUMNS), _closed_base(base), label)
+    write_version(state.select(*STATE_COLUMNS), _state_base(base), label)
+
+
 def snapshot_day(spark: SparkSession, extracts: DataFrame, base: str, day: dt.date) -> str | None:
     """Merge one extract day into the history stored under ``base``.
 
-    Writes the result as a new complete version named after the day. A day
-    that is not later than the newest stored version is already applied and
-    leaves the history unchanged. Returns the version's folder.
+    A day that is not later than the newest applied run leaves the history
+    unchanged. Returns the label of the run written, or None.
     """
-    versions = committed_versions(spark, base)
     label = day.isoformat()
-    if versions and versions[-1] >= label:
+    applied = _applied_label(spark, base)
+    if applied is not None and applied >= label:
         return None
-    history = read_table(spark, latest_version_path(spark, base)) if versions else empty_history(spark)
+    state = read_current(spark, _state_base(base), STATE_DDL) if applied else spark.createDataFrame([], STATE_DDL)
     day_rows = extracts.where(F.col("extract_day") == F.lit(label).cast("date")).select(*SOURCE_COLUMNS)
     validate_extract(day_rows)
-    merged = merge_extract(history, day_rows, day_start(day))
-    return write_version(merged, base, label)
+    closed, new_state = merge_state(state, day_rows, day_start(day))
+    write_run(spark, base, label, closed, new_state)
+    return label
 
 
 def extract_days(extracts: DataFrame) -> list[dt.date]:
@@ -180,21 +256,34 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, base: str) -> Data
     """Apply every export day not yet in the history, oldest first; return the newest version.
 
     Starting from an empty history, the whole backlog is applied in one pass
-    and stored as the version of its last day; afterwards each new day is
-    merged and stored as its own version.
+    (written once, which cuts the window pipeline's lineage, then split into
+    the closed log and the state); afterwards each new day is merged as its
+    own run.
     """
     days = extract_days(extracts)
-    if days and not committed_versions(spark, base):
+    if days and _applied_label(spark, base) is None:
         validate_extracts(extracts)
-        write_version(history_from_backlog(extracts), base, days[-1].isoformat())
+        history = write_version(history_from_backlog(extracts), join_path(base, "backlog"), days[-1].isoformat())
+        history = read_table(spark, history, HISTORY_DDL)
+        write_run(spark, base, days[-1].isoformat(), history.where(F.col("valid_to").isNotNull()),
+                  state_from_history(history))
     for day in days:
         snapshot_day(spark, extracts, base, day)
     return current_history(spark, base)
 
 
 def current_history(spark: SparkSession, base: str) -> DataFrame:
-    latest = latest_version_path(spark, base)
-    return empty_history(spark) if latest is None else read_table(spark, latest)
+    """The complete history as of the newest applied run."""
+    applied = _applied_label(spark, base)
+    if applied is None:
+        return empty_history(spark)
+    closed_paths = [version_path(spark, _closed_base(base), label)
+                    for label in committed_versions(spark, _closed_base(base)) if label <= applied]
+    open_rows = read_current(spark, _state_base(base), STATE_DDL).where(F.col("valid_from").isNotNull())
+    history = open_rows.select(*HISTORY_COLUMNS)
+    if closed_paths:
+        history = spark.read.schema(HISTORY_DDL).parquet(*closed_paths).unionByName(history)
+    return history
 
 
 def versions_as_of(history: DataFrame, at) -> DataFrame:
