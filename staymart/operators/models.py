@@ -72,13 +72,24 @@ STAY_SHRINK = 50.0
 ADOPT_Z = 2.0
 
 
+def _category(col: F.Column) -> F.Column:
+    """Trimmed, lower-cased category; NULL and empty become 'unknown'."""
+    return F.coalesce(F.nullif(F.lower(F.trim(col)), F.lit("")), F.lit("unknown"))
+
+
 def price_rows(listings: DataFrame) -> DataFrame:
-    """Model inputs: raw room type, stay band, the parsed amount and its log."""
+    """Model inputs: raw room type, stay band, superhost flag, the parsed
+    amount and its log. ``listings`` carries the host's ``is_superhost``."""
     return listings.select(
         "*", stay_band(F.col("minimum_nights")).alias("stay_band"),
+        _category(F.col("is_superhost")).alias("superhost"),
         F.log(F.col("amount").cast("double")).alias("log_price"))
 
 
+# Factors that may move the room-type median, tried in this order.
+PRICE_FACTORS = ["stay_band", "superhost"]
+
+
 def room_type_medians(rows: DataFrame) -> DataFrame:
     """Exact median price per raw room type (NULL is a group)."""
     return rows.groupBy("room_type").agg(F.percentile(F.col("amount").cast("double"), 0.5).alias("median_price"))
@@ -89,23 +100,30 @@ def _with_median(rows: DataFrame, medians: DataFrame, overall: float) -> DataFra
 
     m = broadcast_if_bounded(medians.withColumnRenamed("room_type", "_rt"), 100_000)
     joined = rows.join(m, rows["room_type"].eqNullSafe(m["_rt"]), "left").drop("_rt")
-    return joined.withColumn("_base", F.log(F.coalesce(F.col("median_price"), F.lit(overall))))
+    return joined.withColumn("_log_prediction", F.log(F.coalesce(F.col("median_price"), F.lit(overall))))
 
 
-def stay_adjustments(rows_with_base: DataFrame) -> DataFrame:
-    """Shrunken median residual of log price per stay band."""
-    resid = F.col("log_price") - F.col("_base")
-    return (rows_with_base.groupBy("stay_band")
+def factor_adjustments(scored: DataFrame, factor: str) -> DataFrame:
+    """Shrunken median residual of log price per value of a factor."""
+    resid = F.col("log_price") - F.col("_log_prediction")
+    return (scored.groupBy(factor)
             .agg(F.percentile(resid, 0.5).alias("_m"), F.count(F.lit(1)).alias("_n"))
-            .select("stay_band", (F.col("_m") * F.col("_n") / (F.col("_n") + F.lit(STAY_SHRINK))).alias("adjustment")))
+            .select(factor, (F.col("_m") * F.col("_n") / (F.col("_n") + F.lit(STAY_SHRINK))).alias("adjustment")))
 
 
-def predict_log_price(rows: DataFrame, medians: DataFrame, adjustments: DataFrame | None, overall: float) -> DataFrame:
-    based = _with_median(rows, medians, overall)
-    if adjustments is None:
-        return based.withColumn("_log_prediction", F.col("_base"))
-    based = based.join(F.broadcast(adjustments), "stay_band", "left")
-    return based.withColumn("_log_prediction", F.col("_base") + F.coalesce(F.col("adjustment"), F.lit(0.0)))
+def _apply(scored: DataFrame, factor: str, adjustments: DataFrame) -> DataFrame:
+    adj = F.broadcast(adjustments.withColumnRenamed("adjustment", "_adj"))
+    return (scored.join(adj, factor, "left")
+            .withColumn("_log_prediction", F.col("_log_prediction") + F.coalesce(F.col("_adj"), F.lit(0.0)))
+            .drop("_adj"))
+
+
+def predict_log_price(rows: DataFrame, medians: DataFrame, adjustments: list, overall: float) -> DataFrame:
+    """Log-price prediction: room-type median plus each adopted factor's adjustment."""
+    scored = _with_median(rows, medians, overall)
+    for factor, table in adjustments:
+        scored = _apply(scored, factor, table)
+    return scored
 
 
 def mean_abs_log_error(scored: DataFrame) -> float:
@@ -113,18 +131,27 @@ def mean_abs_log_error(scored: DataFrame) -> float:
     return float(v) if v is not None else float("nan")
 
 
+def _significant_gain(before: DataFrame, after: DataFrame) -> bool:
+    """Paired test: does ``after`` lower the absolute log error of the same rows?"""
+    gain = F.abs(F.col("log_price") - F.col("_before")) - F.abs(F.col("log_price") - F.col("_log_prediction"))
+    paired = after.withColumn("_before", F.col("_prev_prediction"))
+    g = paired.agg(F.avg(gain).alias("mean"), F.stddev(gain).alias("sd"), F.count(gain).alias("n")).first()
+    return bool(g["n"] and g["n"] > 1 and g["sd"] and g["mean"] > ADOPT_Z * g["sd"] / math.sqrt(g["n"]))
+
+
 class MedianPriceModel:
     """Conditional-median price model: the room type's median price, moved by
-    a shrunken median adjustment per minimum-stay band when that adjustment
-    improves a validation split of the training rows significantly
-    (otherwise the model backs off to the plain room-type medians).
+    shrunken median adjustments per minimum-stay band and per superhost flag,
+    each adopted only when it improves a validation split of the training
+    rows significantly (otherwise the model keeps the plain room-type
+    medians).
 
     Absolute error is minimised by medians, so the model estimates medians
     throughout. Fitting is a handful of grouped aggregations; the fitted
-    model is two small lookup tables.
+    model is a few small lookup tables.
     """
 
-    def __init__(self, medians: DataFrame, adjustments: DataFrame | None, overall: float):
+    def __init__(self, medians: DataFrame, adjustments: list, overall: float):
         self.medians, self.adjustments, self.overall = medians, adjustments, overall
 
     @classmethod
@@ -132,16 +159,21 @@ class MedianPriceModel:
         inner, check = train.where(~validation), train.where(validation)
         overall = inner.agg(F.percentile(F.col("amount").cast("double"), 0.5)).first()[0] or 1.0
         inner_medians = room_type_medians(inner)
-        adj = stay_adjustments(_with_median(inner, inner_medians, overall))
-        scored = predict_log_price(check, inner_medians, adj, overall)
-        gain = F.abs(F.col("log_price") - F.col("_base")) - F.abs(F.col("log_price") - F.col("_log_prediction"))
-        g = scored.agg(F.avg(gain).alias("mean"), F.stddev(gain).alias("sd"), F.count(gain).alias("n")).first()
+        adopted: list[str] = []
+        fitted: list = []
+        for factor in PRICE_FACTORS:
+            table = factor_adjustments(predict_log_price(inner, inner_medians, fitted, overall), factor)
+            before = predict_log_price(check, inner_medians, fitted, overall) \
+                .withColumn("_prev_prediction", F.col("_log_prediction"))
+            if _significant_gain(before, _apply(before, factor, table)):
+                adopted.append(factor)
+                fitted.append((factor, table))
         overall_all = train.agg(F.percentile(F.col("amount").cast("double"), 0.5)).first()[0] or 1.0
         medians = room_type_medians(train)
-        use_adjustment = bool(g["n"] and g["n"] > 1 and g["sd"] and
-                              g["mean"] > ADOPT_Z * g["sd"] / math.sqrt(g["n"]))
-        adjustments = stay_adjustments(_with_median(train, medians, overall_all)) if use_adjustment else None
-        return cls(medians, adjustments, overall_all)
+        final: list = []
+        for factor in adopted:
+            final.append((factor, factor_adjustments(predict_log_price(train, medians, final, overall_all), factor)))
+        return cls(medians, final, overall_all)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return predict_log_price(rows, self.medians, self.adjustments, self.overall)
@@ -152,5 +184,5 @@ class MedianPriceModel:
         from staymart.sources.tables import write_version
 
         write_version(self.medians.coalesce(1), join_path(path, "room_type_medians"))
-        if self.adjustments is not None:
-            write_version(self.adjustments.coalesce(1), join_path(path, "stay_adjustments"))
+        for factor, table in self.adjustments:
+            write_version(table.coalesce(1), join_path(path, f"{factor}_adjustments"))

@@ -75,10 +75,11 @@ def listing_price_model(spark: SparkSession, root: str, model_dir: str | None =
 
     test = rows.where(priced & held_out)
     model_error = m.mean_abs_log_error(model.predict(test))
-    baseline_error = m.mean_abs_log_error(m.predict_log_price(test, m.room_type_medians(train), None, model.overall))
+    baseline_error = m.mean_abs_log_error(m.predict_log_price(test, m.room_type_medians(train), [], model.overall))
     _store_metrics(spark, join_path(model_dir, "listing_price_model_metrics"),
                    [("held_out_mae_log_price", model_error), ("baseline_mae_log_price", baseline_error)],
                    "metric string, value double")
-    log.info("price model held-out MAE(log) %.4f, room-type median %.4f", model_error, baseline_error)
+    log.info("price model held-out MAE(log) %.4f, room-type median %.4f, adjusted by %s", model_error,
+             baseline_error, [f for f, _ in model.adjustments] or "nothing")
     todo = rows.where(F.col("amount").isNull())
     return model.predict(todo).select("id", F.exp(F.col("_log_prediction")).alias("predicted_price"))

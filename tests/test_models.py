@@ -1,6 +1,8 @@
 """Learned fill-ins: held-out quality and the shape of their predictions."""
 
 
+from pyspark.sql import functions as F
+
 from staymart.plans import learn
 from staymart.session import join_path
 from staymart.sources.tables import read_current
@@ -44,3 +46,29 @@ def test_listing_price_model(spark, tmp_path):
         expected = duck(root).sql(f"SELECT count(*) FROM listings WHERE ({PRICE_SQL}) IS NULL").fetchall()[0][0]
         assert len(out) == expected
         assert all(r.predicted_price is not None and r.predicted_price > 0 for r in out)
+
+
+def test_price_model_adopts_a_real_effect(spark):
+    import math
+    import random
+
+    from staymart.operators import models as m
+    # made-up listings: superhosts charge twice as much, with multiplicative noise
+    rnd = random.Random(7)
+    rows = []
+    for i in range(4000):
+        room = "Private room" if i % 2 else "Entire home/apt"
+        flag = "t" if i % 3 == 0 else "f"
+        base = 60.0 if room == "Private room" else 150.0
+        price = base * (2.0 if flag == "t" else 1.0) * math.exp(rnd.gauss(0, 0.3))
+        rows.append((i, room, 1 + i % 7, flag, round(price, 2)))
+    df = spark.createDataFrame(rows, "id bigint, room_type string, minimum_nights bigint, is_superhost string, "
+                                     "amount double")
+    data = m.price_rows(df.withColumn("amount", F.col("amount").cast("decimal(10,2)")))
+    held = (F.col("id") % 10) == 0
+    train = data.where(~held)
+    model = m.MedianPriceModel.fit(train, validation=(F.col("id") % 10) == 9)
+    assert "superhost" in [f for f, _ in model.adjustments]
+    test = data.where(held)
+    plain = m.mean_abs_log_error(m.predict_log_price(test, m.room_type_medians(train), [], model.overall))
+    assert m.mean_abs_log_error(model.predict(test)) < plain
