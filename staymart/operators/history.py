@@ -71,37 +71,6 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HISTORY_DDL)
 
 
-def merge_extract(history: DataFrame, day_rows: DataFrame, as_of) -> DataFrame:
-    """The history after merging one day's export taken at ``as_of``."""
-    at = as_of if isinstance(as_of, F.Column) else F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    open_versions = history.where(F.col("valid_to").isNull())
-    closed = history.where(F.col("valid_to").isNotNull())
-    last_end = closed.groupBy("id").agg(F.max("valid_to").alias("last_valid_to"))
-
-    o = open_versions.select(*[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
-    n = day_rows.select(*[F.col(c).alias(f"n_{c}") for c in SOURCE_COLUMNS])
-    j = o.join(n, F.col("o_id") == F.col("n_id"), "full_outer")
-    j = j.withColumn("id_", F.coalesce("o_id", "n_id")).join(
-        last_end.withColumnRenamed("id", "id_"), "id_", "left")
-
-    has_open, has_new = F.col("o_id").isNotNull(), F.col("n_id").isNotNull()
-    newer = has_new & (~has_open | (F.col("n_updated_at") > F.col("o_updated_at")))
-    new_start = F.greatest(F.col("n_updated_at"), F.col("last_valid_to"), F.col("o_valid_from"))
-    j = j.withColumn("newer", newer).withColumn("new_start", new_start)
-
-    old_end = (F.when(~has_new, at)
-               .when(F.col("newer"), F.col("new_start")))
-    previous = j.where(has_open).select(
-        *[F.col(f"o_{c}").alias(c) for c in SOURCE_COLUMNS + ["scd_id", "valid_from"]],
-        old_end.alias("valid_to"))
-    opened = j.where(F.col("newer")).select(
-        *[F.col(f"n_{c}").alias(c) for c in SOURCE_COLUMNS],
-        version_key(F.col("n_id"), F.col("new_start")).alias("scd_id"),
-        F.col("new_start").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return closed.select(*HISTORY_COLUMNS).unionByName(previous).unionByName(opened)
-
-
 def day_start(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
