@@ -34,10 +34,11 @@ def sentiment_classifier(spark: SparkSession, root: str, model_dir: str | None =
     stored under ``model_dir``.
     """
     model_dir = model_dir or new_work_dir(spark, "models")
-    rows = spread_for_cpu(fact(spark, root)).withColumn("label", clean_label(F.col("review_sentiment")))
+    rows = fact(spark, root).withColumn("label", clean_label(F.col("review_sentiment")))
     allowed = F.col("label").isin(m.SENTIMENT_CLASSES)
     held_out = F.col("review_id").startswith("0")
-    model = m.sentiment_pipeline().fit(rows.where(allowed & ~held_out))
+    # Only the training rows, the bulk of the work, are spread over all cores.
+    model = m.sentiment_pipeline().fit(spread_for_cpu(rows.where(allowed & ~held_out)))
     model.write().save(version_folder(join_path(model_dir, "sentiment_classifier")))
     acc = m.accuracy(m.predicted_labels(model, rows.where(allowed & held_out)), "label", "predicted_sentiment")
     _store_metrics(spark, join_path(model_dir, "sentiment_classifier_metrics"),
