@@ -66,3 +66,19 @@ def test_daily_counts_survive_restart_and_batch_replay(spark, tmp_path):
     # days far behind the newest review were emitted as final
     final_days = spark.read.parquet(join_path(state_dir, "counts")).where("CAST(final AS STRING) = 'true'").count()
     assert final_days > 0
+
+
+def test_ingest_refuses_other_columns(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from staymart.sources.schemas import SchemaMismatch
+    landing = str(tmp_path / "landing")
+    # a made-up delivery whose listing_id arrives as text
+    spark.createDataFrame([("7", dt.datetime(2025, 1, 1), "a", "x", "positive", dt.datetime(2025, 1, 2))],
+                          "listing_id string, date timestamp_ntz, reviewer_name string, comments string, "
+                          "sentiment string, loaded_at timestamp_ntz").write.parquet(f"{landing}/reviews_000.parquet")
+    with pytest.raises(SchemaMismatch):
+        start_review_ingest(spark, join_path(landing, "reviews*.parquet"), str(tmp_path / "fact"),
+                            str(tmp_path / "ckpt"))
