@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.common import LOWER, map_rows, read_documents, saved, texts
@@ -25,7 +25,7 @@ SIMILARITY = 0.75
 BANDS, ROWS = 36, 5
 HASHES = BANDS * ROWS
 BATCH = 36
-MISS = 1e-5
+MISS = 1e-3
 # Ids of documents are sent to every task up to this number, and joined by shuffle beyond.
 SENT_IDS = 1_000_000
 
@@ -97,14 +97,14 @@ def sketches(docs: DataFrame) -> DataFrame:
                 least = signature(found)
                 out["n_shingles"].append(len(found))
                 out["digest"].append(xxhash.xxh3_128_digest(found.tobytes()))
-                out["signature"].append(least.astype("<u2").tobytes())  # low halves are enough to compare
+                out["signature"].append(least.astype("<u2").view("<i2"))  # low halves are enough to compare
                 out["bands"].append([xxhash.xxh3_64_intdigest(band.tobytes(), seed=k) - (1 << 63)
                                      for k, band in enumerate(least.reshape(BANDS, ROWS))])
             return out
 
         return sketch
 
-    return map_rows(texts(docs), "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>", make)
+    return map_rows(texts(docs), "doc_id long, n_shingles long, digest binary, signature array<short>, bands array<long>", make)
 
 
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         bounds = least_matches()
 
         def test(rows: dict) -> dict:
-            one, two = (np.frombuffer(b"".join(rows[c]), "<u2").reshape(-1, HASHES) for c in ("of_a", "of_b"))
+            one, two = (np.array(rows[c], "i2").reshape(-1, HASHES) for c in ("of_a", "of_b"))
             left, matches, at = np.arange(len(one)), np.zeros(len(one), "i8"), 0
             for n, least in bounds:
                 matches[left] += (one[left, at:n] == two[left, at:n]).sum(1)
@@ -128,12 +128,16 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_rows(pairs.join(one, "a").join(two, "b"), "a long, b long, matches long", make, rows=4096)
 
 
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents with the given doc_ids."""
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = saved(pairs.select("a", "b"), "pairs")
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    involved = saved(docs.join(ids, "doc_id", "left_semi"), "pair-texts")
+    involved = saved(texts_of(ids, docs), "pair-texts")
     one, two = (involved.select(F.col("doc_id").alias(c), F.col("text").alias(f"of_{c}")) for c in ("a", "b"))
 
     def make():
@@ -152,6 +156,29 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return saved(map_rows(pairs.join(one, "a").join(two, "b"), "a long, b long", make), "verified")
 
 
+def shingles_alone(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, alone): how many shingles of each node no other of the nodes has."""
+    def make():
+        return lambda rows: {"node": rows["doc_id"], "shingles": [shingles(text).view("i8") for text in rows["text"]]}
+
+    ids = saved(nodes.select(F.col("node").alias("doc_id")), "open-nodes")
+    held = map_rows(texts_of(ids, docs), "node long, shingles array<long>", make).select("node", F.explode("shingles").alias("shingle"))
+    alone = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    counts = alone.groupBy("node").agg(F.count("*").alias("alone"))
+    return ids.withColumnRenamed("doc_id", "node").join(counts, "node", "left").select("node", F.coalesce("alone", F.lit(0)).alias("alone"))
+
+
+def equal_hashes(one: str, two: str) -> Column:
+    return F.aggregate(F.zip_with(one, two, lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, equal: total + equal)
+
+
+def with_component(rows: DataFrame, node: str, found: DataFrame) -> DataFrame:
+    """Add the component of a column of nodes; a node without links is its own."""
+    of = found.select(F.col("node").alias("of_node"), F.col("component").alias("of_part"))
+    joined = rows.join(of, F.col(node) == F.col("of_node"), "left")
+    return joined.withColumn(f"{node}_part", F.coalesce("of_part", node)).drop("of_node", "of_part")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -166,32 +193,44 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = saved(sketches(docs), "sketches")
     usable = sketched.where("n_shingles > 0 and doc_id is not null")
     nodes = saved(usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("signature", "doc_id").alias("signature"),
-                                               F.min_by("bands", "doc_id").alias("bands")), "nodes")
-    members = nodes.select("node", "bands", F.explode("bands").alias("bucket"))
-    order = F.struct(F.xxhash64("bucket", "node"), "node")
-    buckets = members.groupBy("bucket").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = saved(members.drop("bands").join(buckets.select("bucket", F.col("first.node").alias("pivot")), "bucket"), "buckets")
-
-    stars = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).where("a <> b").distinct()
-    best = likely(stars, nodes).groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
+                                               F.min_by("bands", "doc_id").alias("bands"), F.first("n_shingles").alias("size")), "nodes")
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(crowded, "bucket").select("bucket", "node", "n"), "buckets")
+    # the text that copies were made from meets more of them than they meet each other, so it comes first
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    pivots = members.join(met, "node").groupBy("bucket").agg(
+        F.max(F.struct("met", "node"))["node"].alias("pivot"),
+        F.min(F.struct(F.xxhash64("bucket", "node").alias("order"), "node"))["node"].alias("other"))
+    members = saved(members.join(pivots, "bucket"), "pivots")
+
+    stars = members.select(F.col("node").alias("a"), F.explode(F.array("pivot", "other")).alias("b")).where("a <> b").distinct()
+    near = saved(likely(stars, nodes), "likely")
+    best = near.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
     links = verified(best, docs)
+    # the best pair between each two components that the links left apart
+    between = (with_component(with_component(near, "a", components(links)), "b", components(links)).where("a_part <> b_part")
+               .groupBy(F.least("a_part", "b_part"), F.greatest("a_part", "b_part"))
+               .agg(F.max(F.struct("matches", "a", "b")).alias("best")).select("best.a", "best.b"))
+    links = links.unionByName(verified(between, docs))
     found = components(links)
 
-    of = lambda name: found.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
-    placed = (members.join(of("node"), "node", "left").join(of("pivot"), "pivot", "left")
-              .select("bucket", "node", F.coalesce("node_component", "node").alias("part"),
-                      F.coalesce("pivot_component", "pivot").alias("pivot_part")))
-    placed = saved(placed, "placed")
+    placed = saved(with_component(with_component(members, "node", found), "pivot", found)
+                   .select("bucket", "node", F.col("node_part").alias("part"), "pivot_part"), "placed")
     apart = placed.where("part <> pivot_part")
     open_buckets = apart.select("bucket").distinct()
-    others = placed.join(open_buckets, "bucket", "left_semi")
-    bands = nodes.select("node", "bands")
-    x = apart.join(bands, "node").select("bucket", F.col("node").alias("a"), F.col("part").alias("a_part"), F.col("bands").alias("a_bands"))
-    y = others.join(bands, "node").select("bucket", F.col("node").alias("b"), F.col("part").alias("b_part"), F.col("bands").alias("b_bands"))
-    # at the threshold, two texts share 8.5 of 36 bands on average, and fewer than two in one case of 1,400
-    closer = (F.col("a_part") != F.col("b_part")) & F.arrays_overlap("a_bands", "b_bands") & (F.size(F.array_intersect("a_bands", "b_bands")) > 1)
-    crossing = x.join(y, "bucket").where(closer).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = verified(likely(crossing, nodes), docs)
+    others = saved(placed.join(open_buckets, "bucket", "left_semi"), "open-buckets")
+    alone = shingles_alone(others.select("node").distinct(), docs)
+    open_nodes = saved(nodes.join(alone, "node").withColumn("shared", F.col("size") - F.col("alone")), "open-nodes")
+    columns = ["node", "part", "signature", "bands", "size", "shared"]
+    side = lambda rows, c: rows.join(open_nodes, "node").select("bucket", *[F.col(x).alias(f"{c}_{x}") for x in columns])
+    most = F.least("a_shared", "b_shared")  # shingles that the two can have in common
+    closer = ((F.col("a_part") != F.col("b_part")) & (most >= SIMILARITY * (F.col("a_size") + F.col("b_size") - most))
+              & (F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("bucket"))  # one row for each pair
+              & (equal_hashes("a_signature", "b_signature") >= least_matches()[-1][1]))
+    crossing = (side(apart, "a").join(side(others, "b"), "bucket").where(closer)
+                .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
+    more = verified(crossing, docs)
     final = components(links.unionByName(more)).withColumnRenamed("component", "linked")
 
     own = nodes.select("digest", "node").join(final, "node", "left").select("digest", F.coalesce("linked", "node").alias("group"))
