@@ -25,7 +25,7 @@ SIMILARITY = 0.75
 BANDS, ROWS = 36, 5
 HASHES = BANDS * ROWS
 BATCH = 36
-MISS = 1e-3
+MISS = 1e-5
 # Ids of documents are sent to every task up to this number, and joined by shuffle beyond.
 SENT_IDS = 1_000_000
 
