@@ -15,7 +15,7 @@ NULL_MARKER = "<null>"
 TIMESTAMP_KEY_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A readable price: optional sign, digits with at most one dot, at least one digit.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Money is stored with 10 digits, 2 after the point.
 PRICE_TYPE = "decimal(10,2)"

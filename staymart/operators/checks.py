@@ -16,24 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-# Keys of a parent table are copied to every executor only up to this many
-# rows; beyond it the lookup is a shuffle join.
-KEY_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_with_bounded_keys(big: DataFrame, keys: DataFrame, on: str, how: str,
-                           max_rows: int = KEY_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Semi or anti join of a large table with a key set.
-
-    The key set is counted first: if small it is broadcast, so the large side
-    is filtered where it lies without a shuffle; otherwise a shuffle join runs
-    and adaptive execution splits skewed partitions.
-    """
-    if keys.count() <= max_rows:
-        keys = F.broadcast(keys)
-    return big.join(keys, on=on, how=how)
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
@@ -60,7 +42,7 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_nam
     child_keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_k")).distinct()
     parent_keys = parent.select(F.col(field_name).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     orphans = child_keys.join(parent_keys, "_k", "left_anti")
-    return join_with_bounded_keys(child.withColumn("_k", F.col(col)), orphans, "_k", "left_semi").drop("_k")
+    return child.withColumn("_k", F.col(col)).join(orphans, "_k", "left_semi").drop("_k")
 
 
 def check_positive(df: DataFrame, col: str) -> DataFrame:

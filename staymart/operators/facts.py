@@ -5,57 +5,97 @@ the review's month). Timestamp filters alone do not skip Parquet data, so the
 month lets incremental and backfill loads prune whole folders. Rows are range
 partitioned by review time before writing, which splits a busy month across
 tasks while keeping each task's files to a few neighbouring months.
+
+Every load writes a folder of its own, ``load=<time>-<full|more>~<id>``. Readers
+take the newest full load and the later ones, and only folders with a success
+marker: a load that stopped midway is as if it had never begun.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staymart.sources.tables import append_checked, latest_version_path, read_table, replace_table, stored_schema
+from staymart.session import join_path
+from staymart.sources.schemas import SchemaMismatch, schema_differences
+from staymart.sources.tables import is_committed, list_children
 
 PARTITION_COLUMN = "review_month"
+LOAD_COLUMN = "load"
+FULL, MORE = "full", "more"
 
 
 def with_partition(df: DataFrame, time_col: str = "review_date") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc(F.col(time_col), "month")).hint("rebalance", PARTITION_COLUMN)
 
 
-def write_fact(df: DataFrame, path: str) -> str:
-    """Create the fact from scratch with these rows (a new version of the table)."""
-    return replace_table(with_partition(df), path, partition_by=[PARTITION_COLUMN])
+def _write_load(df: DataFrame, path: str, kind: str) -> str:
+    time = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = join_path(path, f"{LOAD_COLUMN}={time}-{kind}~{uuid.uuid4().hex[:12]}")
+    with_partition(df).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+    return folder
 
 
-def current_fact_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the fact's newest version, or None before the first load."""
-    return latest_version_path(spark, path)
+def committed_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the newest full load and the loads after it, oldest first."""
+    names = [n for n in list_children(spark, path) if n.startswith(f"{LOAD_COLUMN}=") and is_committed(spark, join_path(path, n))]
+    full = [k for k, name in enumerate(names) if f"-{FULL}~" in name]
+    return [join_path(path, name) for name in names[full[-1] if full else 0:]]
+
+
+def write_fact(df: DataFrame, path: str) -> str:
+    """Create the fact from scratch with these rows; readers switch to them when the load is complete."""
+    return _write_load(df, path, FULL)
 
 
 def append_fact(df: DataFrame, path: str) -> None:
-    """Append rows to the newest version (creating the first one if needed),
-    refusing columns that differ from the stored fact."""
-    spark = df.sparkSession
-    current = current_fact_path(spark, path)
-    if current is None:
-        write_fact(df, path)
-        return
-    append_checked(with_partition(df), current, partition_by=[PARTITION_COLUMN])
+    """Append rows as one load, all or nothing.
+
+    Refuses columns that differ from the stored fact by name or type before
+    anything is written.
+    """
+    stored = read_fact_partitioned(df.sparkSession, path)
+    if stored is not None:
+        problems = schema_differences(df.schema, StructType([f for f in stored.schema if f.name != PARTITION_COLUMN]))
+        if problems:
+            raise SchemaMismatch(f"append to {path} refused; columns differ: {problems}")
+        df = df.select(*[c for c in stored.columns if c != PARTITION_COLUMN])
+    _write_load(df, path, MORE if stored is not None else FULL)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored fact without its storage-only month column."""
-    current = current_fact_path(spark, path)
-    if current is None:
+    stored = read_fact_partitioned(spark, path)
+    if stored is None:
         raise FileNotFoundError(f"no review fact below {path}")
-    return read_table(spark, current).drop(PARTITION_COLUMN)
+    return stored.drop(PARTITION_COLUMN)
 
 
 def read_fact_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest fact version with its month column, for pruned reads."""
-    current = current_fact_path(spark, path)
-    return read_table(spark, current) if current is not None else None
+    """The stored fact with its month column, for pruned reads; None before the first load."""
+    loads = [load for load in committed_loads(spark, path) if list_children(spark, load)] or committed_loads(spark, path)[:1]
+    return spark.read.option("basePath", path).parquet(*loads).drop(LOAD_COLUMN) if loads else None
+
+
+def newest_month(spark: SparkSession, path: str) -> str | None:
+    """The latest month that has rows, from the names of the month folders."""
+    prefix = f"{PARTITION_COLUMN}="
+    months = [name.removeprefix(prefix) for load in committed_loads(spark, path) for name in list_children(spark, load)]
+    return max((m for m in months if m[:1].isdigit()), default=None)
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
-    current = current_fact_path(spark, path)
-    return current is not None and stored_schema(spark, current) is not None
+    return bool(committed_loads(spark, path))
+
+
+def compact_fact(spark: SparkSession, path: str) -> str:
+    """Rewrite the fact as one full load with few files for each month.
+
+    The rows stay the same. Older loads remain in place, unread, until the
+    operator of the store removes them.
+    """
+    return write_fact(read_fact(spark, path), path)

@@ -193,11 +193,10 @@ def history_from_backlog(extracts: DataFrame) -> DataFrame:
     All steps are window functions partitioned by id, whose rows are bounded
     by the number of export days.
     """
-    from staymart.operators.joins import broadcast_if_bounded
 
     days = extracts.select("extract_day").distinct()
     days = days.withColumn("day_no", F.row_number().over(Window.orderBy("extract_day")))
-    days = broadcast_if_bounded(days, 200_000)
+    days = F.broadcast(days)
     rows = extracts.join(days, "extract_day").select(*SOURCE_COLUMNS, "day_no")
     by_id = Window.partitionBy("id").orderBy("day_no")
     rows = rows.withColumn("run", F.col("day_no") - F.row_number().over(by_id))
@@ -297,11 +296,10 @@ def consecutive_days(extracts: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     equi-join on (id, day number). Returns (days, today, previous) where
     ``previous`` is already shifted to the following day's number.
     """
-    from staymart.operators.joins import broadcast_if_bounded
 
     days = extracts.select("extract_day").distinct()
     numbered = days.withColumn("day_no", F.row_number().over(Window.orderBy("extract_day")))
-    numbered = broadcast_if_bounded(numbered, 200_000)
+    numbered = F.broadcast(numbered)
     rows = extracts.join(numbered, "extract_day")
     previous = rows.select(*[F.col(c).alias(f"p_{c}") for c in rows.columns]) \
         .withColumn("p_day_no", F.col("p_day_no") + 1)

@@ -20,15 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists, read_fact_partitioned
-from staymart.operators.joins import broadcast_if_bounded
+from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists, newest_month, read_fact_partitioned
 from staymart.functions.columns import whole_seconds_between
 from staymart.operators.staging import review_fact
 
-# A load day table has one row per calendar day of arrivals; 200,000 rows are
-# over five centuries of days, so it is always safe to broadcast below that.
-LOAD_DAYS_BROADCAST_MAX_ROWS = 200_000
-
 
 def ts_literal(value) -> F.Column:
     """A zoneless timestamp literal that does not depend on the session zone."""
@@ -40,16 +35,13 @@ def ts_literal(value) -> F.Column:
 def current_mark(spark: SparkSession, target: str):
     """Greatest review time stored in the fact, or None when absent or empty.
 
-    The newest month folder is found first, then only that folder is read.
+    The names of the month folders give the newest month; only its rows are read.
     """
-    if not fact_exists(spark, target):
+    month = newest_month(spark, target)
+    if month is None:
         return None
     stored = read_fact_partitioned(spark, target)
-    newest_month = stored.agg(F.max(PARTITION_COLUMN)).first()[0]
-    if newest_month is None:
-        return None
-    return (stored.where(F.col(PARTITION_COLUMN) == F.lit(newest_month))
-            .agg(F.max("review_date")).first()[0])
+    return stored.where(F.col(PARTITION_COLUMN) == F.lit(month).cast("date")).agg(F.max("review_date")).first()[0]
 
 
 def rows_after_mark(facts: DataFrame, mark) -> DataFrame:
@@ -89,8 +81,7 @@ def marks_per_load_day(arrivals: DataFrame, initial_mark=None, load_col: str = "
 def with_load_marks(arrivals: DataFrame, initial_mark=None, load_col: str = "loaded_at") -> DataFrame:
     """Raw review rows with text, each with the mark of its arrival day's run."""
     with_text = arrivals.where(F.col("comments").isNotNull())
-    marks = broadcast_if_bounded(marks_per_load_day(with_text, initial_mark, load_col),
-                                 LOAD_DAYS_BROADCAST_MAX_ROWS)
+    marks = F.broadcast(marks_per_load_day(with_text, initial_mark, load_col))  # one row for each day
     return with_text.withColumn("load_day", F.to_date(load_col)).join(marks, "load_day", "left")
 
 
@@ -102,6 +93,7 @@ def replay_daily_loads(spark: SparkSession, arrivals: DataFrame, target: str) ->
     lie at or below the stored mark and are skipped.
     """
     initial = current_mark(spark, target)
+    arrivals = arrivals if initial is None else arrivals.where(F.col("date") > ts_literal(initial))
     marked = with_load_marks(arrivals, initial)
     selected = marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
     new_rows = review_fact(selected.select("listing_id", "date", "reviewer_name", "comments", "sentiment"))

@@ -10,21 +10,6 @@ from staymart.functions.columns import null_safe_greatest
 FULL_MOON = "full moon"
 NOT_FULL_MOON = "not full moon"
 
-# A lunar calendar has about 12.4 dates per year; 100,000 rows would cover
-# eight thousand years, far beyond any real lookup. Above that the calendar is
-# joined with a shuffle instead of being copied to every executor.
-CALENDAR_BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that the table is small.
-
-    The count runs on the (small) side only. Above the bound the plain table
-    is returned and the planner chooses a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def listings_with_hosts(listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Wide listing table: each cleansed listing with its host's name and flag.
 
@@ -51,12 +36,12 @@ def flag_full_moon(facts: DataFrame, calendar: DataFrame, time_col: str = "revie
                    offset_days: int = 1, flag_col: str = "is_full_moon") -> DataFrame:
     """Flag rows whose calendar day is ``offset_days`` after a full-moon date.
 
-    The calendar is deduplicated and broadcast (its size is checked first), so
-    the fact is never shuffled. NULL times and days outside the calendar get
+    The calendar has at most one row for each day, so it is broadcast and the
+    fact is never shuffled. NULL times and days outside the calendar get
     'not full moon'.
     """
     cal = calendar.select(F.date_add("full_moon_date", offset_days).alias("_flag_day")).distinct()
-    cal = broadcast_if_bounded(cal, CALENDAR_BROADCAST_MAX_ROWS).withColumn("_hit", F.lit(True))
+    cal = F.broadcast(cal).withColumn("_hit", F.lit(True))
     joined = facts.join(cal, F.to_date(F.col(time_col)) == F.col("_flag_day"), "left")
     flag = F.when(F.col("_hit"), F.lit(FULL_MOON)).otherwise(F.lit(NOT_FULL_MOON))
     return joined.select(*[F.col(c) for c in facts.columns], flag.alias(flag_col))

@@ -96,9 +96,8 @@ def room_type_medians(rows: DataFrame) -> DataFrame:
 
 
 def _with_median(rows: DataFrame, medians: DataFrame, overall: float) -> DataFrame:
-    from staymart.operators.joins import broadcast_if_bounded
 
-    m = broadcast_if_bounded(medians.withColumnRenamed("room_type", "_rt"), 100_000)
+    m = medians.withColumnRenamed("room_type", "_rt")
     joined = rows.join(m, rows["room_type"].eqNullSafe(m["_rt"]), "left").drop("_rt")
     return joined.withColumn("_log_prediction", F.log(F.coalesce(F.col("median_price"), F.lit(overall))))
 

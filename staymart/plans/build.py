@@ -61,17 +61,23 @@ class _Steps:
 
 
 def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
-                as_of: dt.datetime = FRESHNESS_AS_OF, on_error: str = "continue",
-                run_at: dt.datetime | None = None) -> DataFrame:
+                as_of: dt.datetime = FRESHNESS_AS_OF, on_error: str = "skip",
+                run_at: dt.datetime | None = None, start: dt.datetime | None = None,
+                end: dt.datetime | None = None) -> DataFrame:
     """Run the daily build over the raw tables in ``root``; return its report.
 
     The listing history, the listing and host dimensions, and the review fact
     do not depend on each other, so they are built side by side from three
     driver threads (their Spark jobs share the executors); the fact's checks,
     which also read the listing dimension, and the mart follow.
+
+    With ``start`` and ``end``, the fact gets the reviews written in that range
+    that it does not hold yet, instead of those after the newest one stored.
     """
     if on_error not in ("continue", "skip"):
         raise ValueError("on_error must be 'continue' or 'skip'")
+    if (start is None) != (end is None):
+        raise ValueError("a date range needs both start and end")
     wh = warehouse or new_work_dir(spark, "warehouse")
     failed: set[str] = set()
     skipped: set[str] = set()
@@ -172,7 +178,11 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     # 4c. Review fact: the daily high-water-mark runs not yet applied.
     def fact_branch() -> _Steps:
         steps = _Steps()
-        inc.replay_daily_loads(spark, read_source(spark, root, "reviews"), path("fct_reviews"))
+        reviews = read_source(spark, root, "reviews")
+        if start is None:
+            inc.replay_daily_loads(spark, reviews, path("fct_reviews"))
+        else:
+            inc.backfill_range(spark, reviews, path("fct_reviews"), start, end, skip_existing=True)
         steps.append(("model", "fct_reviews", read_fact(spark, path("fct_reviews")).count(), "built", ""))
         built.append("fct_reviews")
         return steps

@@ -21,7 +21,7 @@ SUPERHOST_FLAGS = ["t", "f"]
 SENTIMENTS = ["positive", "neutral", "negative"]
 
 # What a raw price should look like: '$', a digit, then digits or dots.
-RAW_PRICE_PATTERN = r"^\$[0-9][0-9\.]+$"
+RAW_PRICE_PATTERN = r"^\$[0-9][0-9\.]+\z"
 
 # Thresholds of the configured checks.
 MIN_LISTINGS = 1000

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymart.operators.facts import read_fact, write_fact
 from staymart.operators.joins import listings_with_hosts
@@ -11,9 +12,9 @@ from staymart.plans.common import (
     DIM_HOSTS_CTE, DIM_LISTINGS_CTE, FACT_CTE, PRICE_SQL, WIDE_CTE, fact, raw,
 )
 from staymart.session import join_path, new_work_dir, table_path
-from staymart.sources.raw import raw_schema_problems, read_calendar
+from staymart.sources.raw import raw_schema_problems, read_calendar, require_raw_schemas
 from staymart.sources.schemas import (
-    HOSTS_CONTRACT_DDL, SchemaMismatch, parse_ddl, schema_differences, schema_differences_frame,
+    HOSTS_CONTRACT_DDL, RAW_HOSTS_DDL, SchemaMismatch, parse_ddl, schema_differences, schema_differences_frame,
 )
 from staymart.sources.tables import read_current, replace_table
 
@@ -42,6 +43,7 @@ def build_dim_hosts(spark: SparkSession, root: str, warehouse: str | None = None
     A missing, extra or retyped column raises before anything is written, so
     the stored dimension stays as it was.
     """
+    require_raw_schemas(spark, root, "hosts")
     target = _target(spark, warehouse, "dim_hosts_cleansed")
     dim = cleanse_hosts(raw(spark, root, "hosts"))
     problems = hosts_contract_problems(dim)
@@ -56,7 +58,10 @@ BUILD_DIM_HOSTS_SQL = "WITH " + DIM_HOSTS_CTE + "\nSELECT * FROM dim_hosts"
 
 def check_hosts_contract(spark: SparkSession, root: str) -> DataFrame:
     """Differences between the cleansed hosts' schema and the declared contract."""
-    dim = cleanse_hosts(raw(spark, root, "hosts"))
+    hosts = raw(spark, root, "hosts")
+    missing = [f.name for f in parse_ddl(RAW_HOSTS_DDL) if f.name not in hosts.columns]
+    names = {"id": "host_id", "name": "host_name"}
+    dim = cleanse_hosts(hosts.withColumns({c: F.lit(None) for c in missing})).drop(*[names.get(c, c) for c in missing])
     return schema_differences_frame(spark, dim.schema, parse_ddl(HOSTS_CONTRACT_DDL))
 
 
@@ -66,6 +71,7 @@ CHECK_HOSTS_CONTRACT_SQL = """SELECT * FROM (VALUES (NULL::VARCHAR, NULL::VARCHA
 
 def build_dim_listings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Cleanse listings into the listing dimension, quarantining unreadable prices."""
+    require_raw_schemas(spark, root, "listings")
     base = warehouse or new_work_dir(spark, "warehouse")
     listings = raw(spark, root, "listings")
     replace_table(unreadable_prices(listings), join_path(base, "quarantine_listing_prices"))
@@ -89,18 +95,18 @@ WHERE price IS NOT NULL AND ({PRICE_SQL}) IS NULL"""
 def build_listings_with_hosts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Join cleansed listings to cleansed hosts and store the wide table.
 
-    The stored row count must equal the raw listing count; a join that fans
-    out or loses rows fails the build.
+    Its row count must equal the raw listing count; a join that fans out or
+    loses rows fails the build before anything is stored.
     """
+    require_raw_schemas(spark, root, "listings", "hosts")
     target = _target(spark, warehouse, "dim_listings_w_hosts")
     listings = raw(spark, root, "listings")
     wide = listings_with_hosts(cleanse_listings(listings), cleanse_hosts(raw(spark, root, "hosts")))
+    wide_rows, raw_rows = wide.count(), listings.count()
+    if wide_rows != raw_rows:
+        raise ValueError(f"wide listing table would have {wide_rows} rows, raw listings have {raw_rows}")
     replace_table(wide, target)
-    stored = read_current(spark, target)
-    stored_rows, raw_rows = stored.count(), listings.count()
-    if stored_rows != raw_rows:
-        raise ValueError(f"wide listing table has {stored_rows} rows, raw listings {raw_rows}")
-    return stored
+    return read_current(spark, target)
 
 
 BUILD_LISTINGS_WITH_HOSTS_SQL = "WITH " + WIDE_CTE + "\nSELECT * FROM wide"
@@ -108,6 +114,7 @@ BUILD_LISTINGS_WITH_HOSTS_SQL = "WITH " + WIDE_CTE + "\nSELECT * FROM wide"
 
 def load_review_fact_full(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """First full load of the review fact: every review with text, keyed."""
+    require_raw_schemas(spark, root, "reviews")
     target = _target(spark, warehouse, "fct_reviews")
     write_fact(fact(spark, root), target)
     return read_fact(spark, target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.columns import clean_label
 from staymart.operators import aggregates as agg
-from staymart.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, FULL_MOON, NOT_FULL_MOON, broadcast_if_bounded
+from staymart.operators.joins import FULL_MOON, NOT_FULL_MOON
 from staymart.plans.common import LABELLED_CTE, MART_CTE, calendar, fact, mart, raw
 from staymart.session import join_path, new_work_dir
 from staymart.sources.tables import read_current, replace_table
@@ -179,7 +179,7 @@ def sentiment_by_lunar_day(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.date_sub("next_date", 1), F.date_add("full_moon_date", LUNAR_DAY_LIMIT)),
         )).alias("review_day"))
     days = days.select("review_day", F.datediff("review_day", "full_moon_date").cast("int").alias("lunar_day"))
-    days = broadcast_if_bounded(days, CALENDAR_BROADCAST_MAX_ROWS * (LUNAR_DAY_LIMIT + 1))
+    days = F.broadcast(days)  # a few rows for each full moon
     per_day = (fact(spark, root)
                .where(F.col("review_sentiment").isNotNull() & F.col("review_date").isNotNull())
                .groupBy(F.to_date("review_date").alias("review_day"))

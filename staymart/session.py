@@ -44,14 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and lineage cuts.
 
     Taken from the session's checkpoint folder (``spark.checkpoint.dir``), which
-    a cluster points at shared storage. Only when none is configured, as in a
-    local session, a fresh local folder is created and registered.
+    a cluster points at shared storage. Without one, a local session gets a fresh
+    local folder; on a cluster, whose executors could not see it, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="staymart-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

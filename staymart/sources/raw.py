@@ -24,19 +24,22 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def raw_schema_problems(spark: SparkSession, root: str) -> list[tuple]:
-    """(source, column, expected, actual) for each missing or retyped raw column."""
+def raw_schema_problems(spark: SparkSession, root: str, *sources: str) -> list[tuple]:
+    """(source, column, expected, actual) for each missing or retyped raw column,
+    of the given sources or of all."""
     rows = []
-    for source, ddl in RAW_SOURCE_SCHEMAS.items():
+    for source in sources or RAW_SOURCE_SCHEMAS:
+        ddl = RAW_SOURCE_SCHEMAS[source]
         actual = read_source(spark, root, source).schema
         for column, expected, got in schema_differences(actual, parse_ddl(ddl), allow_extra=True):
             rows.append((source, column, expected, got))
     return rows
 
 
-def require_raw_schemas(spark: SparkSession, root: str) -> None:
-    """Fail before any build reads the sources if one breaks its declaration."""
-    problems = raw_schema_problems(spark, root)
+def require_raw_schemas(spark: SparkSession, root: str, *sources: str) -> None:
+    """Fail before a build writes anything if a source that it reads (by default,
+    any source) breaks its declaration."""
+    problems = raw_schema_problems(spark, root, *sources)
     if problems:
         raise SchemaMismatch(f"raw sources do not match their declared schemas: {problems}")
 

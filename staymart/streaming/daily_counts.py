@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.functions.columns import clean_label
-from staymart.operators.joins import broadcast_if_bounded, skew_safe_join
+from staymart.operators.joins import skew_safe_join
 from staymart.session import join_path
 from staymart.sources.schemas import RAW_REVIEWS_DELIVERY_DDL, parse_ddl
 from staymart.sources.tables import committed_versions, read_table, version_path, write_version
@@ -55,7 +55,7 @@ def previous_max_by_landing(rows: DataFrame, carried_max) -> DataFrame:
         F.max("d_max").over(Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)).alias("day_prev"))
     within = Window.partitionBy("load_day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     prefix = (per_time.withColumn("in_day_prev", F.max("t_max").over(within))
-              .join(broadcast_if_bounded(before_day, 200_000), "load_day"))
+              .join(F.broadcast(before_day), "load_day"))
     carried = F.lit(None).cast("timestamp_ntz") if carried_max is None else \
         F.lit(carried_max.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     prefix = prefix.select("loaded_at", F.greatest("day_prev", "in_day_prev", carried).alias("prev_max"))

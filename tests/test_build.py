@@ -9,7 +9,7 @@ def _status(report):
 
 
 def test_error_gating_skips_dependents(spark, tmp_path):
-    report = daily_build(spark, data_root("odd"), warehouse=str(tmp_path / "wh"), on_error="skip")
+    report = daily_build(spark, data_root("odd"), warehouse=str(tmp_path / "wh"))
     status = _status(report)
     checks = {r.detail: r.status for r in report.collect() if r.step == "check"}
     assert checks["raw_listings_price_pattern"] == "fail"
@@ -22,9 +22,9 @@ def test_error_gating_skips_dependents(spark, tmp_path):
 
 def test_second_run_changes_nothing(spark, tmp_path):
     wh = str(tmp_path / "wh")
-    first = {(r.step, r.relation): r.rows for r in daily_build(spark, data_root("sf0.001"), warehouse=wh).collect()
+    first = {(r.step, r.relation): r.rows for r in daily_build(spark, data_root("sf0.001"), warehouse=wh, on_error="continue").collect()
              if r.step in ("model", "snapshot")}
-    second = {(r.step, r.relation): r.rows for r in daily_build(spark, data_root("sf0.001"), warehouse=wh).collect()
+    second = {(r.step, r.relation): r.rows for r in daily_build(spark, data_root("sf0.001"), warehouse=wh, on_error="continue").collect()
               if r.step in ("model", "snapshot")}
     assert first == second
     assert spark.read.parquet(f"{wh}/audit_log").count() == 12

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.operators import incremental as inc
-from staymart.operators.facts import read_fact, write_fact
+from staymart.operators.facts import compact_fact, read_fact, write_fact
 from staymart.operators.staging import review_fact
 from staymart.sources.schemas import SchemaMismatch
 from staymart.sources.tables import append_checked, read_table
@@ -93,3 +93,27 @@ def test_daily_runs_equal_one_pass_replay(spark, tmp_path):
     # replaying again (as after a stop) appends nothing
     inc.replay_daily_loads(spark, reviews, replay)
     assert read_fact(spark, replay).count() == len(got_replay)
+
+
+def test_stopped_load_is_invisible_and_run_again(spark, tmp_path):
+    target = str(tmp_path / "fact")
+    inc.run_increment(spark, _reviews(spark, [(1, D(8), "a", "x", None, D(8, 3))]), target)
+    arrivals = _reviews(spark, [(1, D(d), "b", f"day {d}", None, D(12)) for d in (9, 10, 11)])
+    stopped = review_fact(arrivals.where("date > timestamp_ntz'2025-01-10'"))
+    folder = write_fact(stopped, target).replace("-full~", "-more~")
+    tmp_path.joinpath("fact").joinpath(folder.split("/")[-1].replace("-more~", "-full~")).rename(folder)
+    (tmp_path / "fact" / folder.split("/")[-1] / "_SUCCESS").unlink()  # the load never finished
+    assert read_fact(spark, target).count() == 1 and inc.current_mark(spark, target) == D(8)
+    inc.run_increment(spark, arrivals, target)
+    assert sorted(r.review_text for r in read_fact(spark, target).collect()) == ["day 10", "day 11", "day 9", "x"]
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    target = str(tmp_path / "fact")
+    for d in (8, 9, 10):
+        inc.run_increment(spark, _reviews(spark, [(1, D(d), "a", str(d), None, D(d, 3))]), target)
+    before = read_fact(spark, target)
+    rows, files = sorted(map(tuple, before.collect())), len(before.inputFiles())
+    compact_fact(spark, target)
+    after = read_fact(spark, target)
+    assert sorted(map(tuple, after.collect())) == rows and len(after.inputFiles()) < files
