@@ -16,6 +16,14 @@ SPACE = b" \t\n\x0b\x0c\r"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+# What a Python worker remembers between tasks of one operator.
+_remembered: dict = {}
+
+
+def remembered() -> dict:
+    return _remembered
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
@@ -37,15 +45,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[dict], dict]], rows: int = 256) -> DataFrame:
+def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[dict], dict]], rows: int = 256,
+             remember: bool = False) -> DataFrame:
     """Apply a function from columns (lists of values) to columns.
 
     It sees at most ``rows`` rows at a time, so that memory stays bounded by a
-    few long texts. ``make`` runs once per task and returns the function.
+    few long texts. ``make`` runs once per task and returns the function. Unless
+    told to ``remember``, the task first frees what others left in the worker.
     """
     out_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not remember:
+            remembered().clear()
         apply = make()
         for batch in batches:
             for at in range(0, batch.num_rows, rows):

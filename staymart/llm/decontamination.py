@@ -163,7 +163,7 @@ def passages_like(docs: DataFrame, items: list[tuple[int, list[bytes]]], columns
 
         return search
 
-    return map_rows(docs, "doc_id long, item long, cosine double, passage binary", make)
+    return map_rows(docs, "doc_id long, item long, cosine double, passage binary", make, rows=64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 
 import numpy as np
 
+from staymart.llm.common import remembered
+
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
@@ -16,7 +18,6 @@ REMEMBERED_WORDS = 1_000_000
 START = "\0"
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 
-_encoders: dict[str, WordEncoder] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,9 +27,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def encoder(path: str) -> WordEncoder:
     """The encoder for a vocabulary file, one per Python worker."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    encoders = remembered()
+    if path not in encoders:
+        encoders[path] = WordEncoder(path)
+    return encoders[path]
 
 
 class WordEncoder:
