@@ -108,8 +108,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
         return None
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     open_docs = docs.where(~held_out())
-    toxic = (open_docs.where("doc_id is not null").join(marks.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-             .where(part < F.lit(MAX_TOXIC / n_toxic * 1e6)).withColumn("toxic", F.lit(True)))
+    confirmed = marks.where("toxic = 1").where(part < F.lit(MAX_TOXIC / n_toxic * 1e6)).select("doc_id")
+    # about MAX_TOXIC ids at most, so the texts need no shuffle
+    toxic = open_docs.join(F.broadcast(confirmed), "doc_id", "left_semi").withColumn("toxic", F.lit(True))
     unlabelled = open_docs.where(part < F.lit(MAX_UNLABELLED / max(1, docs.count()) * 1e6)).withColumn("toxic", F.lit(False))
 
     def make():
