@@ -26,6 +26,7 @@ BANDS, ROWS = 36, 5
 HASHES = BANDS * ROWS
 BATCH = 36
 MISS = 1e-5
+PARITY_BITS = 4096
 # Ids of documents are sent to every task up to this number, and joined by shuffle beyond.
 SENT_IDS = 1_000_000
 
@@ -156,16 +157,25 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return saved(map_rows(pairs.join(one, "a").join(two, "b"), "a long, b long", make), "verified")
 
 
-def shingles_alone(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, alone): how many shingles of each node no other of the nodes has."""
+def with_parities(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each node, for every bit of its sketch, whether an odd number of shingles falls on it.
+
+    A bit differs between two nodes only if a shingle that just one of them has
+    falls on it. So the differing bits never outnumber the differing shingles.
+    """
     def make():
-        return lambda rows: {"node": rows["doc_id"], "shingles": [shingles(text).view("i8") for text in rows["text"]]}
+        def parities(rows: dict) -> dict:
+            odd = [np.bincount((shingles(text) % PARITY_BITS).astype("i8"), minlength=PARITY_BITS) % 2 for text in rows["text"]]
+            return {"node": rows["doc_id"], "parities": [np.packbits(bits.astype("u1")).view("i8") for bits in odd]}
+
+        return parities
+
+    ids = saved(nodes.select(F.col("node").alias("doc_id")).distinct(), "open-ids")
+    return map_rows(texts_of(ids, docs), "node long, parities array<long>", make)
+
 
-    ids = saved(nodes.select(F.col("node").alias("doc_id")), "open-nodes")
-    held = map_rows(texts_of(ids, docs), "node long, shingles array<long>", make).select("node", F.explode("shingles").alias("shingle"))
-    alone = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    counts = alone.groupBy("node").agg(F.count("*").alias("alone"))
-    return ids.withColumnRenamed("doc_id", "node").join(counts, "node", "left").select("node", F.coalesce("alone", F.lit(0)).alias("alone"))
+def different_bits(one: str, two: str) -> Column:
+    return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
 def equal_hashes(one: str, two: str) -> Column:
@@ -220,13 +230,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = placed.where("part <> pivot_part")
     open_buckets = apart.select("bucket").distinct()
     others = saved(placed.join(open_buckets, "bucket", "left_semi"), "open-buckets")
-    alone = shingles_alone(others.select("node").distinct(), docs)
-    open_nodes = saved(nodes.join(alone, "node").withColumn("shared", F.col("size") - F.col("alone")), "open-nodes")
-    columns = ["node", "part", "signature", "bands", "size", "shared"]
+    open_nodes = saved(nodes.join(with_parities(others, docs), "node"), "open-nodes")
+    columns = ["node", "part", "signature", "bands", "size", "parities"]
     side = lambda rows, c: rows.join(open_nodes, "node").select("bucket", *[F.col(x).alias(f"{c}_{x}") for x in columns])
-    most = F.least("a_shared", "b_shared")  # shingles that the two can have in common
-    closer = ((F.col("a_part") != F.col("b_part")) & (most >= SIMILARITY * (F.col("a_size") + F.col("b_size") - most))
+    # similar sets of a and b shingles differ in at most this many
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a_size") + F.col("b_size")) + 1e-6
+    closer = ((F.col("a_part") != F.col("b_part")) & (F.abs(F.col("a_size") - F.col("b_size")) <= most)
               & (F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("bucket"))  # one row for each pair
+              & (different_bits("a_parities", "b_parities") <= most)
               & (equal_hashes("a_signature", "b_signature") >= least_matches()[-1][1]))
     crossing = (side(apart, "a").join(side(others, "b"), "bucket").where(closer)
                 .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
