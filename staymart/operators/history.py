@@ -1,28 +1,21 @@
-"""Type-2 history of the daily listing feed.
+"""Type-2 history of a daily feed of full exports, such as listings or hosts.
 
-Each run merges one day's full export into the history by ``id`` and
-``updated_at``:
+Each run merges one day's export into the history by ``id`` and ``updated_at``:
 
 * an id without an open version gets one;
 * an open version whose id arrives with a later ``updated_at`` is closed and
   a new version opened, even if nothing else changed;
 * an equal or earlier ``updated_at`` changes nothing, even if other columns
   differ;
-* an open id missing from the export is closed at the run's ``as_of``.
+* an open id missing from the export is closed at the start of the export day.
 
 A new version starts at the later of its ``updated_at`` and the id's last
 ``valid_to``, so versions never overlap; the replaced version ends there.
 Intervals are half-open and a NULL ``valid_to`` marks the current version.
 
-Storage: closed versions never change again, so each run appends the
-versions it closes to a log (``closed/``, one folder per run) and writes a
-new version of a small state table (``state/``) holding one row per id: its
-open version, or a tombstone with the id's last closing time if it is gone.
-A daily run therefore reads and writes only the per-id state and the day's
-export, never the whole history. The history as of a run is the closed log
-up to that run plus the open rows of its state; a run counts as done once
-its state is committed, and re-running it writes an identical attempt that
-readers ignore.
+Each run stores the whole history as one new version, named for its export day.
+A run that stopped leaves no version and is simply run again; a finished day is
+not applied twice.
 """
 
 from __future__ import annotations
@@ -31,19 +24,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymart.functions.columns import timestamp_text
-from staymart.session import join_path
-from staymart.sources.tables import committed_versions, read_current, read_table, version_path, write_version
+from staymart.sources.tables import latest_version, read_table, write_version
 
 SOURCE_COLUMNS = ["id", "listing_url", "name", "room_type", "minimum_nights", "host_id", "price",
                   "created_at", "updated_at"]
+VERSION_DDL = "scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 HISTORY_COLUMNS = SOURCE_COLUMNS + ["scd_id", "valid_from", "valid_to"]
-HISTORY_DDL = (
-    "id bigint, listing_url string, name string, room_type string, minimum_nights bigint, host_id bigint, "
-    "price string, created_at timestamp_ntz, updated_at timestamp_ntz, scd_id string, "
-    "valid_from timestamp_ntz, valid_to timestamp_ntz"
-)
 
 
 class InvalidExtract(ValueError):
@@ -56,202 +45,99 @@ def version_key(id_col: F.Column, valid_from: F.Column) -> F.Column:
                              F.coalesce(timestamp_text(valid_from), F.lit("<null>"))))
 
 
-def validate_extract(day_rows: DataFrame) -> None:
-    """Raise before writing when the export has a NULL id or updated_at, or a repeated id."""
-    stats = day_rows.agg(
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(F.col("updated_at").isNull()).alias("null_updated"),
-        F.count("id").alias("ids"),
-        F.count_distinct("id").alias("distinct_ids")).first()
-    if stats["null_ids"] or stats["null_updated"] or stats["ids"] != stats["distinct_ids"]:
-        raise InvalidExtract(f"extract rejected: {stats.asDict()}")
-
-
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_DDL)
-
-
-def day_start(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day)
-
-
-STATE_DDL = HISTORY_DDL + ", last_valid_to timestamp_ntz"
-STATE_COLUMNS = HISTORY_COLUMNS + ["last_valid_to"]
-
-
-def _closed_base(base: str) -> str:
-    return join_path(base, "closed")
-
-
-def _state_base(base: str) -> str:
-    return join_path(base, "state")
-
-
-def state_from_history(history: DataFrame) -> DataFrame:
-    """One row per id: its open version, or a tombstone (only id set) if it
-    has none, each with the id's latest closing time."""
-    last = history.where(F.col("valid_to").isNotNull()).groupBy("id").agg(F.max("valid_to").alias("last_valid_to"))
-    open_versions = history.where(F.col("valid_to").isNull())
-    ids = history.select("id").distinct()
-    state = ids.join(open_versions, "id", "left").join(last, "id", "left")
-    return state.select(*STATE_COLUMNS)
+def history_schema(extracts: DataFrame) -> StructType:
+    """The columns of the export without its day, then those of a version."""
+    source = [f for f in extracts.schema if f.name != "extract_day"]
+    return StructType(source + StructType.fromDDL(VERSION_DDL).fields)
 
 
-def merge_state(state: DataFrame, day_rows: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """(versions closed by this export, the new per-id state)."""
-    at = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    o = state.select(*[F.col(c).alias(f"o_{c}") for c in STATE_COLUMNS])
-    n = day_rows.select(*[F.col(c).alias(f"n_{c}") for c in SOURCE_COLUMNS])
-    j = o.join(n, F.col("o_id") == F.col("n_id"), "full_outer")
-    is_open = F.col("o_valid_from").isNotNull()
-    has_new = F.col("n_id").isNotNull()
-    newer = has_new & (~is_open | (F.col("n_updated_at") > F.col("o_updated_at")))
-    new_start = F.greatest(F.col("n_updated_at"), F.col("o_last_valid_to"), F.col("o_valid_from"))
-    replaced, deleted = is_open & newer, is_open & ~has_new
-    j = j.select("*", newer.alias("_newer"), new_start.alias("_start"),
-                 replaced.alias("_replaced"), deleted.alias("_deleted"))
+def merge_day(history: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
+    """The whole history after merging one day's export."""
+    source = [c for c in day_rows.columns if c != "extract_day"]
+    closed = history.where(F.col("valid_to").isNotNull())
+    ended = closed.groupBy(F.col("id").alias("n_id")).agg(F.max("valid_to").alias("last_end"))
+    new = day_rows.select(*[F.col(c).alias(f"n_{c}") for c in source]).join(ended, "n_id", "left")
+    both = history.where(F.col("valid_to").isNull()).join(new, F.col("id") == F.col("n_id"), "full_outer")
 
-    closed = j.where(F.col("_replaced") | F.col("_deleted")).select(
-        *[F.col(f"o_{c}").alias(c) for c in SOURCE_COLUMNS + ["scd_id", "valid_from"]],
-        F.when(F.col("_replaced"), F.col("_start")).otherwise(at).alias("valid_to"))
-    opened = j.where(F.col("_newer")).select(
-        *[F.col(f"n_{c}").alias(c) for c in SOURCE_COLUMNS],
-        version_key(F.col("n_id"), F.col("_start")).alias("scd_id"),
-        F.col("_start").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.when(F.col("_replaced"), F.col("_start")).otherwise(F.col("o_last_valid_to")).alias("last_valid_to"))
-    tombstones = j.where(F.col("_deleted")).select(
-        F.col("o_id").alias("id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in _STATE_TYPES[1:-1]],
-        at.alias("last_valid_to"))
-    kept = j.where(F.col("o_id").isNotNull() & ~F.col("_newer") & ~F.col("_deleted")).select(
-        *[F.col(f"o_{c}").alias(c) for c in STATE_COLUMNS])
-    return closed, opened.unionByName(tombstones).unionByName(kept)
+    opens = F.col("n_id").isNotNull() & (F.col("id").isNull() | (F.col("n_updated_at") > F.col("updated_at")))
+    start = F.greatest("n_updated_at", "last_end")
+    end = F.when(F.col("n_id").isNull(), F.lit(day).cast("timestamp_ntz")).when(opens, start)
+    old = F.when(F.col("id").isNotNull(), F.struct(*source, "scd_id", "valid_from", end.alias("valid_to")))
+    opened = F.when(opens, F.struct(*[F.col(f"n_{c}").alias(c) for c in source],
+                                    version_key(F.col("n_id"), start).alias("scd_id"), start.alias("valid_from"),
+                                    F.lit(None).cast("timestamp_ntz").alias("valid_to")))
+    merged = both.select(F.explode(F.array(old, opened)).alias("version")).where(F.col("version").isNotNull())
+    return closed.unionByName(merged.select("version.*"))
 
 
-# (column, type) pairs of the state table, read from its DDL text.
-_STATE_TYPES = [tuple(part.strip().split(" ", 1)) for part in STATE_DDL.split(",")]
-
-
-def _applied_label(spark: SparkSession, base: str) -> str | None:
-    labels = committed_versions(spark, _state_base(base))
-    return labels[-1] if labels else None
-
-
-def write_run(spark: SparkSession, base: str, label: str, closed: DataFrame, state: DataFrame) -> None:
-    """Append the run's closed versions, then commit its state (which marks the run done)."""
-    write_version(closed.select(*HISTORY_COLUMNS), _closed_base(base), label)
-    write_version(state.select(*STATE_COLUMNS), _state_base(base), label)
+def extract_days(extracts: DataFrame) -> list[tuple[dt.date, dict]]:
+    """The export days present, oldest first, each with the counts of its rows that cannot be merged."""
+    days = extracts.groupBy("extract_day").agg(
+        F.count_if(F.col("id").isNull()).alias("null_ids"),
+        F.count_if(F.col("updated_at").isNull()).alias("null_updated"),
+        (F.count("id") - F.count_distinct("id")).alias("repeated_ids"))
+    rows = [r.asDict() for r in days.where(F.col("extract_day").isNotNull()).orderBy("extract_day").collect()]
+    return [(row.pop("extract_day"), row) for row in rows]
 
 
-def snapshot_day(spark: SparkSession, extracts: DataFrame, base: str, day: dt.date) -> str | None:
-    """Merge one extract day into the history stored under ``base``.
+def replay_extracts(spark: SparkSession, extracts: DataFrame, base: str) -> DataFrame:
+    """Apply every export day later than the newest run, oldest first, each as a
+    run of its own; return the whole history.
 
-    A day that is not later than the newest applied run leaves the history
-    unchanged. Returns the label of the run written, or None.
-    """
-    label = day.isoformat()
-    applied = _applied_label(spark, base)
-    if applied is not None and applied >= label:
-        return None
-    state = read_current(spark, _state_base(base), STATE_DDL) if applied else spark.createDataFrame([], STATE_DDL)
-    day_rows = extracts.where(F.col("extract_day") == F.lit(label).cast("date")).select(*SOURCE_COLUMNS)
-    validate_extract(day_rows)
-    closed, new_state = merge_state(state, day_rows, day_start(day))
-    write_run(spark, base, label, closed, new_state)
-    return label
-
-
-def extract_days(extracts: DataFrame) -> list[dt.date]:
-    """The export days present, oldest first (one per scheduled run)."""
-    return [r[0] for r in extracts.select("extract_day").distinct().orderBy("extract_day").collect()]
-
-
-def validate_extracts(extracts: DataFrame) -> None:
-    """Check every export day at once: no NULL id or updated_at, no repeated id."""
-    bad = (extracts.groupBy("extract_day")
-           .agg(F.count_if(F.col("id").isNull()).alias("null_ids"),
-                F.count_if(F.col("updated_at").isNull()).alias("null_updated"),
-                (F.count("id") - F.count_distinct("id")).alias("repeated_ids"))
-           .where((F.col("null_ids") > 0) | (F.col("null_updated") > 0) | (F.col("repeated_ids") > 0))
-           .limit(5).collect())
-    if bad:
-        raise InvalidExtract(f"extract days rejected: {[r.asDict() for r in bad]}")
-
-
-def history_from_backlog(extracts: DataFrame) -> DataFrame:
-    """The history after applying every export day in order, in one pass.
-
-    Equivalent to merging the days one by one into an empty history. For
-    each id, a run is a stretch of consecutive export days on which it is
-    present. Within a run a version opens on the first day and whenever
-    updated_at exceeds every earlier updated_at of the run. A version starts
-    at the later of its updated_at and the latest earlier closing time, which
-    is the greatest updated_at of earlier replacing versions or the deletion
-    time of an earlier run. It ends where the next version of its run starts,
-    or at the day after its run ends (the id was missing), or stays open.
-    All steps are window functions partitioned by id, whose rows are bounded
-    by the number of export days.
+    A day that cannot be merged raises ``InvalidExtract`` before anything of it
+    is written. The days before it stay applied.
     """
+    applied = latest_version(spark, base)
+    later = extracts if applied is None else extracts.where(F.col("extract_day") > F.lit(applied[0]).cast("date"))
+    schema = history_schema(extracts)
+    history = spark.createDataFrame([], schema) if applied is None else read_table(spark, applied[1], schema)
+    for day, problems in extract_days(later):
+        if any(problems.values()):
+            raise InvalidExtract(f"export of {day} rejected: {problems}")
+        merged = merge_day(history, later.where(F.col("extract_day") == F.lit(day)), day)
+        history = read_table(spark, write_version(merged, base, day.isoformat()), schema)
+    return history
 
-    days = extracts.select("extract_day").distinct()
-    days = days.withColumn("day_no", F.row_number().over(Window.orderBy("extract_day")))
-    days = F.broadcast(days)
-    rows = extracts.join(days, "extract_day").select(*SOURCE_COLUMNS, "day_no")
-    by_id = Window.partitionBy("id").orderBy("day_no")
-    rows = rows.withColumn("run", F.col("day_no") - F.row_number().over(by_id))
-    in_run = Window.partitionBy("id", "run").orderBy("day_no")
-    earlier_in_run = F.max("updated_at").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
-    rows = (rows.withColumn("replaces", earlier_in_run.isNotNull())
-            .withColumn("opens", earlier_in_run.isNull() | (F.col("updated_at") > earlier_in_run))
-            .withColumn("run_end", F.max("day_no").over(Window.partitionBy("id", "run"))))
-    versions = rows.where(F.col("opens"))
-    deletion_days = days.select((F.col("day_no") - 1).alias("run_end"),
-                                F.col("extract_day").cast("timestamp_ntz").alias("run_closed_at"))
-    versions = versions.join(F.broadcast(deletion_days), "run_end", "left")
-    prior_replacing = F.max(F.when(F.col("replaces"), F.col("updated_at"))).over(
-        by_id.rowsBetween(Window.unboundedPreceding, -1))
-    prior_deletion = F.max("run_closed_at").over(
-        Window.partitionBy("id").orderBy("run").rangeBetween(Window.unboundedPreceding, -1))
-    versions = versions.withColumn("valid_from", F.greatest("updated_at", prior_replacing, prior_deletion))
-    valid_to = F.coalesce(F.lead("valid_from").over(in_run), F.col("run_closed_at"))
-    return versions.select(
-        *SOURCE_COLUMNS, version_key(F.col("id"), F.col("valid_from")).alias("scd_id"),
-        "valid_from", valid_to.alias("valid_to"))
 
+def timeline(history: DataFrame) -> DataFrame:
+    """Cut the time of each id, from the beginning to the end, into its versions
+    and the gaps around them.
 
-def replay_extracts(spark: SparkSession, extracts: DataFrame, base: str) -> DataFrame:
-    """Apply every export day not yet in the history, oldest first; return the newest version.
-
-    Starting from an empty history, the whole backlog is applied in one pass
-    (written once, which cuts the window pipeline's lineage, then split into
-    the closed log and the state); afterwards each new day is merged as its
-    own run.
+    Returns ``id``, ``starts``, ``ends`` (NULL for no limit) and ``version``, a
+    struct of the history's columns that is NULL in a gap.
     """
-    days = extract_days(extracts)
-    if days and _applied_label(spark, base) is None:
-        validate_extracts(extracts)
-        history = write_version(history_from_backlog(extracts), join_path(base, "backlog"), days[-1].isoformat())
-        history = read_table(spark, history, HISTORY_DDL)
-        write_run(spark, base, days[-1].isoformat(), history.where(F.col("valid_to").isNotNull()),
-                  state_from_history(history))
-    for day in days:
-        snapshot_day(spark, extracts, base, day)
-    return current_history(spark, base)
-
-
-def current_history(spark: SparkSession, base: str) -> DataFrame:
-    """The complete history as of the newest applied run."""
-    applied = _applied_label(spark, base)
-    if applied is None:
-        return empty_history(spark)
-    closed_paths = [version_path(spark, _closed_base(base), label)
-                    for label in committed_versions(spark, _closed_base(base)) if label <= applied]
-    open_rows = read_current(spark, _state_base(base), STATE_DDL).where(F.col("valid_from").isNotNull())
-    history = open_rows.select(*HISTORY_COLUMNS)
-    if closed_paths:
-        history = spark.read.schema(HISTORY_DDL).parquet(*closed_paths).unionByName(history)
-    return history
+    versions = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    row = F.struct(*history.columns)
+    piece = lambda starts, ends, version: F.struct(starts.alias("starts"), ends.alias("ends"), version.alias("version"))
+    no_version = F.when(F.lit(False), row)
+    before = F.when(F.col("previous_end").isNull() | (F.col("previous_end") < F.col("valid_from")),
+                    piece(F.col("previous_end"), F.col("valid_from"), no_version))
+    after = F.when(F.col("next_start").isNull() & F.col("valid_to").isNotNull(),
+                   piece(F.col("valid_to"), F.lit(None).cast("timestamp_ntz"), no_version))
+    pieces = F.array(before, piece(F.col("valid_from"), F.col("valid_to"), row), after)
+    return (versions.withColumn("previous_end", F.lag("valid_to").over(in_order))
+            .withColumn("next_start", F.lead("valid_from").over(in_order))
+            .select("id", F.explode(pieces).alias("piece")).where(F.col("piece").isNotNull())
+            .select("id", "piece.*"))
+
+
+def listings_with_host_versions(listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Split each listing version wherever a version of its host begins or ends.
+
+    The host's name and flag are NULL in pieces where the host has no version.
+    A host has at most a few versions for each export day, so a host with many
+    listings adds only so many rows for each of them.
+    """
+    cuts = timeline(hosts).withColumnRenamed("id", "cut_host")
+    versions = listings.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    meets = ((F.col("host_id") == F.col("cut_host"))
+             & (F.col("ends").isNull() | (F.col("ends") > F.col("valid_from")))
+             & (F.col("starts").isNull() | F.col("valid_to").isNull() | (F.col("starts") < F.col("valid_to"))))
+    return versions.join(cuts, meets, "left").select(
+        F.col("id").alias("listing_id"), "room_type", "price", "host_id", F.col("version.name").alias("host_name"),
+        F.col("version.is_superhost").alias("host_is_superhost"),
+        F.greatest("valid_from", "starts").alias("valid_from"), F.least("valid_to", "ends").alias("valid_to"))
 
 
 def versions_as_of(history: DataFrame, at) -> DataFrame:

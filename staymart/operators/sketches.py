@@ -6,9 +6,8 @@
   stays a short exact list for small groups and a fixed-size register array
   for large ones, and sketches merge (``hll_union_agg``), so monthly sketches
   roll up to years without re-reading rows.
-* Heavy hitters: a Misra-Gries summary built inside each partition and merged
-  by key. One pass over the data; the shuffle carries at most ``k`` counters
-  per partition, however skewed the keys are.
+* Heavy hitters: ``approx_top_k`` keeps a bounded number of counters per
+  partition, however skewed the keys are, and merges them.
 """
 
 from __future__ import annotations
@@ -47,77 +46,18 @@ def merge_sketches(sketch_col: str) -> F.Column:
     return F.hll_union_agg(F.col(sketch_col), True)
 
 
-def heavy_hitter_summary(df: DataFrame, key: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries: (key, est, rows, is_total).
-
-    Each partition emits at most k (key, count) counters, where every count
-    undercounts by at most rows_in_partition / (k + 1), plus one row holding
-    its exact row count. NULL keys are counted in the rows only. The function
-    is self-contained so executors need nothing but numpy and pyarrow.
-    """
-    out_schema = f"{key} bigint, est bigint, rows bigint, is_total boolean"
-
-    def summarize(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def shrink(keys, counts):
-            # Keep at most k counters: subtract the (k+1)-th largest count from all.
-            if len(counts) <= k:
-                return keys, counts
-            cut = np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1]
-            keep = counts > cut
-            return keys[keep], counts[keep] - cut
-
-        def merge(keys_a, counts_a, keys_b, counts_b):
-            uniq, inv = np.unique(np.concatenate([keys_a, keys_b]), return_inverse=True)
-            return uniq, np.bincount(inv, weights=np.concatenate([counts_a, counts_b])).astype(np.int64)
-
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        rows = 0
-        for batch in batches:
-            rows += batch.num_rows
-            col = batch.column(0)
-            if col.null_count:
-                col = pc.drop_null(col)
-            if len(col) == 0:
-                continue
-            vc = pc.value_counts(col)
-            keys, counts = merge(keys, counts,
-                                 vc.field("values").to_numpy(zero_copy_only=False).astype(np.int64),
-                                 vc.field("counts").to_numpy(zero_copy_only=False).astype(np.int64))
-            if len(keys) > 4 * k:
-                keys, counts = shrink(keys, counts)
-        keys, counts = shrink(keys, counts)
-        n = len(keys)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(keys, 0), pa.int64()), pa.array(np.append(counts, 0), pa.int64()),
-             pa.array(np.append(np.zeros(n, dtype=np.int64), rows), pa.int64()),
-             pa.array([False] * n + [True])],
-            names=[key, "est", "rows", "is_total"])
-
-    return df.select(F.col(key).cast("bigint")).mapInArrow(summarize, out_schema)
-
-
 def heavy_hitters(df: DataFrame, key: str, fraction: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Keys holding at least ``fraction`` of all rows, with estimated counts.
 
     Every key with at least ``fraction * N`` rows is returned and none with
-    fewer than ``(fraction - slack) * N``; estimates undercount by at most
-    ``slack * N``. The data is read once; the merged summary is small (at
-    most k counters per partition).
+    fewer than ``(fraction - slack) * N``; estimates overcount by at most
+    ``slack * N``. One aggregate reads the data once. Rows without a key count
+    towards N only.
     """
-    from staymart.session import shared_dir
-
-    k = int(math.ceil(1.0 / slack))
-    shared_dir(df.sparkSession)
-    # The summary (at most k counters per partition) is checkpointed to the
-    # shared folder: the reviews are read once, and the total and the per-key
-    # sums below read the small summary, even if an executor is lost.
-    summary = heavy_hitter_summary(df, key, k).checkpoint(eager=True)
-    total = summary.where(F.col("is_total")).agg(F.sum("rows")).first()[0] or 0
-    threshold = (fraction - slack) * total
-    merged = (summary.where(~F.col("is_total")).groupBy(key).agg(F.sum("est").cast("bigint").alias("est_reviews")))
-    return merged.where(F.col("est_reviews") >= F.lit(threshold))
+    # A summary with room for m items, of which three quarters are tracked, errs by at most 3.5 N / m.
+    tracked = math.ceil(0.75 * 3.5 / slack)
+    found = math.ceil(1 / (fraction - slack))
+    summary = df.agg(F.count("*").alias("n"), F.expr(f"approx_top_k({key}, {found}, {tracked})").alias("top"))
+    return (summary.select("n", F.explode("top").alias("top"))
+            .where(F.col("top.item").isNotNull() & (F.col("top.count") >= fraction * F.col("n")))
+            .select(F.col("top.item").alias(key), F.col("top.count").alias("est_reviews")))

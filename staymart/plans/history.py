@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staymart.operators import history as h
 from staymart.plans.common import raw
 from staymart.session import join_path, new_work_dir
+from staymart.sources.tables import read_table, write_version
 
 # Moment of the default point-in-time view.
 AS_OF_DEFAULT = dt.datetime(2026, 6, 28, 12, 0, 0)
@@ -106,3 +107,30 @@ SELECT t.id, t.extract_day, p.price AS old_price, t.price AS new_price,
        t.updated_at IS DISTINCT FROM p.updated_at AS updated_changed
 FROM r t JOIN r p ON t.id = p.id AND t.k = p.k + 1
 WHERE t.price IS DISTINCT FROM p.price"""
+
+
+def host_superhost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every day-over-day change of a host's raw superhost flag."""
+    _, today, previous = h.consecutive_days(raw(spark, root, "host_extracts"))
+    j = today.join(previous, (F.col("id") == F.col("p_id")) & (F.col("day_no") == F.col("p_day_no")), "inner")
+    return j.where(~F.col("is_superhost").eqNullSafe(F.col("p_is_superhost"))).select(
+        "id", "extract_day", F.col("p_is_superhost").alias("old_superhost"), F.col("is_superhost").alias("new_superhost"),
+        (~F.col("updated_at").eqNullSafe(F.col("p_updated_at"))).alias("updated_changed"))
+
+
+HOST_SUPERHOST_CHANGES_SQL = """WITH d AS (SELECT extract_day, row_number() OVER (ORDER BY extract_day) AS k
+                FROM (SELECT DISTINCT extract_day FROM host_extracts)),
+r AS (SELECT e.*, d.k FROM host_extracts e JOIN d USING (extract_day))
+SELECT t.id, t.extract_day, p.is_superhost AS old_superhost, t.is_superhost AS new_superhost,
+       t.updated_at IS DISTINCT FROM p.updated_at AS updated_changed
+FROM r t JOIN r p ON t.id = p.id AND t.k = p.k + 1
+WHERE t.is_superhost IS DISTINCT FROM p.is_superhost"""
+
+
+def build_listing_host_history(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Store the host history and each listing version with its host's name and flag of the time; return the latter."""
+    base = base or new_work_dir(spark, "history")
+    listings = _history(spark, root, join_path(base, "scd_raw_listings"))
+    hosts = h.replay_extracts(spark, raw(spark, root, "host_extracts"), join_path(base, "scd_raw_hosts"))
+    joined = h.listings_with_host_versions(listings, hosts)
+    return read_table(spark, write_version(joined, join_path(base, "listing_host_history")), joined.schema)

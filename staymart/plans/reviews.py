@@ -114,9 +114,11 @@ def review_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Review keys held by several fact rows, with the number of distinct variants.
 
     Counted in two aggregation steps (per key and variant, then per key), both
-    combined map-side, so no key's rows are ever gathered in one place.
+    combined map-side, so no key's rows are ever gathered in one place. A digest
+    stands for the values of a variant, so no text is shuffled.
     """
-    per_variant = fact(spark, root).groupBy("review_id", *FACT_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    values = F.to_json(F.array(*[F.col(c).cast("string") for c in FACT_VALUE_COLUMNS]))
+    per_variant = fact(spark, root).groupBy("review_id", F.md5(values).alias("variant")).agg(F.count(F.lit(1)).alias("c"))
     return (per_variant.groupBy("review_id")
             .agg(F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("variants"))
             .where(F.col("n") >= 2))
@@ -188,3 +190,43 @@ a AS (SELECT max_loaded_at,
                AS age_seconds FROM m)
 SELECT max_loaded_at, age_seconds,
        CASE WHEN age_seconds IS NULL OR age_seconds > 3600 THEN 'warn' ELSE 'pass' END AS status FROM a"""
+
+
+# Last month of the review velocity report.
+LAST_MONTH = dt.date(2026, 6, 1)
+
+
+def listing_review_velocity(spark: SparkSession, root: str, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Reviews per listing and month from its creation on, to spot listings that stop receiving reviews.
+
+    Reviews are counted per listing and month before they meet the listings, so
+    a hot listing brings no more rows than it has months.
+    """
+    last = F.lit(last_month.replace(day=1))
+    created = raw(spark, root, "listings").groupBy(F.col("id").alias("listing_id")).agg(
+        F.trunc(F.min("created_at"), "month").alias("first"))
+    months = created.where(F.col("first") <= last).select(
+        "listing_id", F.posexplode(F.sequence("first", last, F.expr("interval 1 month"))).alias("before", "review_month"))
+    counts = (fact(spark, root).groupBy("listing_id", F.trunc("review_date", "month").alias("review_month"))
+              .agg(F.count(F.lit(1)).alias("counted")))
+    so_far = Window.partitionBy("listing_id").orderBy("review_month").rowsBetween(Window.unboundedPreceding, 0)
+    month_no = F.col("before") + 1
+    last_active = F.max(F.when(F.col("counted") > 0, month_no)).over(so_far)
+    return months.join(counts, ["listing_id", "review_month"], "left").select(
+        "listing_id", "review_month", F.coalesce("counted", F.lit(0)).alias("reviews"),
+        (F.coalesce(F.sum("counted").over(so_far), F.lit(0)) / month_no).alias("reviews_per_month"),
+        (month_no - F.coalesce(last_active, F.lit(0))).cast("bigint").alias("quiet_months"))
+
+
+LISTING_REVIEW_VELOCITY_SQL = """WITH l AS (
+  SELECT id, CAST(date_trunc('month', min(created_at)) AS DATE) AS first FROM listings GROUP BY 1),
+m AS (SELECT id, first, CAST(unnest(generate_series(first, DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS review_month
+      FROM l WHERE first <= DATE '2026-06-01'),
+r AS (SELECT listing_id, CAST(date_trunc('month', date) AS DATE) AS review_month, count(*) AS n
+      FROM reviews WHERE comments IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT m.*, coalesce(n, 0) AS n, date_diff('month', first, m.review_month) + 1 AS k
+      FROM m LEFT JOIN r ON m.id = r.listing_id AND m.review_month = r.review_month)
+SELECT id AS listing_id, review_month, n AS reviews,
+       sum(n) OVER w / k AS reviews_per_month,
+       k - coalesce(max(CASE WHEN n > 0 THEN k END) OVER w, 0) AS quiet_months
+FROM c WINDOW w AS (PARTITION BY id ORDER BY review_month)"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ from staymart.session import join_path
 from staymart.sources.schemas import SchemaMismatch, parse_ddl, schema_differences
 
 SUCCESS_MARKER = "_SUCCESS"
+# Conditions of a read that found no folder, or no file in it.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,8 +75,10 @@ def stored_schema(spark: SparkSession, path: str, drop: list[str] | None = None)
         return None
     try:
         df = spark.read.parquet(path)
-    except Exception:  # an empty folder has no schema to compare against
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_THERE:
+            return None
+        raise
     if drop:
         df = df.drop(*drop)
     return df.schema
@@ -135,31 +140,29 @@ def version_folder(base: str, version: str | None = None) -> str:
     return join_path(base, f"{VERSION_PREFIX}{label}{ATTEMPT_SEPARATOR}{uuid.uuid4().hex[:12]}")
 
 
-def _committed_attempts(spark: SparkSession, base: str) -> dict[str, str]:
-    """Label -> folder of its first committed attempt."""
-    found: dict[str, str] = {}
-    for name in list_children(spark, base):
-        if not name.startswith(VERSION_PREFIX):
-            continue
-        label = name[len(VERSION_PREFIX):].split(ATTEMPT_SEPARATOR, 1)[0]
-        path = join_path(base, name)
-        if label not in found and is_committed(spark, path):
-            found[label] = path
-    return found
-
+def latest_version(spark: SparkSession, base: str) -> tuple[str, str] | None:
+    """(label, folder) of the newest version whose write committed."""
+    label_of = lambda name: name[len(VERSION_PREFIX):].split(ATTEMPT_SEPARATOR, 1)[0]
+    names = [name for name in list_children(spark, base) if name.startswith(VERSION_PREFIX)]
+    for name in sorted(names, key=label_of, reverse=True):
+        if is_committed(spark, join_path(base, name)):
+            return label_of(name), join_path(base, name)
+    return None
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Labels of the versions whose write committed, oldest first."""
-    return sorted(_committed_attempts(spark, base))
 
-
-def version_path(spark: SparkSession, base: str, label: str) -> str | None:
-    return _committed_attempts(spark, base).get(label)
+def committed_folders(spark: SparkSession, base: str) -> list[str]:
+    """One committed folder for each label, oldest label first."""
+    found: dict[str, str] = {}
+    for name in list_children(spark, base):
+        label = name.split(ATTEMPT_SEPARATOR, 1)[0]
+        if label not in found and is_committed(spark, join_path(base, name)):
+            found[label] = join_path(base, name)
+    return [found[label] for label in sorted(found)]
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
-    attempts = _committed_attempts(spark, base)
-    return attempts[max(attempts)] if attempts else None
+    found = latest_version(spark, base)
+    return found and found[1]
 
 
 def read_current(spark: SparkSession, base: str, schema: StructType | str | None = None) -> DataFrame:
@@ -188,7 +191,7 @@ def store_failures(violations: DataFrame, base: str, check_name: str) -> str:
 
 
 __all__ = [
-    "append_checked", "audit_log", "committed_versions", "is_committed", "latest_version_path",
+    "append_checked", "audit_log", "committed_folders", "is_committed", "latest_version", "latest_version_path",
     "list_children", "path_exists", "publish_view", "read_current", "read_table", "replace_table",
-    "store_failures", "stored_schema", "version_path", "write_version", "parse_ddl",
+    "store_failures", "stored_schema", "write_version", "parse_ddl",
 ]

@@ -4,42 +4,42 @@ A review is too late, and never counted, when its review time is more than
 48 hours before the greatest review time of any review that landed strictly
 earlier. Spark's event-time watermark only advances between micro-batches,
 so the rule is applied inside each micro-batch (``foreachBatch``) against
-the maximum carried over from earlier batches plus a prefix maximum over the
-batch's own landing times.
-
-State lives in small tables written per batch id: the open (not yet final)
-counts and the greatest review time seen. A day's counts are emitted once
-they can no longer change, i.e. once the end of the day lies 48 hours or
-more before the greatest review time seen. Every write of batch ``b`` goes to
-a new folder labelled ``b`` (nothing is overwritten); readers take one
-committed attempt per batch, so a batch that is re-run after a failure gives
-the same state, and the stream's checkpoint makes a restart resume after the
-last committed batch.
+what earlier batches saw plus a prefix maximum over the batch's own landing
+times. Reviews that land at one time may be split over two batches, so the state
+holds the last landing time and the greatest review time before it as well.
+
+Each batch writes one folder with the counts that may still change, those that
+became final, and what has been seen. A day's counts are final once the end of
+the day lies 48 hours or more before the greatest review time that landed before
+the last landing time. Nothing is overwritten: readers take one complete attempt
+of each batch, so a batch that is run again gives the same state. A batch reads
+only the folder of the one before it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.functions.columns import clean_label
+from staymart.operators.incremental import ts_literal
 from staymart.operators.joins import skew_safe_join
 from staymart.session import join_path
-from staymart.sources.schemas import RAW_REVIEWS_DELIVERY_DDL, parse_ddl
-from staymart.sources.tables import committed_versions, read_table, version_path, write_version
-from staymart.streaming.ingest import require_delivery_schema
+from staymart.sources.tables import is_committed, list_children, read_table
+from staymart.streaming.ingest import checked, read_deliveries
 
 LATENESS = "INTERVAL 48 HOURS"
 COUNTS_DDL = "review_day date, review_sentiment string, reviews bigint"
-META_DDL = "max_date timestamp_ntz"
-
+STORED_DDL = COUNTS_DDL + ", final boolean, batch bigint"
+# The last landing time, and the greatest review time before it and up to it.
+SEEN_DDL = "last_landing timestamp_ntz, max_before timestamp_ntz, max_date timestamp_ntz"
+NOTHING_SEEN = (None, None, None)
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
 
-
-def previous_max_by_landing(rows: DataFrame, carried_max) -> DataFrame:
+def previous_max_by_landing(rows: DataFrame, seen: tuple = NOTHING_SEEN) -> DataFrame:
     """Each row with the greatest review time of rows that landed strictly earlier.
 
     Review times are first reduced to one maximum per distinct landing time.
@@ -56,84 +56,82 @@ def previous_max_by_landing(rows: DataFrame, carried_max) -> DataFrame:
     within = Window.partitionBy("load_day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     prefix = (per_time.withColumn("in_day_prev", F.max("t_max").over(within))
               .join(F.broadcast(before_day), "load_day"))
-    carried = F.lit(None).cast("timestamp_ntz") if carried_max is None else \
-        F.lit(carried_max.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    last_landing, max_before, max_date = map(ts_literal, seen)
+    carried = F.when(F.col("loaded_at") > last_landing, max_date).otherwise(max_before)
     prefix = prefix.select("loaded_at", F.greatest("day_prev", "in_day_prev", carried).alias("prev_max"))
     # A bulk redelivery can land many rows with one landing time: salt such keys.
     return skew_safe_join(rows, prefix, "loaded_at", "left")
 
 
-def counted_rows(rows: DataFrame, carried_max) -> DataFrame:
+def counted_rows(rows: DataFrame, seen: tuple = NOTHING_SEEN) -> DataFrame:
     """(review_day, review_sentiment) of the rows that are counted."""
-    marked = previous_max_by_landing(rows, carried_max)
+    marked = previous_max_by_landing(rows, seen)
     too_late = F.col("prev_max").isNotNull() & (F.col("date") < F.col("prev_max") - F.expr(LATENESS))
     keep = F.col("date").isNotNull() & F.col("comments").isNotNull() & ~too_late
     return marked.where(keep).select(F.to_date("date").alias("review_day"),
                                      clean_label(F.col("sentiment")).alias("review_sentiment"))
 
 
+def seen_after(batch: DataFrame, seen: tuple) -> tuple:
+    """What has been seen once the batch is counted too."""
+    last_landing, max_before, max_date = seen
+    latest = max(filter(None, (last_landing, batch.agg(F.max("loaded_at")).first()[0])), default=None)
+    earlier, newest = batch.agg(F.max(F.when(F.col("loaded_at") < ts_literal(latest), F.col("date"))), F.max("date")).first()
+    before = max_before if latest == last_landing else max_date
+    return latest, max(filter(None, (before, earlier)), default=None), max(filter(None, (max_date, newest)), default=None)
+
+
 class DailyCountState:
-    """Per-batch state tables under one folder."""
+    """Counts and what has been seen, in one folder per batch and attempt."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base
-        self.counts_base = join_path(base, "counts")
-        self.meta_base = join_path(base, "meta")
-
-    def latest_before(self, batch_id: int):
-        versions = [v for v in committed_versions(self.spark, self.meta_base) if v < _version(batch_id)]
-        if not versions:
-            return self.spark.createDataFrame([], COUNTS_DDL), None
-        v = versions[-1]
-        pending = self._counts(v, False)
-        max_date = read_table(self.spark, version_path(self.spark, self.meta_base, v), META_DDL).first()[0]
-        return pending, max_date
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return join_path(self.base, f"batch-{batch_id:012d}")
+
+    def _complete(self, folder: str) -> str | None:
+        """The first attempt of a batch that wrote everything; what has been seen is written last."""
+        attempts = [join_path(folder, name) for name in list_children(self.spark, folder)]
+        return next((path for path in attempts if is_committed(self.spark, join_path(path, "seen"))), None)
+
+    def before(self, batch_id: int) -> tuple[DataFrame, tuple]:
+        """The counts that may still change and what has been seen before a batch."""
+        path = self._complete(self._batch_folder(batch_id - 1)) if batch_id else None
+        if path is None:
+            return self.spark.createDataFrame([], COUNTS_DDL), NOTHING_SEEN
+        stored = read_table(self.spark, join_path(path, "counts"), STORED_DDL)
+        seen = read_table(self.spark, join_path(path, "seen"), SEEN_DDL).first()
+        return stored.where(~F.col("final")).drop("final", "batch"), tuple(seen)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pending, carried = self.latest_before(batch_id)
+        pending, seen = self.before(batch_id)
         batch = batch.select("date", "comments", "sentiment", "loaded_at")
-        new_max = batch.agg(F.max("date")).first()[0]
-        seen_max = max([t for t in (carried, new_max) if t is not None], default=None)
-        counts = counted_rows(batch, carried).groupBy("review_day", "review_sentiment") \
-            .agg(F.count(F.lit(1)).alias("reviews"))
-        merged = (pending.unionByName(counts).groupBy("review_day", "review_sentiment")
-                  .agg(F.sum("reviews").cast("bigint").alias("reviews")))
-        if seen_max is not None:
-            horizon = F.lit(seen_max.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") - F.expr(LATENESS)
-            final = F.date_add("review_day", 1).cast("timestamp_ntz") <= horizon
-        else:
-            final = F.lit(False)
-        v = _version(batch_id)
-        # One write per batch: final counts and open counts side by side.
-        write_version(merged.withColumn("final", final), self.counts_base, v, partition_by=["final"])
-        write_version(self.spark.createDataFrame([(seen_max,)], META_DDL), self.meta_base, v)
-
-    def _counts(self, version: str, final: bool) -> DataFrame:
-        path = version_path(self.spark, self.counts_base, version)
-        return (self.spark.read.schema(COUNTS_DDL + ", final boolean").parquet(path)
-                .where(F.col("final") == F.lit(final)).drop("final"))
+        counts = counted_rows(batch, seen).groupBy("review_day", "review_sentiment").agg(F.count("*").alias("reviews"))
+        merged = pending.unionByName(counts).groupBy("review_day", "review_sentiment").agg(F.sum("reviews").alias("reviews"))
+        seen = seen_after(batch, seen)
+        final = F.date_add("review_day", 1).cast("timestamp_ntz") <= ts_literal(seen[1]) - F.expr(LATENESS)
+        path = join_path(self._batch_folder(batch_id), uuid.uuid4().hex[:12])
+        stored = merged.withColumn("final", F.coalesce(final, F.lit(False))).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stored.write.parquet(join_path(path, "counts"))
+        self.spark.createDataFrame([seen], SEEN_DDL).coalesce(1).write.parquet(join_path(path, "seen"))
 
     def result(self) -> DataFrame:
-        """Emitted (final) counts plus the still-open counts of the latest batch."""
-        metas = committed_versions(self.spark, self.meta_base)
-        if not metas:
+        """All final counts and those of the latest batch that may still change."""
+        complete = [self._complete(join_path(self.base, name)) for name in list_children(self.spark, self.base)]
+        paths = [join_path(path, "counts") for path in complete if path]
+        if not paths:
             return self.spark.createDataFrame([], COUNTS_DDL)
-        final = None
-        for v in metas:
-            part = self._counts(v, True)
-            final = part if final is None else final.unionByName(part)
-        return final.unionByName(self._counts(metas[-1], False))
+        stored = self.spark.read.schema(STORED_DDL).parquet(*paths)
+        latest = int(paths[-1].split("/batch-")[-1].split("/")[0])
+        return stored.where(F.col("final") | (F.col("batch") == latest)).drop("final", "batch")
 
 
 def start_daily_counts(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the counting stream over review deliveries."""
-    require_delivery_schema(spark, source)
-    reader = spark.readStream.schema(parse_ddl(RAW_REVIEWS_DELIVERY_DDL))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     state = DailyCountState(spark, state_dir)
-    writer = (reader.parquet(source).writeStream.foreachBatch(state.process)
+    writer = (read_deliveries(spark, source, max_files_per_trigger).writeStream.foreachBatch(checked(state.process))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["hosts", "listings", "reviews", "listing_extracts", "full_moon_dates"]
+TABLES = ["hosts", "listings", "reviews", "listing_extracts", "host_extracts", "full_moon_dates"]
 
 
 def data_root(scale: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from staymart.plans import dimensions
 from staymart.sources.schemas import SchemaMismatch
-from staymart.sources.tables import committed_versions, path_exists, publish_view
+from staymart.sources.tables import latest_version, path_exists, publish_view
 
 
 def _write(spark, root, name, rows, ddl):
@@ -40,7 +40,7 @@ def test_raw_schema_check_and_calendar_type(spark, tmp_path):
     assert rows == [("listings", "minimum_nights", "bigint", "int")]
     with pytest.raises(SchemaMismatch):
         dimensions.seed_full_moon_calendar(spark, root, warehouse=str(tmp_path / "wh"))
-    assert committed_versions(spark, str(tmp_path / "wh" / "full_moon_calendar")) == []
+    assert latest_version(spark, str(tmp_path / "wh" / "full_moon_calendar")) is None
 
 
 def test_seed_replaces_calendar_and_dedups(spark, tmp_path):
@@ -50,6 +50,6 @@ def test_seed_replaces_calendar_and_dedups(spark, tmp_path):
     first = dimensions.seed_full_moon_calendar(spark, root, warehouse=wh).collect()
     second = dimensions.seed_full_moon_calendar(spark, root, warehouse=wh).collect()
     assert first == second == [(dt.date(2025, 1, 13),)]
-    assert len(committed_versions(spark, f"{wh}/full_moon_calendar")) >= 1
+    assert latest_version(spark, f"{wh}/full_moon_calendar")
     publish_view(spark.createDataFrame(first), "calendar_view")
     assert spark.sql("SELECT count(*) FROM calendar_view").first()[0] == 1

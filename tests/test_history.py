@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staymart.operators import history as h
 from staymart.plans import history as plans
+from staymart.sources.tables import latest_version, list_children
 from tests.support import data_root
 
 
@@ -93,34 +94,75 @@ def test_golden_history_case(spark, tmp_path):
     assert got == [(1, "$1", t0, t1), (1, "$9", t1, None), (2, "$2", t0, None),
                    (3, "$3", t0, as_of2), (4, "$4", t1, None)]
     # replaying a finished day changes nothing
-    assert h.snapshot_day(spark, ext, base, d1) is None
-    assert sorted((r.id, r.price, r.valid_from, r.valid_to) for r in h.current_history(spark, base).collect()) == got
+    again = h.replay_extracts(spark, ext, base)
+    assert sorted((r.id, r.price, r.valid_from, r.valid_to) for r in again.collect()) == got
+    assert len(list_children(spark, base)) == 2
 
 
-def test_extract_with_repeated_id_is_refused(spark, tmp_path):
-    t0 = dt.datetime(2026, 6, 1)
-    day = dt.date(2026, 6, 2)
-    # a made-up export that repeats an id
-    ext = _extract(spark, [(day, 1, "u", "n", "Private room", 1, 7, "$1", t0, t0),
-                           (day, 1, "u", "n", "Private room", 1, 7, "$2", t0, t0)])
+def _listing(day, i, price, updated):
+    """A made-up listing row of an export."""
+    return (day, i, "u", "n", "Private room", 1, 7, price, T0, updated)
+
+
+T0 = dt.datetime(2026, 6, 1)
+DAYS = [dt.date(2026, 6, day) for day in range(2, 8)]
+
+
+def test_bad_day_keeps_the_days_before_it(spark, tmp_path):
+    base = str(tmp_path / "hist")
+    good = [_listing(DAYS[0], 1, "$1", T0)]
+    # the second export repeats an id; it is corrected later
+    repeated = [_listing(DAYS[1], 1, "$1", T0), _listing(DAYS[1], 1, "$2", T0)]
     with pytest.raises(h.InvalidExtract):
-        h.snapshot_day(spark, ext, str(tmp_path / "hist"), day)
-    assert h.current_history(spark, str(tmp_path / "hist")).count() == 0
+        h.replay_extracts(spark, _extract(spark, good + repeated), base)
+    assert latest_version(spark, base)[0] == "2026-06-02"
+    corrected = _extract(spark, good + [_listing(DAYS[1], 2, "$2", T0)])
+    assert _rows(h.replay_extracts(spark, corrected, base)) == brute_force_history(corrected.toPandas())
 
 
-def test_daily_merges_equal_backlog_pass(spark, tmp_path):
-    """Merging day by day gives the same history as the one-pass backlog rebuild."""
-    root = data_root("sf0.01")
-    extracts = spark.read.parquet(f"{root}/listing_extracts.parquet")
-    days = h.extract_days(extracts)
-    base = str(tmp_path / "daily")
-    for day in days:
-        h.snapshot_day(spark, extracts, base, day)
-    daily = _rows(h.current_history(spark, base))
-    assert daily == _rows(h.history_from_backlog(extracts))
-    assert daily == brute_force_history(extracts.toPandas())
-    # a backlog of the first days, then daily merges, ends in the same place
-    first = extracts.where(F.col("extract_day") <= F.lit(days[2]))
-    base2 = str(tmp_path / "mixed")
-    h.replay_extracts(spark, first, base2)
-    assert _rows(h.replay_extracts(spark, extracts, base2)) == daily
+def test_stopped_run_leaves_nothing(spark, tmp_path):
+    base = str(tmp_path / "hist")
+    first = [_listing(DAYS[0], 1, "$1", T0)]
+    h.replay_extracts(spark, _extract(spark, first), base)
+    # a run that stopped midway: its files lack the success marker
+    wrong = h.replay_extracts(spark, _extract(spark, [_listing(DAYS[1], 9, "$9", T0)]), str(tmp_path / "other"))
+    wrong.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/version=2026-06-03~0")
+    corrected = _extract(spark, first + [_listing(DAYS[1], 1, "$5", dt.datetime(2026, 6, 2, 9))])
+    assert _rows(h.replay_extracts(spark, corrected, base)) == brute_force_history(corrected.toPandas())
+
+
+def test_future_update_then_absence_and_return(spark, tmp_path):
+    future = dt.datetime(2026, 6, 20)
+    rows = [_listing(DAYS[0], 1, "$1", T0), _listing(DAYS[1], 1, "$2", future), _listing(DAYS[1], 2, "$3", T0),
+            _listing(DAYS[2], 2, "$3", T0), _listing(DAYS[3], 1, "$4", dt.datetime(2026, 6, 4)), _listing(DAYS[3], 2, "$3", T0)]
+    extracts = _extract(spark, rows)
+    history = h.replay_extracts(spark, extracts, str(tmp_path / "hist"))
+    assert set(_rows(history)) == set(brute_force_history(extracts.toPandas()))
+    assert (1, "$4", future, None) in {(r.id, r.price, r.valid_from, r.valid_to) for r in history.collect()}
+    assert h.history_problems(history).where("problem <> 'empty interval'").count() == 0
+
+
+def test_listing_versions_are_split_by_host_versions(spark):
+    """Made-up histories: host 7 has a gap, host 8 is unknown."""
+    at = lambda day: dt.datetime(2026, 6, day)
+    version = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    listings = spark.createDataFrame(
+        [(1, "r", "$1", 7, at(1), at(10)), (1, "r", "$2", 7, at(10), None), (2, "r", "$3", 8, at(3), None),
+         (3, "r", "$4", None, at(3), at(4)), (4, "r", "$5", 7, at(5), at(5))],
+        "id long, room_type string, price string, host_id long, " + version)
+    hosts = spark.createDataFrame([(7, "Ann", "f", at(2), at(4)), (7, "Ann", "t", at(6), at(12))],
+                                  "id long, name string, is_superhost string, " + version)
+    got = {(r.listing_id, r.price, r.host_is_superhost, r.valid_from, r.valid_to)
+           for r in h.listings_with_host_versions(listings, hosts).collect()}
+    assert got == {(1, "$1", None, at(1), at(2)), (1, "$1", "f", at(2), at(4)), (1, "$1", None, at(4), at(6)),
+                   (1, "$1", "t", at(6), at(10)), (1, "$2", "t", at(10), at(12)), (1, "$2", None, at(12), None),
+                   (2, "$3", None, at(3), None), (3, "$4", None, at(3), at(4))}
+
+
+def test_pieces_cover_each_listing_version(spark):
+    root = data_root("odd")
+    seconds = "sum(unix_micros(cast(coalesce(valid_to, timestamp_ntz'2030-01-01') as timestamp)) - unix_micros(cast(valid_from as timestamp)))"
+    whole = plans.snapshot_listing_history(spark, root).where("valid_to is null or valid_to > valid_from")
+    pieces = plans.build_listing_host_history(spark, root)
+    assert pieces.selectExpr(seconds).first() == whole.selectExpr(seconds).first()
+    assert pieces.count() == pieces.select("listing_id", "valid_from").distinct().count()

@@ -23,7 +23,7 @@ def test_heavy_hitters_bounds(spark, scale):
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
 
 
-def test_misra_gries_on_skewed_rows(spark):
+def test_heavy_hitters_on_skewed_rows(spark):
     # one key holds a third of the rows, the rest are spread thin
     rows = [(1,)] * 3000 + [(i,) for i in range(2, 6002)] + [(7,)] * 200
     df = spark.createDataFrame(rows, "k bigint").repartition(5)

@@ -1,5 +1,9 @@
 """Streaming jobs: the same final rows whether run at once or stopped and restarted."""
 
+import datetime as dt
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from staymart.plans import streams
@@ -64,15 +68,39 @@ def test_daily_counts_survive_restart_and_batch_replay(spark, tmp_path):
     state.process(last, 2)
     assert_same_rows(state.result(), duck(root), streams.STREAM_DAILY_REVIEW_COUNTS_SQL)
     # days far behind the newest review were emitted as final
-    final_days = spark.read.parquet(join_path(state_dir, "counts")).where("CAST(final AS STRING) = 'true'").count()
-    assert final_days > 0
+    assert spark.read.parquet(f"{state_dir}/*/*/counts").where("final").count() > 0
 
 
-def test_ingest_refuses_other_columns(spark, tmp_path):
-    import datetime as dt
+DELIVERY = ("listing_id long, date timestamp_ntz, reviewer_name string, comments string, sentiment string, "
+            "loaded_at timestamp_ntz")
+
+
+def test_equal_landing_times_in_two_batches_count_as_in_one(spark, tmp_path):
+    at = lambda day: dt.datetime(2026, 6, day)
+    # made-up reviews: the second and third land at the same time, in different batches
+    rows = [(1, at(1), "a", "x", "positive", at(2)), (1, at(20), "b", "y", "positive", at(21)),
+            (1, at(1), "c", "z", "positive", at(21)), (1, at(2), "d", "late", "positive", at(22))]
+    frames = [spark.createDataFrame(part, DELIVERY) for part in (rows, rows[:2], rows[2:])]
+    one, two = DailyCountState(spark, str(tmp_path / "one")), DailyCountState(spark, str(tmp_path / "two"))
+    one.process(frames[0], 0)
+    two.process(frames[1], 0)
+    two.process(frames[2], 1)
+    counts = lambda state: sorted((r.review_day.day, r.reviews) for r in state.result().collect())
+    assert counts(one) == counts(two) == [(1, 2), (20, 1)]
 
-    import pytest
 
+def test_a_later_file_with_other_columns_stops_the_stream(spark, tmp_path):
+    landing, row = str(tmp_path / "landing"), (1, dt.datetime(2026, 6, 1), "a", "x", "positive", dt.datetime(2026, 6, 2))
+    spark.createDataFrame([row], DELIVERY).write.parquet(f"{landing}/reviews_000.parquet")
+    # a made-up delivery without two of the columns
+    spark.createDataFrame([row], DELIVERY).drop("sentiment", "comments").write.parquet(f"{landing}/reviews_001.parquet")
+    query = start_review_ingest(spark, f"{landing}/reviews*.parquet", str(tmp_path / "fact"), str(tmp_path / "ckpt"))
+    with pytest.raises(StreamingQueryException, match="do not match the declared schema"):
+        query.awaitTermination()
+    assert read_ingested(spark, str(tmp_path / "fact")).count() == 0
+
+
+def test_ingest_refuses_other_columns(spark, tmp_path):
     from staymart.sources.schemas import SchemaMismatch
     landing = str(tmp_path / "landing")
     # a made-up delivery whose listing_id arrives as text
