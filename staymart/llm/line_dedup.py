@@ -9,7 +9,6 @@ level when there are ``FAN_IN`` of them, so a batch meets only a few.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import uuid
 
