@@ -1,10 +1,13 @@
 """Benchmark passages in training documents, also in changed wording.
 
-1. Benchmark items become TF-IDF vectors, weighted by how many documents hold a
-   word. A randomised singular value decomposition finds their latent directions;
-   its products with the matrix are sums over Spark tasks.
+1. Benchmark items become vectors of their words, weighted by how few documents hold
+   a word. A randomised singular value
+   decomposition finds latent directions; its products with the matrix are sums over
+   Spark tasks. A latent space serves no more parts than it has directions, so it
+   keeps them whole.
 2. Every document is cut into overlapping passages. Each is projected into the
-   latent space and compared with all items by cosine.
+   latent spaces, where its product with a part is the share of the part's weight
+   that the passage holds. Other words around a copy do not lower it.
 3. A candidate counts as a leak if the longest common subsequence of words holds
    nearly the whole item, or half of it together with the item's answer.
 """
@@ -27,11 +30,14 @@ PASSAGE = 64
 RANK = 256
 EXTRA = 10
 POWER_STEPS = 2
-# Items whose vectors are sent to every task at once; larger benchmarks take several passes.
-ITEMS_AT_ONCE = 2_000
+# Parts of items whose vectors are sent to every task at once; larger benchmarks take several passes.
+PARTS_AT_ONCE = 2_000
+# Passages projected at once, which bounds a task's memory.
+PASSAGES_AT_ONCE = 1_000
 # A word in more documents than this share tells nothing about a benchmark.
 MAX_SHARE = 0.02
-COSINE = 0.45
+# Passages with this share of a part's weight are compared word by word.
+HELD = 0.3
 SURE, LIKELY = 0.8, 0.5
 ANSWER_WORDS = 6
 TERMS_IN_BLOCK = 4096
@@ -58,12 +64,9 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> Counter:
     return Counter({bytes(row.word): row.n for row in counts.collect()})
 
 
-def vector(words: list[bytes], columns: dict[bytes, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and values of a text's TF-IDF vector, of length one."""
-    counts = Counter(columns[w] for w in words if w in columns)
-    at = np.fromiter(counts.keys(), "i8", len(counts))
-    values = np.fromiter(counts.values(), "f8", len(counts)) * weights[at]
-    return at, values / (np.linalg.norm(values) or 1)
+def parts_of(words: list[bytes]) -> list[tuple[int, list[bytes]]]:
+    """Parts of an item, each with the number of its first word."""
+    return [(0, words)]
 
 
 def gram_product(vectors: DataFrame, n_terms: int, right: np.ndarray) -> np.ndarray:
@@ -115,20 +118,49 @@ def common_subsequence(item: list[bytes], passage: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def passages_like(docs: DataFrame, items: list[tuple[int, list[bytes]]], columns: dict[bytes, int],
-                  weights: np.ndarray, directions: np.ndarray) -> DataFrame:
-    """(doc_id, item, cosine, passage) for passages near an item; a passage comes
-    with the words around it."""
-    latent = np.zeros((len(items), directions.shape[1]), "f4")
-    for k, (_, words) in enumerate(items):
-        at, values = vector(words, columns, weights)
-        latent[k] = values @ directions[at]
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    sent = docs.sparkSession.sparkContext.broadcast((columns, weights, directions.astype("f4"), latent))
+def latent_space(spark: SparkSession, parts: list[list[bytes]], columns: dict[bytes, int],
+                 weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For up to RANK parts: the columns of their words, the latent coordinates of
+    these words and of the parts, and the lengths of the parts' vectors."""
+    held = [np.unique([columns[w] for w in words]) for words in parts]
+    own = np.unique(np.concatenate(held))
+    roots, held = np.sqrt(weights[own]), [np.searchsorted(own, at) for at in held]
+    lengths = np.array([np.linalg.norm(roots[at]) for at in held])
+    vectors = [(at.tolist(), (roots[at] / length).tolist()) for at, length in zip(held, lengths)]
+    directions = latent_directions(spark.createDataFrame(vectors, "at array<long>, values array<double>"), len(own))
+    coordinates = directions * roots[:, None]
+    latent = np.array([coordinates[at].sum(axis=0) for at in held]) / lengths[:, None] ** 2
+    return own, coordinates.astype("f4"), latent.astype("f4"), lengths
+
+
+def passages_like(docs: DataFrame, parts: list[tuple[int, int, int]], columns: dict[bytes, int],
+                  weights: np.ndarray, spaces: list[tuple]) -> DataFrame:
+    """(doc_id, item, cosine, passage) for passages near a part of an item.
+
+    ``parts`` has the item, the item's length and the part's first word. A
+    passage comes with the words around it.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((parts, columns, weights, spaces))
     half = PASSAGE // 2
 
     def make():
-        columns, weights, directions, latent = sent.value
+        parts, columns, weights, spaces = sent.value
+        lookups = []
+        for own, *_ in spaces:
+            lookups.append(np.full(len(weights), -1))
+            lookups[-1][own] = np.arange(len(own))
+
+        def near(passage: np.ndarray, term: np.ndarray):
+            """(passage, part, cosine) of the candidates among some passages."""
+            for k, (lookup, (_, coordinates, latent, lengths)) in enumerate(zip(lookups, spaces)):
+                at = lookup[term]
+                numbers, at = passage[at >= 0], at[at >= 0]
+                starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                if len(starts):
+                    shares = np.add.reduceat(coordinates[at], starts, axis=0) @ latent.T
+                    norms = np.sqrt(np.add.reduceat(weights[spaces[k][0][at]], starts))
+                    for p, part in zip(*np.nonzero(shares >= HELD)):
+                        yield int(numbers[starts[p]]), k * RANK + int(part), float(shares[p, part] * lengths[part] / norms[p])
 
         def search(rows: dict) -> dict:
             split = [words_of(text) for text in rows["text"]]
@@ -141,26 +173,27 @@ def passages_like(docs: DataFrame, items: list[tuple[int, list[bytes]]], columns
                 first.append(n)
                 n += len(words) // half + 2
             places, terms = np.concatenate(places), np.concatenate(terms)
-            keys, counts = np.unique(np.concatenate([places, places - 1]) * len(weights) + np.tile(terms, 2), return_counts=True)
+            keys = np.unique(np.concatenate([places, places - 1]) * len(weights) + np.tile(terms, 2))
             passage, term = np.divmod(keys, len(weights))
-            value = counts * weights[term]
-            starts = np.flatnonzero(np.diff(passage, prepend=-1))
+            edges = [*np.flatnonzero(np.diff(passage, prepend=-1))[::PASSAGES_AT_ONCE], len(passage)]
+            best: dict[tuple[int, int, int], float] = {}
+            for begin, end in zip(edges, edges[1:]):
+                for number, part, cosine in near(passage[begin:end], term[begin:end]):
+                    doc = int(np.searchsorted(first, number, "right")) - 1
+                    item, _, offset = parts[part]
+                    place = doc, item, (number - first[doc] - 1) * half - offset
+                    best[place] = max(cosine, best.get(place, 0.0))
             out = {"doc_id": [], "item": [], "cosine": [], "passage": []}
-            if not len(starts):
-                return out
-            norms = np.sqrt(np.add.reduceat(value ** 2, starts))
-            projected = np.add.reduceat(directions[term] * value[:, None].astype("f4"), starts, axis=0)
-            cosines = projected @ latent.T / norms[:, None]
-            for p, item in zip(*np.nonzero(cosines >= COSINE)):
-                number = int(passage[starts[p]])
-                doc = int(np.searchsorted(first, number, "right")) - 1
-                begin = (number - first[doc] - 1) * half
+            for (doc, item, begin), cosine in best.items():
+                length = item_lengths[item]
+                around = half
                 out["doc_id"].append(rows["doc_id"][doc])
-                out["item"].append(int(item))
-                out["cosine"].append(float(cosines[p, item]))
-                out["passage"].append(b" ".join(split[doc][max(0, begin - half):begin + PASSAGE + half]))
+                out["item"].append(item)
+                out["cosine"].append(cosine)
+                out["passage"].append(b" ".join(split[doc][max(0, begin - around):begin + PASSAGE + around]))
             return out
 
+        item_lengths = {item: length for item, length, _ in parts}
         return search
 
     return map_rows(docs, "doc_id long, item long, cosine double, passage binary", make, rows=64)
@@ -179,29 +212,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = benchmark.where("text is not null").select("item_id", "text", answer.cast("string").alias("answer"))
     schema = f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, cosine double, overlap double"
-    n_docs, leaks, block = docs.count(), spark.createDataFrame([], schema), []
+    n_docs, leaks, block, n_parts = docs.count(), spark.createDataFrame([], schema), [], 0
 
     def search(block: list) -> DataFrame:
-        vocabulary = {w for _, words, _ in block for w in words}
-        seen = document_frequencies(docs, vocabulary)
-        telling = sorted(w for w in vocabulary if seen[w] <= max(20, MAX_SHARE * n_docs))
-        if not telling:
-            return spark.createDataFrame([], schema)
-        columns = {w: k for k, w in enumerate(telling)}
-        weights = np.log((n_docs + 1) / (np.array([seen[w] for w in telling]) + 1)) + 1
-        items = [(item_id, words) for item_id, words, _ in block]
-        vectors = [tuple(part.tolist() for part in vector(words, columns, weights)) for _, words in items]
-        vectors = spark.createDataFrame(vectors, "at array<long>, values array<double>")
-        near = passages_like(docs, items, columns, weights, latent_directions(vectors, len(telling)))
-        return checked(near, block, schema)
+        vocabulary = sorted({w for _, words, _ in block for w in words})
+        seen = document_frequencies(docs, set(vocabulary))
+        columns = {w: k for k, w in enumerate(vocabulary)}
+        weights = np.log((n_docs + 1) / (np.array([seen[w] for w in vocabulary]) + 1)) + 1
+        weights[[seen[w] > max(20, MAX_SHARE * n_docs) for w in vocabulary]] = 1e-9
+        parts = [(item, len(words), *part) for item, (_, words, _) in enumerate(block) for part in parts_of(words)]
+        spaces = [latent_space(spark, [part[3] for part in parts[k:k + RANK]], columns, weights) for k in range(0, len(parts), RANK)]
+        return checked(passages_like(docs, [part[:3] for part in parts], columns, weights, spaces), block, schema)
 
     for row in rows.toLocalIterator():
         words = words_of(row.text)
         if words:
             closing = words_of(row.answer) if row.answer else words[-ANSWER_WORDS:]
             block.append((row.item_id, words, b" ".join(closing)))
-        if len(block) == ITEMS_AT_ONCE:
-            leaks, block = leaks.unionByName(search(block)), []
+            n_parts += len(parts_of(words))
+        if n_parts >= PARTS_AT_ONCE:
+            leaks, block, n_parts = leaks.unionByName(search(block)), [], 0
     leaks = leaks.unionByName(search(block)) if block else leaks
     best = F.max(F.struct("overlap", "cosine")).alias("best")
     return saved(leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.cosine", "best.overlap"), "leaks")

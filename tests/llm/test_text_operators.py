@@ -149,6 +149,13 @@ def test_leaks_are_found_in_changed_wording(spark, empty):
     assert decontamination.common_subsequence([b"a", b"b", b"c", b"d"], [b"b", b"x", b"d", b"a"]) == 2
 
 
+def test_leaks_of_a_large_benchmark_are_found(spark):
+    items = [(k, rare(6000 + k, 40)) for k in range(1500)]
+    rows = [(k, f"{rare(k, 50)} {items[k * 37][1]} {rare(k + 100, 50)}") for k in range(40)]
+    got = decontamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(k, k * 37) for k in range(40)}
+
+
 def test_licence_notices_are_found_in_any_place(spark, empty):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     rows = [(k, f"{prose(k, 40 + k)} {text} {prose(k, 9)}") for k, (_, text) in enumerate(licenses.NOTICES)] + ODD
