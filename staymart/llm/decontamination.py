@@ -34,8 +34,6 @@ POWER_STEPS = 2
 PARTS_AT_ONCE = 2_000
 # Passages projected at once, which bounds a task's memory.
 PASSAGES_AT_ONCE = 1_000
-# A word in more documents than this share tells nothing about a benchmark.
-MAX_SHARE = 0.02
 # Passages with this share of a part's weight are compared word by word.
 HELD = 0.3
 SURE, LIKELY = 0.8, 0.5
@@ -118,6 +116,15 @@ def common_subsequence(item: list[bytes], passage: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def close_subsequence(item: list[bytes], passage: list[bytes]) -> int:
+    """The longest common subsequence within any stretch of three times the item's
+    length: everyday words far apart are no copy."""
+    n, longest = len(item), common_subsequence(item, passage)
+    if len(passage) <= 3 * n or longest < LIKELY * n:
+        return longest
+    return max(common_subsequence(item, passage[at:at + 3 * n]) for at in range(0, len(passage) - 2 * n, n))
+
+
 def latent_space(spark: SparkSession, parts: list[list[bytes]], columns: dict[bytes, int],
                  weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For up to RANK parts: the columns of their words, the latent coordinates of
@@ -219,7 +226,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seen = document_frequencies(docs, set(vocabulary))
         columns = {w: k for k, w in enumerate(vocabulary)}
         weights = np.log((n_docs + 1) / (np.array([seen[w] for w in vocabulary]) + 1)) + 1
-        weights[[seen[w] > max(20, MAX_SHARE * n_docs) for w in vocabulary]] = 1e-9
         parts = [(item, len(words), *part) for item, (_, words, _) in enumerate(block) for part in parts_of(words)]
         spaces = [latent_space(spark, [part[3] for part in parts[k:k + RANK]], columns, weights) for k in range(0, len(parts), RANK)]
         return checked(passages_like(docs, [part[:3] for part in parts], columns, weights, spaces), block, schema)
@@ -246,7 +252,7 @@ def checked(near: DataFrame, block: list[tuple], schema: str) -> DataFrame:
             out = {"doc_id": [], "item_id": [], "cosine": [], "overlap": []}
             for doc_id, item, cosine, passage in zip(*rows.values()):
                 item_id, words, answer = sent.value[item]
-                overlap = common_subsequence(words, passage.split(b" ")) / len(words)
+                overlap = close_subsequence(words, passage.split(b" ")) / len(words)
                 if overlap >= SURE or overlap >= LIKELY and b" " + answer + b" " in b" " + passage + b" ":
                     for column, value in zip(out.values(), (doc_id, item_id, cosine, overlap)):
                         column.append(value)

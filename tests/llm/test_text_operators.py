@@ -156,6 +156,15 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(k, k * 37) for k in range(40)}
 
 
+def test_an_item_that_many_documents_hold_is_found_in_all(spark):
+    rows = [(k, f"{rare(k, 50)} {rare(5000, 36) if k % 3 == 0 else rare(k + 900, 36)} {rare(k + 500, 50)}") for k in range(150)]
+    everyday = "it is what it was and that is all there is to it when all of us are in it"
+    rows += [(k, f"{everyday if k == 200 else ''} {' '.join(random.Random(k).choices(everyday.split(), k=90))}") for k in range(200, 240)]
+    benchmark = spark.createDataFrame([(1, rare(5000, 36)), (2, everyday)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
+    assert got == {(k, 1) for k in range(0, 150, 3)} | {(200, 2)}
+
+
 def test_licence_notices_are_found_in_any_place(spark, empty):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     rows = [(k, f"{prose(k, 40 + k)} {text} {prose(k, 9)}") for k, (_, text) in enumerate(licenses.NOTICES)] + ODD
