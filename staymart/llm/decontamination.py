@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, also in changed wording.
 
 1. Benchmark items become vectors of their words, weighted by how few documents hold
-   a word. A randomised singular value
+   a word. Long items are cut into overlapping parts. A randomised singular value
    decomposition finds latent directions; its products with the matrix are sums over
    Spark tasks. A latent space serves no more parts than it has directions, so it
    keeps them whole.
@@ -63,8 +63,9 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> Counter:
 
 
 def parts_of(words: list[bytes]) -> list[tuple[int, list[bytes]]]:
-    """Parts of an item, each with the number of its first word."""
-    return [(0, words)]
+    """Overlapping parts of an item, each with the number of its first word; what fits a passage is one part."""
+    half = PASSAGE // 2
+    return [(at, words[at:at + PASSAGE]) for at in range(0, max(1, len(words) - half), half)]
 
 
 def gram_product(vectors: DataFrame, n_terms: int, right: np.ndarray) -> np.ndarray:
@@ -145,7 +146,7 @@ def passages_like(docs: DataFrame, parts: list[tuple[int, int, int]], columns: d
     """(doc_id, item, cosine, passage) for passages near a part of an item.
 
     ``parts`` has the item, the item's length and the part's first word. A
-    passage comes with the words around it.
+    passage comes with the words around it, as many as the whole item may take.
     """
     sent = docs.sparkSession.sparkContext.broadcast((parts, columns, weights, spaces))
     half = PASSAGE // 2
@@ -193,11 +194,11 @@ def passages_like(docs: DataFrame, parts: list[tuple[int, int, int]], columns: d
             out = {"doc_id": [], "item": [], "cosine": [], "passage": []}
             for (doc, item, begin), cosine in best.items():
                 length = item_lengths[item]
-                around = half
+                around = max(half, length // 2)
                 out["doc_id"].append(rows["doc_id"][doc])
                 out["item"].append(item)
                 out["cosine"].append(cosine)
-                out["passage"].append(b" ".join(split[doc][max(0, begin - around):begin + PASSAGE + around]))
+                out["passage"].append(b" ".join(split[doc][max(0, begin - around):max(0, begin + max(PASSAGE, length) + around)]))
             return out
 
         item_lengths = {item: length for item, length, _ in parts}

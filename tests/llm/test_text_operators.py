@@ -165,6 +165,13 @@ def test_an_item_that_many_documents_hold_is_found_in_all(spark):
     assert got == {(k, 1) for k in range(0, 150, 3)} | {(200, 2)}
 
 
+def test_long_items_are_found_whole(spark):
+    items = [(n, rare(7000 + n, n)) for n in (65, 170, 300, 1500)]
+    rows = [(n, f"{rare(n, 77)} {text} {rare(n + 1, 50)}") for n, text in items] + [(1, " ".join(items[3][1].split()[:400]))]
+    got = decontamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in got) == [(n, n, 1.0) for n, _ in items]
+
+
 def test_licence_notices_are_found_in_any_place(spark, empty):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     rows = [(k, f"{prose(k, 40 + k)} {text} {prose(k, 9)}") for k, (_, text) in enumerate(licenses.NOTICES)] + ODD
