@@ -4,7 +4,8 @@ Texts are cut into overlapping windows of eight words, so that every five-word
 shingle lies in exactly one window. A window that holds one shingle of a notice
 among its four agrees with the notice in each hash function with a probability
 of a quarter; ``HASHES`` functions miss it once in 10,000 times. Notices found
-this way are confirmed by the share of their shingles that the text holds.
+this way are confirmed by the share of their shingles that the text holds. Where
+the wordings of licences overlap, the one that accounts for more of the text counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.common import read_documents, saved, texts
+from staymart.llm.license_notices import NOTICES
 
 SHINGLE = 5
 WINDOW = 8
@@ -22,22 +24,6 @@ CONTAINMENT = 0.75
 # Rows that are sent to every task up to this number, and joined by shuffle beyond.
 SENT_ROWS = 1_000_000
 
-# Usual wording of notices by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-            " and associated documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the"
-                " GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification,"
-                     " are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
-
 
 def words_of(text: str) -> Column:
     """Runs of letters and digits, lower-cased."""
@@ -71,7 +57,8 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, containment: float = CONT
     """Licences that texts mention: doc_id, license and containment.
 
     ``notices`` has license and text; a licence may have several wordings, of
-    which the best counts. Rows that share a doc_id, or have none, count as one
+    which the best counts. A licence is left out if all that the text holds of it
+    belongs to a better match. Rows that share a doc_id, or have none, count as one
     document. Null and empty texts and notices match nothing.
     """
     docs = texts(docs)
@@ -80,13 +67,35 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, containment: float = CONT
     known = F.broadcast(known) if known.count() <= SENT_ROWS else known
     hits = saved(window_keys(docs, ["doc_id"], STRIDE).join(known, "key").select("doc_id", "license", "notice").distinct(),
                  "license-candidates").withColumnRenamed("doc_id", "candidate")
-    hits = F.broadcast(hits) if hits.count() <= SENT_ROWS else hits
+    n_hits = hits.count()
+    hits = hits.select("candidate", "license", words_of("notice").alias("notice_words"))
+    hits = hits.select("candidate", "license", shingles_of("notice_words").alias("wanted"))
+    hits = hits.groupBy("candidate").agg(F.collect_list(F.struct("license", "wanted")).alias("notices"))
+    hits = F.broadcast(hits) if n_hits <= SENT_ROWS else hits
     held = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("candidate")))
-    held = held.select("doc_id", "license", words_of("text").alias("own_words"), words_of("notice").alias("notice_words"))
-    held = held.select("doc_id", "license", shingles_of("own_words").alias("own"), shingles_of("notice_words").alias("wanted"))
-    share = F.size(F.array_intersect("own", "wanted")) / F.size("wanted")
-    best = held.groupBy("doc_id", "license").agg(F.max(share).alias("containment"))
-    return best.where(F.col("containment") >= containment)
+    held = held.select("doc_id", "notices", words_of("text").alias("words"))
+    # stored, or each notice would compute the text's shingles anew
+    held = saved(held.select("doc_id", "notices", shingles_of("words").alias("own")), "license-shingles")
+
+    def match(hit: Column) -> Column:
+        wanted = hit["wanted"]
+        found = F.array_intersect(wanted, "own")
+        return F.struct(hit["license"].alias("license"), found.alias("found"), (F.size(found) / F.size(wanted)).alias("containment"))
+
+    held = held.select("doc_id", F.transform("notices", match).alias("matches"))
+    held = held.select("doc_id", F.filter("matches", lambda m: m["containment"] >= containment).alias("matches"))
+    held = saved(held.where(F.size("matches") > 0), "license-matches")
+
+    def outdone(m: Column) -> Column:
+        def better(other: Column) -> Column:
+            more = F.size(other["found"]) > F.size(m["found"])
+            closer = (F.size(other["found"]) == F.size(m["found"])) & (other["containment"] > m["containment"])
+            return (other["license"] != m["license"]) & (more | closer) & (F.size(F.array_except(m["found"], other["found"])) == 0)
+
+        return F.exists("matches", better)
+
+    best = held.select("doc_id", F.explode(F.filter("matches", lambda m: ~outdone(m))).alias("match"))
+    return best.groupBy("doc_id", "match.license").agg(F.max("match.containment").alias("containment"))
 
 
 def license_report(spark: SparkSession, root: str) -> DataFrame:

@@ -180,6 +180,19 @@ def test_licence_notices_are_found_in_any_place(spark, empty):
     assert licenses.scan_licenses(empty, notices).count() == 0
 
 
+def test_the_best_matching_licence_is_reported(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as"
+           " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = next(text for name, text in licenses.NOTICES if name == "BSD-2-Clause")
+    cases = [("MIT", "Licensed under the MIT License"), ("AGPL-3.0", gnu.format("Affero ", 3)), ("GPL-2.0", gnu.format("", 2)),
+             ("GPL-3.0", gnu.format("", 3)), ("BSD-2-Clause", bsd), ("ISC", "Released under the ISC license"),
+             ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("CC0-1.0", "released under CC0 1.0")]
+    rows = [(k, f"{prose(k, 20)} {text} {prose(k, 9)}") for k, (_, text) in enumerate(cases)] + [(50, f"{cases[1][1]} {cases[3][1]}")]
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(frame(spark, rows), notices).collect()}
+    assert got == {(k, name) for k, (name, _) in enumerate(cases)} | {(50, "AGPL-3.0"), (50, "GPL-3.0")}
+
+
 def test_personal_data_spans(spark, empty):
     # made-up addresses and numbers
     text = "é a@b.c_d@e.f 1.2.3.4.5 300.1.1.1 no 4539 1488 0343 6467 +1 (22) 333-4444. password=0123abcd4567ef890123"
