@@ -29,10 +29,9 @@ MAX_UNLABELLED = 40_000
 CLASSIFIERS = 4
 STEPS = 150
 # A word gets a weight if its share of the toxic texts exceeds its share of the
-# unlabelled ones by this many standard deviations of a random choice of texts.
+# unlabelled ones by this many standard deviations of a random choice of texts, and
+# by as many texts. The more examples there are, the rarer the words that are learnt.
 CHANCE = 5
-# Rarer words than in this share of the toxic texts have no weight either.
-MIN_SHARE = 0.02
 FOLDS = 5
 
 
@@ -68,9 +67,10 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, s
     p_share = np.bincount(p_words, minlength=FEATURES + 1) / len(toxic)
     u_share = np.bincount(u_words, minlength=FEATURES + 1) / len(unlabelled)
     chance = np.sqrt(u_share * (1 - u_share) / len(toxic)) + 1 / len(toxic)
-    learnt = (p_share - u_share > CHANCE * chance) & (p_share >= MIN_SHARE)
+    learnt = p_share - u_share > CHANCE * chance
     learnt[-1] = True
-    weights = np.where(learnt, np.log((p_share + 1e-3) / (u_share + 1e-3)), 0.0)
+    least = min(1e-3, 1 / len(toxic))
+    weights = np.where(learnt, np.log((p_share + least) / (u_share + least)), 0.0)
     weights[-1] = np.log(prior / (1 - prior)) / 2
     first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):

@@ -136,6 +136,15 @@ def test_toxic_words_are_learnt_from_examples(spark, empty):
     assert toxicity.score(empty, labels).count() == 0
 
 
+def test_rare_toxic_words_are_learnt():
+    insults = [f"insult{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    toxic = [toxicity.features(f"{prose(k, 30)} {insults[k % 100]}") for k in range(3000)]
+    harmless = [toxicity.features(prose(k, 30)) for k in range(5000, 8000)]
+    weights = toxicity.train(toxic, harmless[:2850] + toxic[:150], 0.05)
+    marked = lambda texts: np.mean([weights[words].sum() + weights[-1] > 0 for words in texts])
+    assert marked(toxic) > 0.95 and marked(harmless) < 0.01
+
+
 def test_leaks_are_found_in_changed_wording(spark, empty):
     item = rare(5000, 40)
     changed = item.split()
