@@ -52,8 +52,9 @@ def pieces_of(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQU
 def place_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """Patterns and how many sequences follow each, for a histogram of lengths.
 
-    Longest lengths first, each into the sequences that are shortest so far; if
-    a piece does not fit there, it fits nowhere and opens a sequence.
+    Longest lengths first, each into the sequences that are shortest so far. If
+    a piece does not fit there, it fits nowhere and opens a sequence, which is
+    then the shortest and takes as many pieces of that length as it can.
     """
     by_filled: dict[int, Counter] = {}
     for length in sorted(counts, reverse=True):
@@ -61,7 +62,10 @@ def place_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
         while left:
             shortest = min(by_filled, default=size)
             if shortest + length > size:
-                by_filled.setdefault(length, Counter())[(length,)] += left
+                fit = size // length
+                for pieces, sequences in ((fit, left // fit), (left % fit, 1)):
+                    if pieces and sequences:
+                        by_filled.setdefault(pieces * length, Counter())[(length,) * pieces] += sequences
                 break
             patterns = by_filled[shortest]
             pattern, n = patterns.popitem()

@@ -79,6 +79,13 @@ def test_packing_places_every_piece_without_gaps(spark, empty):
     assert packing.pack(empty, tokenizer_file(WORD_BPE)).count() == 0
 
 
+@pytest.mark.parametrize("counts, sequences", [({100: 10_000}, 500), ({100: 10_003, 48: 500}, 501), ({2048: 3, 1: 1}, 4), ({}, 0)])
+def test_equal_pieces_share_sequences(counts, sequences):
+    patterns = packing.place_lengths(counts)
+    assert sum(n for _, n in patterns) == sequences and all(sum(pattern) <= 2048 for pattern, _ in patterns)
+    assert {length: sum(pattern.count(length) * n for pattern, n in patterns) for length in counts} == counts
+
+
 def test_near_duplicates_match_all_pairs(spark, empty):
     base = prose(1, 200).split()
     rows = ODD + [(k, prose(k, 120)) for k in range(20, 60)]
