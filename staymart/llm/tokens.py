@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -11,13 +12,20 @@ from staymart.llm.common import remembered
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_BPE = "piece_bpe_32k.model"
 
-# Words whose ids a Python worker remembers, over all tasks it runs.
-REMEMBERED_WORDS = 1_000_000
+# Memory for the ids of words that a Python worker remembers, over all tasks it
+# runs, and what one word takes besides its text and ids.
+REMEMBERED_BYTES = 96_000_000
+WORD_BYTES = 200
 
 START = "\0"
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
-
+# Letters up to U+00FF with or without a mark behind them: cut between the two by every vocabulary.
+PLAIN_WORD = re.compile(r"([A-Za-z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\xFF]+)([.,;:!?)\"]*)")
+# Spaces and the word behind them; spaces at the end of a text belong to its last word.
+SPACED_WORD = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,14 +33,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoder(path: str) -> WordEncoder:
-    """The encoder for a vocabulary file, one per Python worker."""
+def encoder(path: str, plain: bool = False) -> WordEncoder:
+    """The encoder for a vocabulary file, one per Python worker.
+
+    The name of a special token in a text gives that token or, if ``plain``, the
+    tokens of ordinary text.
+    """
+    encoders = remembered()
+    if (path, plain) not in encoders:
+        encoders[path, plain] = WordEncoder(path, plain)
+    return encoders[path, plain]
+
+
+def piece_encoder(path: str) -> PieceEncoder:
     encoders = remembered()
     if path not in encoders:
-        encoders[path] = WordEncoder(path)
+        encoders[path] = PieceEncoder(path)
     return encoders[path]
 
 
+class KnownWords(dict):
+    """Ids of words; forgets all of them when they take more than their share of memory."""
+
+    held = 0
+
+    def learn(self, words: list[str], ids: list[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.held += WORD_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
+    def make_room(self) -> None:
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+
+
 class WordEncoder:
     """Encodes texts word by word with a remembered vocabulary.
 
@@ -41,19 +75,26 @@ class WordEncoder:
     those of its parts in order, and each distinct part needs encoding once.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) if special and not plain else r"(?!)")
         self.drops_space = self._ids("a  b") == self._ids("a b")
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
+        self.merge, self.marks = self.tokenizer.model.tokenize, {}
+        self.character = dict(enumerate(byte_characters()))
+        self.space = self.character[ord(" ")]
+        probe = ["Stra\xDFe", "\xC9t\xE9.", 'Word",']
+        self.merges_alone = all(self._merged(*PLAIN_WORD.fullmatch(key).groups()) == self._ids(self._written(key)) for key in probe)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _cut(self, text: str) -> list[str] | None:
-        """Keys of the text's words in order; None if runs of white space make the cuts unsafe.
+        """Keys of the text's words in order; None if runs of white space make cuts unsafe.
 
         A key is a word without the space before it. After a line feed it starts
         with that line feed, and at the start of the text with ``START``.
@@ -62,7 +103,7 @@ class WordEncoder:
             return text.replace("\n", " ").split(" ")
         if OTHER_SPACE.search(text):
             return None
-        keys = (START + text.replace("\n", " \n")).split(" ")
+        keys = (text[1:] if text[:1] == " " else START + text).replace("\n", " \n").split(" ")
         return None if "" in keys or "\n" in keys or START in keys else keys
 
     def _written(self, key: str) -> str:
@@ -71,17 +112,82 @@ class WordEncoder:
             return key
         return key[1:] if key[0] == START else " " + key
 
+    def _merged(self, letters: str, marks: str) -> bytes:
+        """Ids of a plain word, straight from the model's merges."""
+        word = letters.lower() if self.drops_space else letters
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.character)
+        if not self.drops_space:
+            word = self.space + word
+        ids = array("I", [token.id for token in self.merge(word)]).tobytes()
+        if marks and marks not in self.marks:
+            self.marks[marks] = array("I", [token.id for token in self.merge(marks)]).tobytes()
+        return ids + self.marks[marks] if marks else ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._cut(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*filter(None, split)).difference(self.known))
+        self.known.make_room()
+        new = set().union(*filter(None, split)).difference(self.known)
+        if self.merges_alone:
+            plain = [match for match in map(PLAIN_WORD.fullmatch, new) if match]
+            words = [match.string for match in plain]
+            self.known.learn(words, [self._merged(*match.groups()) for match in plain])
+            new.difference_update(words)
+        new = list(new)
         if new:
             found = self.tokenizer.encode([self._written(key) for key in new], is_pretokenized=True, add_special_tokens=False)
             raw = np.array(found.ids, "<u4").tobytes()
             word = np.array(found.word_ids, "i8")
             ends = (4 * np.searchsorted(word, np.arange(len(new) + 1))).tolist()
-            self.known.update((key, raw[ends[i]:ends[i + 1]]) for i, key in enumerate(new))
+            self.known.learn(new, [raw[start:end] for start, end in zip(ends, ends[1:])])
         known = self.known
         return [self._ids(text) if keys is None else b"".join([known[key] for key in keys])
                 for text, keys in zip(texts, split)]
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for, for a byte-level vocabulary."""
+        byte_of = {char: byte for byte, char in enumerate(byte_characters())}
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        return [bytes(byte_of[c] for c in name) if byte_of.keys() >= set(name) else name.encode() for name in names]
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable
+    Latin-1 characters for themselves, the other bytes in order from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [byte for byte in range(256) if byte not in set(printable)]
+    return [chr(byte) if byte in set(printable) else chr(0x100 + other.index(byte)) for byte in range(256)]
+
+
+class PieceEncoder:
+    """Encodes texts that start with a space, word by word.
+
+    The model adds this space itself, so it gets words without theirs. Its
+    pieces hold spaces at their start only; if not, whole texts are encoded.
+    """
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.by_word = not any("\u2581" in piece.lstrip("\u2581") for piece in self.pieces)
+        self.known = KnownWords()
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode([text[1:] for text in texts], num_threads=1)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_word:
+            return self._ids(texts)
+        self.known.make_room()
+        split = [SPACED_WORD.findall(text) for text in texts]
+        new = list(set().union(*split).difference(self.known))
+        if new:
+            self.known.learn(new, self._ids(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        return [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("\u2581", " ").encode()
+                for i, piece in enumerate(self.pieces)]
