@@ -6,7 +6,7 @@ queries that use them and prunes the columns nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.columns import parse_price, surrogate_key
@@ -43,12 +43,12 @@ def stage_hosts(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_reviews(raw: DataFrame) -> DataFrame:
+def stage_reviews(raw: DataFrame, *more: str) -> DataFrame:
     """Raw reviews with project names: date -> review_date, comments -> review_text,
     sentiment -> review_sentiment."""
     return raw.select(
         "listing_id", F.col("date").alias("review_date"), "reviewer_name",
-        F.col("comments").alias("review_text"), F.col("sentiment").alias("review_sentiment"),
+        F.col("comments").alias("review_text"), F.col("sentiment").alias("review_sentiment"), *more,
     )
 
 
@@ -67,10 +67,11 @@ def repair_minimum_nights(col) -> F.Column:
     return F.when(col == 0, F.lit(1).cast("bigint")).otherwise(col)
 
 
-def cleanse_listings(raw_listings: DataFrame) -> DataFrame:
+def cleanse_listings(raw_listings: DataFrame, *more: Column) -> DataFrame:
     """Listing dimension: parsed decimal price, 0-night minimums repaired, URL dropped.
 
-    One row per raw row; repeated ids stay (checks report them).
+    One row per raw row; repeated ids stay (checks report them). ``more`` adds
+    columns of the staged rows.
     """
     staged = stage_listings(raw_listings)
     return staged.select(
@@ -78,7 +79,7 @@ def cleanse_listings(raw_listings: DataFrame) -> DataFrame:
         repair_minimum_nights(F.col("minimum_nights")).alias("minimum_nights"),
         "host_id",
         parse_price(F.col("price_str")).alias("price"),
-        "created_at", "updated_at",
+        "created_at", "updated_at", *more,
     )
 
 
@@ -88,12 +89,13 @@ def unreadable_prices(raw_listings: DataFrame) -> DataFrame:
         .select("id", "price")
 
 
-def review_fact(raw_reviews: DataFrame) -> DataFrame:
+def review_fact(raw_reviews: DataFrame, *more: str) -> DataFrame:
     """Review fact rows: reviews with text, keyed by a deterministic review_id.
 
     Empty or blank text stays; nothing is deduplicated, so identical reviews
-    share a key. The sentiment is not part of the key.
+    share a key. The sentiment is not part of the key. ``more`` names raw
+    columns to keep besides.
     """
-    staged = stage_reviews(raw_reviews).where(F.col("review_text").isNotNull())
+    staged = stage_reviews(raw_reviews, *more).where(F.col("review_text").isNotNull())
     key = surrogate_key(staged, "listing_id", "review_date", "reviewer_name", "review_text")
     return staged.select(key.alias("review_id"), *staged.columns)

@@ -3,10 +3,11 @@
 Order: raw schema gate, calendar seed, source freshness, listing history,
 dimensions, wide listings, review fact (daily high-water-mark runs), review
 mart, the configured checks and one audit row per built model. Each stored
-table is checked right after it is built; with ``on_error='skip'`` an
-error-level check failure skips every table that depends on the failed one
-(warnings never do), with ``on_error='continue'`` the build goes on and only
-reports. A freshness failure never stops the build. Everything is stored
+table is checked right after it is built. By default, rows that would fail an
+error-level check are set aside first, with their reasons, and everything is
+built from the others. With ``on_error='skip'`` all rows are used, and a failed
+check skips every table that depends on the failed one (warnings never do);
+with ``on_error='continue'`` the build goes on and only reports. A freshness failure never stops the build. Everything is stored
 below ``warehouse``; running the build again applies only new extract days
 and new reviews.
 """
@@ -23,11 +24,12 @@ from staymart.operators import checks as q
 from staymart.operators import history as h
 from staymart.operators import incremental as inc
 from staymart.operators.aggregates import avg_price_by_room_type
-from staymart.operators.facts import read_fact
+from staymart.operators.facts import fact_exists, read_fact, write_fact
 from staymart.operators.joins import flag_full_moon, listings_with_hosts
-from staymart.operators.staging import cleanse_hosts, cleanse_listings, unreadable_prices
+from staymart.operators.staging import cleanse_hosts, cleanse_listings, review_fact, unreadable_prices
 from staymart.plans.checks import bind_checks
 from staymart.plans.dimensions import hosts_contract_problems
+from staymart.plans.quarantine import judge_sources, kept_sources
 from staymart.plans.reviews import FRESHNESS_AS_OF, FRESHNESS_WARN_SECONDS, source_freshness
 from staymart.session import join_path, new_work_dir, table_path
 from staymart.sources.raw import read_calendar, read_source, require_raw_schemas
@@ -61,7 +63,7 @@ class _Steps:
 
 
 def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
-                as_of: dt.datetime = FRESHNESS_AS_OF, on_error: str = "skip",
+                as_of: dt.datetime = FRESHNESS_AS_OF, on_error: str = "quarantine",
                 run_at: dt.datetime | None = None, start: dt.datetime | None = None,
                 end: dt.datetime | None = None) -> DataFrame:
     """Run the daily build over the raw tables in ``root``; return its report.
@@ -72,10 +74,11 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     which also read the listing dimension, and the mart follow.
 
     With ``start`` and ``end``, the fact gets the reviews written in that range
-    that it does not hold yet, instead of those after the newest one stored.
+    that it does not hold yet, instead of those after the newest one stored. A
+    fact that does not exist yet gets all reviews, whatever the range.
     """
-    if on_error not in ("continue", "skip"):
-        raise ValueError("on_error must be 'continue' or 'skip'")
+    if on_error not in ("quarantine", "continue", "skip"):
+        raise ValueError("on_error must be 'quarantine', 'continue' or 'skip'")
     if (start is None) != (end is None):
         raise ValueError("a date range needs both start and end")
     wh = warehouse or new_work_dir(spark, "warehouse")
@@ -89,11 +92,16 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     def blocked(relation: str) -> bool:
         return on_error == "skip" and any(d in failed for d in DEPENDS_ON.get(relation, []))
 
+    # What the models are built from: functions that return the source rows.
+    listings = lambda: read_source(spark, root, "listings")
+    sources = {"raw_listings": listings, "hosts": lambda: cleanse_hosts(read_source(spark, root, "hosts")),
+               "listings": lambda: cleanse_listings(listings()), "reviews": lambda: read_source(spark, root, "reviews")}
+
     def stored(name: str):
         return lambda: read_fact(spark, path(name)) if name == "fct_reviews" else read_current(spark, path(name))
 
     tables = {
-        "raw_listings": lambda: read_source(spark, root, "listings"),
+        "raw_listings": lambda: sources["raw_listings"](),
         "dim_listings_cleansed": stored("dim_listings_cleansed"),
         "dim_hosts_cleansed": stored("dim_hosts_cleansed"),
         "dim_listings_w_hosts": stored("dim_listings_w_hosts"),
@@ -135,10 +143,14 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     head = _Steps()
     require_raw_schemas(spark, root)
     head.append(("schema", "raw sources", None, "pass", ""))
-    hosts_dim = cleanse_hosts(read_source(spark, root, "hosts"))
-    problems = hosts_contract_problems(hosts_dim)
+    problems = hosts_contract_problems(sources["hosts"]())
     if problems:
         raise SchemaMismatch(f"host dimension breaks its contract: {problems}")
+    if on_error == "quarantine":
+        judged = judge_sources(spark, root, path("judged"))
+        for relation, rows in judged.items():
+            head.append(("quarantine", relation, rows.where("set_aside").count(), "set aside", ""))
+        sources |= kept_sources(judged)
 
     # 2. Calendar seed, replaced as a whole.
     replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), path("full_moon_calendar"))
@@ -159,13 +171,12 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     def dimension_branch() -> _Steps:
         steps = _Steps()
         run_relation_checks("raw_listings", steps)
-        if build_model("dim_hosts_cleansed", lambda: hosts_dim, steps):
+        if build_model("dim_hosts_cleansed", sources["hosts"], steps):
             run_relation_checks("dim_hosts_cleansed", steps)
         def quarantine() -> None:
-            replace_table(unreadable_prices(read_source(spark, root, "listings")), path("quarantine_listing_prices"))
+            replace_table(unreadable_prices(listings()), path("quarantine_listing_prices"))
 
-        if build_model("dim_listings_cleansed", lambda: cleanse_listings(read_source(spark, root, "listings")),
-                       steps, before=quarantine):
+        if build_model("dim_listings_cleansed", sources["listings"], steps, before=quarantine):
             run_relation_checks("dim_listings_cleansed", steps)
         if build_model("dim_listings_w_hosts", lambda: listings_with_hosts(tables["dim_listings_cleansed"](),
                                                                          tables["dim_hosts_cleansed"]()), steps):
@@ -178,8 +189,10 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     # 4c. Review fact: the daily high-water-mark runs not yet applied.
     def fact_branch() -> _Steps:
         steps = _Steps()
-        reviews = read_source(spark, root, "reviews")
-        if start is None:
+        reviews = sources["reviews"]()
+        if start is not None and not fact_exists(spark, path("fct_reviews")):
+            write_fact(review_fact(reviews), path("fct_reviews"))
+        elif start is None:
             inc.replay_daily_loads(spark, reviews, path("fct_reviews"))
         else:
             inc.backfill_range(spark, reviews, path("fct_reviews"), start, end, skip_existing=True)

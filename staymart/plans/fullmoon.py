@@ -15,6 +15,7 @@ from staymart.operators import aggregates as agg
 from staymart.operators.joins import FULL_MOON, NOT_FULL_MOON
 from staymart.plans.common import LABELLED_CTE, MART_CTE, calendar, fact, mart, raw
 from staymart.session import join_path, new_work_dir
+from staymart.sources.raw import require_raw_schemas
 from staymart.sources.tables import read_current, replace_table
 
 
@@ -30,6 +31,7 @@ FROM mart GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
 
 def build_fullmoon_review_mart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the review mart (fact columns plus is_full_moon), replacing the old one."""
+    require_raw_schemas(spark, root, "reviews")
     target = target or join_path(new_work_dir(spark, "mart"), "mart_fullmoon_reviews")
     replace_table(mart(spark, root), target)
     return read_current(spark, target)

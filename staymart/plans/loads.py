@@ -12,6 +12,7 @@ from staymart.operators.facts import read_fact, write_fact
 from staymart.operators.staging import review_fact
 from staymart.plans.common import raw
 from staymart.session import join_path, new_work_dir
+from staymart.sources.raw import require_raw_schemas
 
 # Default backfill range: June 2019.
 BACKFILL_START = dt.datetime(2019, 6, 1)
@@ -20,6 +21,7 @@ BACKFILL_END = dt.datetime(2019, 7, 1)
 
 def load_review_fact_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replay one daily high-water-mark run per arrival day into the fact; return the fact."""
+    require_raw_schemas(spark, root, "reviews")
     target = target or join_path(new_work_dir(spark, "warehouse"), "fct_reviews")
     inc.replay_daily_loads(spark, raw(spark, root, "reviews"), target)
     return read_fact(spark, target)
@@ -57,6 +59,7 @@ def backfill_review_fact(spark: SparkSession, root: str, start: dt.datetime = BA
     Without a target, the fact is first created by a full load, so the range
     is appended on top of rows that are already there.
     """
+    require_raw_schemas(spark, root, "reviews")
     if target is None:
         target = join_path(new_work_dir(spark, "warehouse"), "fct_reviews")
         write_fact(review_fact(raw(spark, root, "reviews")), target)
