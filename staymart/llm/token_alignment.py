@@ -120,7 +120,7 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
         return aligned
 
-    return map_rows(texts(docs), ALIGNED, make, rows=1024)
+    return map_rows(texts(docs), ALIGNED, make)
 
 
 def link_counts(blocks: DataFrame) -> DataFrame:

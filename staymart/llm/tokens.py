@@ -17,7 +17,7 @@ PIECE_BPE = "piece_bpe_32k.model"
 
 # Memory for the ids of words that a Python worker remembers, over all tasks it
 # runs, and what one word takes besides its text and ids.
-REMEMBERED_BYTES = 96_000_000
+REMEMBERED_BYTES = 48_000_000
 WORD_BYTES = 200
 
 START = "\0"
