@@ -12,7 +12,7 @@ from functools import reduce
 from operator import or_
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -148,6 +148,11 @@ def check_required_columns(spark: SparkSession, results: dict[str, tuple[DataFra
     return spark.createDataFrame(rows, "result_name string, column_name string, problem string")
 
 
+def count_violations(df: DataFrame, conditions: dict[str, Column]) -> dict[str, int]:
+    """How many rows meet each condition, all counted in one pass."""
+    return df.agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()]).first().asDict()
+
+
 @dataclass
 class Check:
     """A named check bound to a relation, with its severity."""

@@ -31,10 +31,11 @@ from staymart.plans.checks import bind_checks
 from staymart.plans.dimensions import hosts_contract_problems
 from staymart.plans.quarantine import judge_sources, kept_sources
 from staymart.plans.reviews import FRESHNESS_AS_OF, FRESHNESS_WARN_SECONDS, source_freshness
+from staymart.plans.upkeep import refresh_mart
 from staymart.session import join_path, new_work_dir, table_path
 from staymart.sources.raw import read_calendar, read_source, require_raw_schemas
 from staymart.sources.schemas import SchemaMismatch
-from staymart.sources.tables import audit_log, read_current, replace_table
+from staymart.sources.tables import audit_log, latest_version_path, read_current, read_table, replace_table
 
 REPORT_DDL = "step string, relation string, rows bigint, status string, detail string, seconds double"
 
@@ -153,7 +154,10 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         sources |= kept_sources(judged)
 
     # 2. Calendar seed, replaced as a whole.
-    replace_table(read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1), path("full_moon_calendar"))
+    moons = read_calendar(spark, table_path(root, "full_moon_dates")).coalesce(1)
+    known = latest_version_path(spark, path("full_moon_calendar"))
+    same_moons = known is not None and read_table(spark, known).exceptAll(moons).union(moons.exceptAll(read_table(spark, known))).isEmpty()
+    replace_table(moons, path("full_moon_calendar"))
     head.append(("seed", "full_moon_calendar", read_current(spark, path("full_moon_calendar")).count(), "built", ""))
 
     # 3. Freshness of the review source; reported, never blocking.
@@ -207,9 +211,17 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
     # 5. The fact's checks (they also read the listing dimension) and the mart.
     tail = _Steps()
     run_relation_checks("fct_reviews", tail)
-    if build_model("mart_fullmoon_reviews", lambda: flag_full_moon(
-            read_fact(spark, path("fct_reviews")), read_current(spark, path("full_moon_calendar"))), tail):
-        pass
+    mart = path("mart_fullmoon_reviews")
+    if blocked("mart_fullmoon_reviews"):
+        tail.append(("model", "mart_fullmoon_reviews", None, "skipped", "upstream check failed"))
+    else:
+        moons = read_current(spark, path("full_moon_calendar"))
+        if same_moons:
+            refresh_mart(spark, path("fct_reviews"), moons, mart)
+        else:
+            write_fact(flag_full_moon(read_fact(spark, path("fct_reviews")), moons), mart)
+        tail.append(("model", "mart_fullmoon_reviews", read_fact(spark, mart).count(), "built", ""))
+        built.append("mart_fullmoon_reviews")
 
     # 6. Audit rows for the built models.
     audit_log(spark, path("audit_log"), sorted(built), run_at or dt.datetime.now())

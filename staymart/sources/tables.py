@@ -51,6 +51,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly in a folder."""
+    fs, jpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def replace_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Replace a table with a full result, as a new version; returns its folder."""
     return write_version(df, base, None, partition_by)
