@@ -69,6 +69,7 @@ def in_blocks(df: DataFrame, column: str, most: int = BLOCK_ITEMS) -> DataFrame:
                            whole(pa.array(np.bincount(codes, minlength=len(found.dictionary))), "times")]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
                 block += 1
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(gather, schema)
 

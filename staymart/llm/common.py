@@ -63,6 +63,8 @@ def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[dict], dic
             for at in range(0, batch.num_rows, rows):
                 out = apply(batch.slice(at, rows).to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in out_schema], schema=out_schema)
+                del out
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -143,7 +143,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema if f.name != "links")
     ddl += ", n_links long, n_best long, count_sum long"
     schema = arrow_schema(ddl)
-    blocks = saved(in_blocks(aligned, "links"), "link-blocks")
+    blocks = saved(in_blocks(aligned, "links", most=500_000), "link-blocks")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ PIECE_BPE = "piece_bpe_32k.model"
 
 # Memory for the ids of words that a Python worker remembers, over all tasks it
 # runs, and what one word takes besides its text and ids.
-REMEMBERED_BYTES = 48_000_000
+REMEMBERED_BYTES = 64_000_000
 WORD_BYTES = 200
 
 START = "\0"
@@ -53,18 +53,26 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 class KnownWords(dict):
-    """Ids of words; forgets all of them when they take more than their share of memory."""
+    """Ids of words. When they take more than their share of memory, only those
+    that are soon met again stay."""
 
-    held = 0
+    def __init__(self):
+        self.held, self.older = 0, {}
 
-    def learn(self, words: list[str], ids: list[bytes]) -> None:
-        self.update(zip(words, ids))
-        self.held += WORD_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
-
-    def make_room(self) -> None:
+    def missing(self, words: set[str]) -> set[str]:
+        """The words whose ids are not known; room is made for them first."""
         if self.held > REMEMBERED_BYTES:
+            self.older = dict(self)
             self.clear()
             self.held = 0
+        new = words.difference(self)
+        again = [word for word in new if word in self.older]
+        self.learn(again, [self.older[word] for word in again])
+        return new.difference(again)
+
+    def learn(self, words: list[str], ids: list[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.held += WORD_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
 
 class WordEncoder:
@@ -126,8 +134,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._cut(text) for text in texts]
-        self.known.make_room()
-        new = set().union(*filter(None, split)).difference(self.known)
+        new = self.known.missing(set().union(*filter(None, split)))
         if self.merges_alone:
             plain = [match for match in map(PLAIN_WORD.fullmatch, new) if match]
             words = [match.string for match in plain]
@@ -140,8 +147,8 @@ class WordEncoder:
             word = np.array(found.word_ids, "i8")
             ends = (4 * np.searchsorted(word, np.arange(len(new) + 1))).tolist()
             self.known.learn(new, [raw[start:end] for start, end in zip(ends, ends[1:])])
-        known = self.known
-        return [self._ids(text) if keys is None else b"".join([known[key] for key in keys])
+        known = self.known.__getitem__
+        return [self._ids(text) if keys is None else b"".join(map(known, keys))
                 for text, keys in zip(texts, split)]
 
     def token_bytes(self) -> list[bytes]:
@@ -180,9 +187,8 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        self.known.make_room()
         split = [SPACED_WORD.findall(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
+        new = list(self.known.missing(set().union(*split)))
         if new:
             self.known.learn(new, self._ids(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
