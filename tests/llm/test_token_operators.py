@@ -2,7 +2,6 @@
 
 import hashlib
 import heapq
-import os
 from collections import Counter
 
 import numpy as np
