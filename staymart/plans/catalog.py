@@ -16,7 +16,6 @@ from staymart.plans.checks import MIN_LISTINGS, ROOM_TYPES, SENTIMENTS, SUPERHOS
 from staymart.plans.common import DIM_HOSTS_CTE, DIM_LISTINGS_CTE, dim_hosts, dim_listings, fact, raw
 from staymart.session import join_path, new_work_dir, table_path
 from staymart.sources.footers import date_ranges
-from staymart.sources.tables import store_failures
 
 SOURCES = ["hosts", "listings", "reviews", "listing_extracts", "host_extracts", "full_moon_dates"]
 
