@@ -56,11 +56,12 @@ def word_blocks(docs: DataFrame, pattern: str, buckets: int, most: int = BLOCK_W
     store the result before using it more than once.
     """
     schema = "block long, doc_ids array<long>, sizes array<int>, codes binary, places binary, lists array<binary>"
+    form = arrow_schema(schema)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        find, form = regex.compile(pattern).findall, arrow_schema(schema)
+        find = regex.compile(pattern).findall
         block = TaskContext.get().partitionId() << 32
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
@@ -114,13 +115,14 @@ def encode_lists(blocks: DataFrame, ranks: str) -> DataFrame:
     bucket at a time.
     """
     schema = "block long, bucket int, ids binary"
+    form = arrow_schema(schema)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         # a word is merged as it is, so this pattern takes all of it
         encoding = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(ranks), special_tokens={})
-        form, known, current = arrow_schema(schema), {}, None
+        known, current = {}, None
         for batch in batches:
             ids = []
             for bucket, words in zip(batch["bucket"].to_pylist(), batch["words"]):
