@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.blocks import packed, unpacked
-from staymart.llm.common import arrow_schema, read_documents, saved, texts
+from staymart.llm.common import arrow_schema, read_documents, saved_in_buckets, texts
 from staymart.llm.tokens import BYTE_RANKS, tokenizer_file
 
 # How this vocabulary's texts are cut before merging.
@@ -31,6 +31,8 @@ TOKENS = "doc_id long, vocabulary string, ids array<int>"
 # Words of a block, and groups by hash into which the distinct words of a corpus are dealt.
 BLOCK_WORDS = 4_000_000
 BUCKETS = 1024
+# Spark's own limit for the buckets of a table.
+MOST_PARTS = 100_000
 # Closes the ids of a word; no vocabulary has this id.
 WORD_END = 2**32 - 1
 
@@ -148,7 +150,9 @@ def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, buckets: i
     of one of the ``buckets`` have to fit in a task's memory.
     """
     schema = arrow_schema(TOKENS)
-    blocks = saved(word_blocks(docs, pattern, buckets), "word-blocks")
+    numbered = word_blocks(docs, pattern, buckets)
+    parts = min(max(numbered.rdd.getNumPartitions(), 1), MOST_PARTS)
+    blocks = saved_in_buckets(numbered, "word-blocks", "block", parts)
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +179,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, buckets: i
                     columns = [doc_ids, pa.array([ranks] * len(doc_ids)), listed.cast(schema.field("ids").type)]
                     yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    found = encode_lists(blocks, ranks).groupBy("block").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))
+    found = encode_lists(blocks, ranks).repartition(parts, "block").groupBy("block").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))
     return blocks.drop("lists").join(found, "block").mapInArrow(reassemble, TOKENS)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.session import new_work_dir, table_path
+from staymart.session import join_path, new_work_dir, table_path
 
 # ASCII white space, at which words are split: [\x20\x09-\x0D].
 SPACE = b" \t\n\x0b\x0c\r"
@@ -45,6 +46,20 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_in_buckets(df: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like ``saved``, with the rows in buckets by a column's hash.
+
+    A join on that column then shuffles only the other side, if that has as many
+    partitions. Spark reads buckets through its catalog alone; the entry made
+    for this is dropped at once, and the files stay.
+    """
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).option("path", join_path(new_work_dir(spark, label), "rows")).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[dict], dict]], rows: int = 256,
              remember: bool = False) -> DataFrame:
     """Apply a function from columns (lists of values) to columns.
