@@ -220,6 +220,41 @@ def test_personal_data_spans(spark, empty):
     assert not any(got[7][kind] for kind in personal_data.PATTERNS) and personal_data.find_personal_data(empty).count() == 0
 
 
+def plain_base_spans(text):
+    """The four fixed kinds, with the plain forms of their patterns and a loop."""
+    def luhn(number):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    count = lambda value: len(re.sub("[^0-9]", "", value))
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= count(v) <= 19 and luhn(re.sub("[^0-9]", "", v))),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= count(v) <= 15)}
+    return {kind: [m.span() for m in re.finditer(pattern, text) if valid(m[0])] for kind, (pattern, valid) in rules.items()}
+
+
+def test_fixed_kinds_of_personal_data_equal_a_plain_search(spark):
+    # made-up strings of the characters that the patterns turn on
+    pieces = ["1", "22", "4539148803436467", "4539 1488 0343 6467", " ", "-", ".", "+", "@", "a", "é", "😀", "(", "1.2.3.4", "x@y.z", "\n", "  "]
+    made = [(i, "".join(random.Random(i).choices(pieces, k=60))) for i in range(400)]
+    made.append((400, "12 1.2.3.4 " * 50_000))  # a very long text full of numbers
+    got = {r.doc_id: r for r in personal_data.find_personal_data(frame(spark, made)).collect()}
+    for i, text in made:
+        assert {kind: [tuple(s) for s in got[i][kind]] for kind in personal_data.BASE_KINDS} == plain_base_spans(text), text[:200]
+
+
+def test_personal_data_without_a_fixed_form(spark):
+    # made-up people, places and secrets
+    said = {"credential": ["Winter2024", "QwErTyUiOpAs", "ab1.cd2!ef3"], "person": ["Maria Schmidt", "Peter J. Miller"],
+            "address": ["12 Old Mill Road, London", "Gartenstraße 5, Berlin"], "national_number": ["123-45-6789"]}
+    text = ("password = Winter2024, API_KEY: 'QwErTyUiOpAs' and the token is ab1.cd2!ef3. My name is Maria Schmidt, and Mr. Peter J. Miller "
+            "lives at 12 Old Mill Road, London and also lives in Gartenstraße 5, Berlin. SSN: 123-45-6789.")
+    clean = [(i, f"{prose(i, 30)} The key is here. Victoria Street was closed in 1999-12-3. {prose(i + 50, 9)}") for i in range(2, 30)]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(frame(spark, [(1, text), *clean])).collect()}
+    assert {kind: [text[s.start:s.end] for s in got[1][kind]] for kind in said} == said
+    assert not any(got[i][kind] for i, _ in clean for kind in said)
+
+
 def test_conversations_are_read_back_exactly(spark):
     # made-up turns, some of which quote control strings
     turns = [(1, 0, "user", "<|end|> \\<|"), (1, 1, "assistant", "a<\\|b\\"), (1, 2, "assistant", None), (1, 3, "user", "|x"),
