@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from staymart.session import new_work_dir
+from staymart.sources.tables import read_table, replace_table, store_failures
+
+
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
@@ -32,16 +36,22 @@ def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
             .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a table of their own, whose size Spark knows when it plans a join."""
+    spark = rows.sparkSession
+    return read_table(spark, replace_table(rows, new_work_dir(spark, "check_keys")), rows.schema)
+
+
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-NULL key names no parent row.
 
-    Distinct child keys are anti-joined with the parent keys first; the
-    (usually few) orphan keys then select the child rows, so the child table
-    is never shuffled against the full parent.
+    Distinct child keys are anti-joined with the parent keys first, and the
+    orphan keys are stored. Spark then knows how few they usually are and looks
+    them up while it reads the child table, which is neither shuffled nor sorted.
     """
     child_keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_k")).distinct()
     parent_keys = parent.select(F.col(field_name).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = child_keys.join(parent_keys, "_k", "left_anti")
+    orphans = _stored(child_keys.join(parent_keys, "_k", "left_anti"))
     return child.withColumn("_k", F.col(col)).join(orphans, "_k", "left_semi").drop("_k")
 
 
@@ -178,8 +188,6 @@ def run_checks(spark: SparkSession, checks: list[Check], failures_dir: str | Non
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from staymart.sources.tables import store_failures
-
     selected = [c for c in checks if relation is None or c.relation == relation]
 
     def run_one(chk: Check) -> tuple:
