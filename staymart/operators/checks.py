@@ -76,15 +76,15 @@ def check_no_nulls(df: DataFrame) -> DataFrame:
 def check_temporal_order(parent: DataFrame, child: DataFrame, key: str, created: str, event: str) -> DataFrame:
     """Joined pairs whose child event is at or before the parent's creation.
 
-    An inner equi-join on the key in which hot keys of the child side (a
-    listing with a large share of all reviews) are salted across tasks. Rows
-    with a NULL time cannot violate and are filtered first.
+    Parents created no earlier than their first event are found and stored
+    first. They are usually few, so that Spark looks them up while it reads the
+    child table. Rows with a NULL time cannot violate and are filtered first.
     """
-    from staymart.operators.joins import skew_safe_join
-
     p = parent.where(F.col(created).isNotNull())
     c = child.where(F.col(event).isNotNull())
-    return skew_safe_join(c, p, key, "inner").where(F.col(created) >= F.col(event))
+    first = c.groupBy(key).agg(F.min(event).alias("_first"))
+    late = _stored(p.join(first, key).where(F.col(created) >= F.col("_first")).select(*p.columns))
+    return c.join(late, key).where(F.col(created) >= F.col(event))
 
 
 def check_equal_row_count(df: DataFrame, other: DataFrame) -> DataFrame:

@@ -110,3 +110,20 @@ def test_freshness_boundary(spark):
     none = spark.createDataFrame([(None,)], "date timestamp_ntz")
     row = source_freshness(none, "date", as_of, 3600).first()
     assert row.max_loaded_at is None and row.age_seconds is None and row.status == "warn"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_checks_across_tables_neither_shuffle_nor_sort_the_large_one(spark):
+    # made-up events: most belong to parent 1, one to no parent, one comes before its parent
+    parents = spark.createDataFrame([(1, 0), (2, 3_000_000)], "k long, created long")
+    events = spark.range(1, 3_000_001).select(F.when(F.col("id") == 7, 9).when(F.col("id") == 8, 2).otherwise(1).cast("long").alias("k"),
+                                              F.col("id").alias("event"))
+    orphans = q.check_relationships(events, "k", parents, "k")
+    early = q.check_temporal_order(parents, events, "k", "created", "event")
+    assert [tuple(r) for r in orphans.collect()] == [(9, 7)]
+    assert [tuple(r) for r in early.collect()] == [(2, 8, 3_000_000)]
+    for found in (orphans, early):
+        assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
