@@ -66,7 +66,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     from their own content on the large side, and the small side's rows of
     those keys are copied once per salt; all other rows keep salt 0. The
     join on (key, salt) then gives exactly the rows of the plain join, with
-    no task receiving more than ``1 / salts`` of a hot key's rows.
+    no task receiving more than ``1 / salts`` of a hot key's rows. Tasks keep
+    only their part of the small side in memory; the large side is not sorted.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
@@ -82,4 +83,4 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                                         .otherwise(F.array(F.lit(0)))))
          .drop("_hot_key", "_hot"))
-    return b.join(s, [key, "_salt"], how).drop("_salt")
+    return b.join(s.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")

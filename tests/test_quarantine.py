@@ -38,6 +38,16 @@ def test_a_rejected_host_takes_its_listings_and_their_reviews_along(spark):
         ("Dan", []), ("Dan", [])]
 
 
+def test_judging_reviews_does_not_sort_them(spark):
+    # made-up reviews, all of one listing
+    reviews = spark.range(1_000_000).selectExpr("1L AS listing_id", "TIMESTAMP_NTZ '2025-02-01 00:00:00' AS date", "'Ana' AS reviewer_name",
+                                                "CAST(id AS STRING) AS comments", "'positive' AS sentiment")
+    listings = spark.range(2_000_000).selectExpr("id AS listing_id", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS created_at")
+    judged = judge_reviews(reviews, listings, SENTIMENTS)
+    assert "SortMergeJoin" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert judged.where("size(reasons) = 0").count() == 1_000_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_kept_and_set_aside_rows_equal_the_reference_sql(spark, scale):
     assert_same_rows(quarantine_failing_rows(spark, data_root(scale)), duck(data_root(scale)), QUARANTINE_FAILING_ROWS_SQL)
