@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def with_partition(df: DataFrame, time_col: str = "review_date") -> DataFrame:
+    """Rows with their month, brought together by month for writing."""
     return df.withColumn(PARTITION_COLUMN, F.trunc(F.col(time_col), "month")).hint("rebalance", PARTITION_COLUMN)
 
 
@@ -46,9 +49,10 @@ def _new_folder(path: str, prefix: str, kind: str) -> str:
     return join_path(path, f"{prefix}={time}-{kind}~{uuid.uuid4().hex[:12]}")
 
 
-def _write_load(df: DataFrame, path: str, kind: str) -> str:
+def _write_load(df: DataFrame, path: str, kind: str, by_month: bool = False) -> str:
     folder = _new_folder(path, LOAD_COLUMN, kind)
-    with_partition(df).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+    rows = df.withColumn(PARTITION_COLUMN, F.trunc("review_date", "month")) if by_month else with_partition(df)
+    rows.write.partitionBy(PARTITION_COLUMN).parquet(folder)
     return folder
 
 
@@ -78,13 +82,30 @@ def committed_loads(spark: SparkSession, path: str) -> list[str]:
     return [join_path(path, name) for name in _stored(spark, path)[0]]
 
 
-def write_fact(df: DataFrame, path: str) -> str:
-    """Create the fact from scratch with these rows; readers switch to them when the load is complete."""
-    return _write_load(df, path, FULL)
+def write_fact(df: DataFrame, path: str, by_month: bool = False) -> str:
+    """Create the fact from scratch with these rows; readers switch to them when the load is complete.
+
+    ``by_month`` says that the rows have been brought together by month already.
+    """
+    return _write_load(df, path, FULL, by_month)
+
+
+def derive_fact(spark: SparkSession, source: str, path: str, change: Callable[[DataFrame], DataFrame]) -> str:
+    """Create a table from the rows of a stored one; ``change`` may add columns.
+
+    The rows lie by month already, so they are not shuffled again. They are read
+    year by year: Spark sizes the tasks of a read by what it holds, which leaves
+    each task few rows to sort by month.
+    """
+    stored = read_fact_partitioned(spark, source)
+    year = F.year(PARTITION_COLUMN)
+    years = [row[0] for row in stored.select(year).distinct().collect()]  # bounded by the calendar
+    rows = reduce(DataFrame.union, [stored.where(year.eqNullSafe(F.lit(y).cast("int"))) for y in years] or [stored])
+    return write_fact(change(rows.drop(PARTITION_COLUMN)), path, by_month=True)
 
 
-def append_fact(df: DataFrame, path: str) -> None:
-    """Append rows as one load, all or nothing.
+def append_fact(df: DataFrame, path: str, by_month: bool = False) -> None:
+    """Append rows as one load, all or nothing; ``by_month`` as in ``write_fact``.
 
     Refuses columns that differ from the stored fact by name or type before
     anything is written.
@@ -95,7 +116,7 @@ def append_fact(df: DataFrame, path: str) -> None:
         if problems:
             raise SchemaMismatch(f"append to {path} refused; columns differ: {problems}")
         df = df.select(*[c for c in stored.columns if c != PARTITION_COLUMN])
-    _write_load(df, path, MORE if stored is not None else FULL)
+    _write_load(df, path, MORE if stored is not None else FULL, by_month)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

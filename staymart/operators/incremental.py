@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists, newest_month, read_fact_partitioned
+from staymart.operators.facts import PARTITION_COLUMN, append_fact, fact_exists, newest_month, read_fact_partitioned, with_partition
 from staymart.functions.columns import whole_seconds_between
 from staymart.operators.staging import review_fact
 
@@ -96,9 +96,10 @@ def replay_daily_loads(spark: SparkSession, arrivals: DataFrame, target: str) ->
     arrivals = arrivals if initial is None else arrivals.where(F.col("date") > ts_literal(initial))
     marked = with_load_marks(arrivals, initial)
     selected = marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
-    new_rows = review_fact(selected.select("listing_id", "date", "reviewer_name", "comments", "sentiment"))
-    append_fact(new_rows, target)
-    return new_rows
+    selected = selected.select("listing_id", "date", "reviewer_name", "comments", "sentiment")
+    # keys are made after the rows have been moved, so that they aren't moved themselves
+    append_fact(review_fact(with_partition(selected, "date")), target, by_month=True)
+    return review_fact(selected)
 
 
 def skipped_by_daily_loads(arrivals: DataFrame) -> DataFrame:

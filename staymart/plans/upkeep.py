@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators import incremental as inc
-from staymart.operators.facts import (PARTITION_COLUMN, TARGET_FILE_BYTES, append_fact, compact_fact, fact_exists, month_files, read_fact,
+from staymart.operators.facts import (PARTITION_COLUMN, TARGET_FILE_BYTES, append_fact, compact_fact, derive_fact, fact_exists, month_files,
                                       read_fact_partitioned, replace_months, write_fact)
 from staymart.operators.joins import FULL_MOON, flag_full_moon
 from staymart.operators.staging import review_fact
@@ -43,11 +43,14 @@ def review_fact_compaction(spark: SparkSession, root: str, target: str | None =
 def missing_reviews(reviews: DataFrame, stored: DataFrame) -> DataFrame:
     """Fact rows of the reviews whose key the stored fact lacks, repeats included.
 
-    Only keys are compared; the texts of the few missing ones are read afterwards.
+    The rows meet the stored keys once. Keys travel as 16 bytes, half of their
+    text, and tasks hold the stored keys only, not the reviews.
     """
     rows = review_fact(reviews)
-    missing = rows.select("review_id").distinct().join(stored.select("review_id").distinct(), "review_id", "left_anti")
-    return rows.join(missing, "review_id", "left_semi")
+    keyed = rows.withColumn("_key", F.unhex("review_id")).drop("review_id")
+    known = stored.select(F.unhex("review_id").alias("_key"))
+    missing = keyed.join(known.hint("shuffle_hash"), "_key", "left_anti")
+    return missing.withColumn("review_id", F.lower(F.hex("_key"))).select(*rows.columns)
 
 
 def recover_reviews(spark: SparkSession, reviews: DataFrame, target: str, start: dt.datetime | None = None,
@@ -79,7 +82,8 @@ def recover_skipped_reviews(spark: SparkSession, root: str, calendar_csv: str, w
     recover_reviews(spark, raw(spark, root, "reviews"), target, start, end)
     replace_table(read_calendar(spark, calendar_csv, "csv").coalesce(1), join_path(wh, "full_moon_calendar"))
     mart = join_path(wh, "mart_fullmoon_reviews")
-    write_fact(flag_full_moon(read_fact(spark, target), read_current(spark, join_path(wh, "full_moon_calendar"))), mart)
+    moons = read_current(spark, join_path(wh, "full_moon_calendar"))
+    derive_fact(spark, target, mart, lambda rows: flag_full_moon(rows, moons))
     months = read_fact_partitioned(spark, mart).groupBy(PARTITION_COLUMN).agg(
         F.count("*").alias("n"), F.count_if(F.col("is_full_moon") == FULL_MOON).alias("full_moon"))
     before = F.coalesce("loaded", F.lit(0))
@@ -94,7 +98,7 @@ def refresh_mart(spark: SparkSession, fact: str, moons: DataFrame, mart: str) ->
     Only such months are rebuilt; without any, nothing is written.
     """
     if not fact_exists(spark, mart):
-        write_fact(flag_full_moon(read_fact(spark, fact), moons), mart)
+        derive_fact(spark, fact, mart, lambda rows: flag_full_moon(rows, moons))
         return
     counts = [read_fact_partitioned(spark, path).groupBy(F.col(PARTITION_COLUMN).alias(f"{name}_month")).agg(F.count("*").alias(f"{name}_n"))
               for name, path in (("fact", fact), ("mart", mart))]

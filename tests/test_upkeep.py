@@ -108,3 +108,24 @@ def test_the_refreshed_mart_equals_one_built_anew(spark, scale):
 def test_compaction_reports_every_month_of_the_fact(spark):
     report = upkeep.review_fact_compaction(spark, data_root("sf0.001")).collect()
     assert all(row.files_after == 1 <= row.files_before and row.review_keys <= row.reviews for row in report) and len(report) > 12
+
+
+def test_a_table_derived_from_the_stored_fact_is_not_shuffled(spark, daily_fact, tmp_path):
+    facts.append_fact(review_fact(reviews(spark, [400])), daily_fact)
+    plans = []
+
+    def change(stored):
+        plans.append(stored._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    copy = str(tmp_path / "copy")
+    facts.derive_fact(spark, daily_fact, copy, change)
+    assert rows(spark, copy) == rows(spark, daily_fact)
+    assert "Exchange" not in plans[0]
+
+
+def test_missing_reviews_meet_the_stored_keys_once(spark, daily_fact):
+    missing = upkeep.missing_reviews(reviews(spark, [0, 3, 4]), facts.read_fact(spark, daily_fact))
+    assert sorted(map(str, missing.collect())) == sorted(map(str, review_fact(reviews(spark, [4])).collect()))
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
