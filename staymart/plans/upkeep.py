@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart.operators import incremental as inc
 from staymart.operators.facts import (PARTITION_COLUMN, TARGET_FILE_BYTES, append_fact, compact_fact, derive_fact, fact_exists, month_files,
-                                      read_fact_partitioned, replace_months, write_fact)
+                                      read_fact_partitioned, replace_months, with_partition, write_fact)
 from staymart.operators.joins import FULL_MOON, flag_full_moon
 from staymart.operators.staging import review_fact
 from staymart.plans.common import calendar, raw
@@ -125,7 +125,7 @@ def refresh_fullmoon_mart(spark: SparkSession, root: str, since: dt.datetime = R
     fact, mart = join_path(wh, "fct_reviews"), join_path(wh, "mart_fullmoon_reviews")
     reviews, landed = raw(spark, root, "reviews"), F.col("loaded_at") >= inc.ts_literal(since)
     if not fact_exists(spark, fact):
-        write_fact(review_fact(reviews.where(~landed)), fact)
+        write_fact(review_fact(with_partition(reviews.where(~landed), "date")), fact, by_month=True)  # keys are made after the move
         refresh_mart(spark, fact, calendar(spark, root), mart)
         append_fact(review_fact(reviews.where(landed)), fact)
     before = read_fact_partitioned(spark, mart).groupBy(PARTITION_COLUMN).count().collect()  # one row for each month
