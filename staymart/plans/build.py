@@ -24,7 +24,7 @@ from staymart.operators import checks as q
 from staymart.operators import history as h
 from staymart.operators import incremental as inc
 from staymart.operators.aggregates import avg_price_by_room_type
-from staymart.operators.facts import fact_exists, read_fact, write_fact
+from staymart.operators.facts import derive_fact, fact_exists, read_fact, write_fact
 from staymart.operators.joins import flag_full_moon, listings_with_hosts
 from staymart.operators.staging import cleanse_hosts, cleanse_listings, review_fact, unreadable_prices
 from staymart.plans.checks import bind_checks
@@ -219,7 +219,7 @@ def daily_build(spark: SparkSession, root: str, warehouse: str | None = None,
         if same_moons:
             refresh_mart(spark, path("fct_reviews"), moons, mart)
         else:
-            write_fact(flag_full_moon(read_fact(spark, path("fct_reviews")), moons), mart)
+            derive_fact(spark, path("fct_reviews"), mart, lambda rows: flag_full_moon(rows, moons))
         tail.append(("model", "mart_fullmoon_reviews", read_fact(spark, mart).count(), "built", ""))
         built.append("mart_fullmoon_reviews")
 
