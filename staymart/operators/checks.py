@@ -19,6 +19,9 @@ from pyspark.sql.types import DecimalType, StructType
 from staymart.session import new_work_dir
 from staymart.sources.tables import read_table, replace_table, store_failures
 
+# So many keys without a parent take some 20 MB in each executor.
+SENT_KEYS = 1_000_000
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
@@ -45,13 +48,16 @@ def _stored(rows: DataFrame) -> DataFrame:
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-NULL key names no parent row.
 
-    Distinct child keys are anti-joined with the parent keys first, and the
-    orphan keys are stored. Spark then knows how few they usually are and looks
-    them up while it reads the child table, which is neither shuffled nor sorted.
+    The keys of both tables are grouped together first, and those that only the
+    child has are stored. Up to ``SENT_KEYS`` of them are sent to every task and
+    looked up while it reads the child table, which is neither shuffled nor sorted.
     """
-    child_keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_k")).distinct()
-    parent_keys = parent.select(F.col(field_name).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = _stored(child_keys.join(parent_keys, "_k", "left_anti"))
+    child_keys = child.select(F.col(col).alias("_k"), F.lit(False).alias("_known"))
+    parent_keys = parent.select(F.col(field_name).alias("_k"), F.lit(True).alias("_known"))
+    keys = child_keys.unionByName(parent_keys).where(F.col("_k").isNotNull())
+    orphans = _stored(keys.groupBy("_k").agg(F.bool_or("_known").alias("_known")).where(~F.col("_known")).select("_k"))
+    if orphans.count() <= SENT_KEYS:
+        orphans = F.broadcast(orphans)
     return child.withColumn("_k", F.col(col)).join(orphans, "_k", "left_semi").drop("_k")
 
 

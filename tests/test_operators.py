@@ -127,3 +127,16 @@ def test_checks_across_tables_neither_shuffle_nor_sort_the_large_one(spark):
     assert [tuple(r) for r in early.collect()] == [(2, 8, 3_000_000)]
     for found in (orphans, early):
         assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
+
+
+def test_keys_without_a_parent_are_sent_to_the_child_rows_whatever_spark_thinks_of_their_size(spark):
+    child = spark.createDataFrame([(1, "a"), (9, "b"), (9, "b"), (None, "c")], "k long, row string")
+    parents = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orphans = q.check_relationships(child, "k", parents, "k")
+        assert [tuple(r) for r in orphans.collect()] == [(9, "b"), (9, "b")]
+        assert "SortMergeJoin" not in plan_of(orphans)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
