@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from staymart.llm import blocks, byte_pairs, conversation_repair, token_alignment
+from staymart.llm import blocks, byte_pairs, conversation_repair, token_alignment, tokens
 from staymart.llm.tokens import BYTE_BPE, BYTE_RANKS, PIECE_BPE, WORD_BPE, encoder, piece_encoder, tokenizer_file
 
 # Made up for these tests: contractions, runs of white space, several scripts, names of special tokens.
@@ -64,6 +64,15 @@ def test_word_by_word_encoding_gives_the_ids_of_the_library(name):
         assert encoder(tokenizer_file(name), plain).encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_plain_words_are_merged_without_the_whole_tokenizer(name):
+    encode = tokens.WordEncoder(tokenizer_file(name))
+    keys = ["word", "Word,", "word$$$", "Stra\xDFe.###"] + ([] if encode.drops_space else ["\nWord", "\nword&&&"])
+    assert encode.merges_alone
+    assert [encode._merged(key) for key in keys] == [encode._ids(encode._written(key)) for key in keys]
+    assert [encode._merged(key) for key in ("", "it's", "a1", "\u4E2D", "<s>")] == [None] * 5
+
+
 def aligned_by_dictionary(text, first, second, a_bytes, b_bytes):
     """(ids of A, ids of B, groups, links) from dictionaries of end offsets."""
     if not text:
