@@ -16,6 +16,10 @@ SPACE = b" \t\n\x0b\x0c\r"
 # Lower-cases A-Z in UTF-8 bytes and leaves every other character alone.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Rows go to Python workers in batches of about so many bytes. Spark and the worker both hold a batch
+# whole, and ten thousand long texts or lists (Spark's own limit) are a large part of a worker's memory.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a Python worker remembers between tasks of one operator.
 _remembered: dict = {}
@@ -42,7 +46,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.parquet(path)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 

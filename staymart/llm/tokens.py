@@ -15,8 +15,8 @@ WORD_BPE = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_BPE = "piece_bpe_32k.model"
 
-# Memory for the ids of words that a Python worker remembers, over all tasks it
-# runs, and what one word takes besides its text and ids.
+# Memory for the ids of words that a Python worker remembers, over all tasks and
+# encoders it runs, and what one word takes besides its text and ids.
 REMEMBERED_BYTES = 64_000_000
 WORD_BYTES = 200
 
@@ -62,7 +62,7 @@ class KnownWords(dict):
 
     def missing(self, words: set[str]) -> set[str]:
         """The words whose ids are not known; room is made for them first."""
-        if self.held > REMEMBERED_BYTES:
+        if self.held > REMEMBERED_BYTES // max(1, len(remembered())):
             self.older = dict(self)
             self.clear()
             self.held = 0

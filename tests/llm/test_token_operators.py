@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from staymart.llm import blocks, byte_pairs, conversation_repair, token_alignment, tokens
+from staymart.llm import blocks, byte_pairs, common, conversation_repair, token_alignment, tokens
 from staymart.llm.tokens import BYTE_BPE, BYTE_RANKS, PIECE_BPE, WORD_BPE, encoder, piece_encoder, tokenizer_file
 
 # Made up for these tests: contractions, runs of white space, several scripts, names of special tokens.
@@ -73,6 +73,32 @@ def test_plain_words_are_merged_without_the_whole_tokenizer(name):
     assert [encode._merged(key) for key in ("", "it's", "a1", "\u4E2D", "<s>")] == [None] * 5
 
 
+def test_encoders_of_one_worker_share_the_memory_for_words(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 100_000)
+    monkeypatch.setattr(common, "_remembered", {})
+    encoders = [encoder(tokenizer_file(BYTE_BPE)), piece_encoder(tokenizer_file(PIECE_BPE))]
+    most = [0, 0]
+    for at in range(0, 3000, 50):
+        for k, encode in enumerate(encoders):
+            encode.encode([f" made{i}up" for i in range(at, at + 50)])
+            most[k] = max(most[k], encode.known.held)
+    assert max(most) < 70_000
+
+
+def test_python_workers_get_small_batches_of_long_rows(spark):
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    usual = spark.conf.get(common.BATCH_SETTING)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    found = common.saved(rows.mapInArrow(sizes, "size long"), "sizes").collect()
+    assert len(found) > 1 and max(row.size for row in found) < 2 * common.BATCH_BYTES
+    assert spark.conf.get(common.BATCH_SETTING) == usual
+
+
 def aligned_by_dictionary(text, first, second, a_bytes, b_bytes):
     """(ids of A, ids of B, groups, links) from dictionaries of end offsets."""
     if not text:
