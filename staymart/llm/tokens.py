@@ -25,6 +25,14 @@ START = "\0"
 OTHER_SPACE = re.compile("[" + START + "".join(c for c in map(chr, range(0x10000)) if c.isspace() and c not in " \n") + "]")
 # A plain word has letters up to U+00FF and then any of these marks: cut between the two by every vocabulary.
 MARKS = '.,;:!?)"#$%&*'
+LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha())
+PLAIN_WORD = re.compile(f"\n?[{LETTERS}]+[{re.escape(MARKS)}]*")
+# A token over one of the borders around and inside plain words, in UTF-8.
+OVER_BORDER = re.compile(
+    rb"(?:[A-Za-z]|\xC2[\xAA\xB5\xBA]|\xC3[\x80-\xBF]|\A[\x80-\xBF])[ \n%b]|[%b][ \n]|\n(?:[A-Za-z\xC3]|\xC2(?:[\xAA\xB5\xBA]|\Z))"
+    % (re.escape(MARKS).encode(), re.escape(MARKS).encode()))
+# Plain words that the model merges as one string.
+WORDS_AT_ONCE = 500
 # Spaces and the word behind them; spaces at the end of a text belong to its last word.
 SPACED_WORD = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 
@@ -69,7 +77,8 @@ class KnownWords(dict):
         new = words.difference(self)
         again = [word for word in new if word in self.older]
         self.learn(again, [self.older[word] for word in again])
-        return new.difference(again)
+        new.difference_update(again)
+        return new
 
     def learn(self, words: list[str], ids: list[bytes]) -> None:
         self.update(zip(words, ids))
@@ -87,17 +96,20 @@ class WordEncoder:
     def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) if special and not plain else r"(?!)")
         self.drops_space = self._ids("a  b") == self._ids("a b")
         self.known = KnownWords()
+        self.model_alone = Tokenizer(self.tokenizer.model)
         self.merge, self.marks = self.tokenizer.model.tokenize, {}
         self.character = dict(enumerate(byte_characters()))
         self.space, self.line_feed = self.character[ord(" ")], self.character[ord("\n")]
         probe = ["Stra\xDFe", "\xC9t\xE9.", 'Word",', "word.###", "word$%&*"] + ([] if self.drops_space else ["\nWord", "\nStra\xDFe!"])
         self.merges_alone = all(self._merged(key) == self._ids(self._written(key)) for key in probe)
+        self.starts_word = self._word_starts() if self.merges_alone and not self.drops_space else None
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -143,6 +155,23 @@ class WordEncoder:
             ids = self._part(self.line_feed) + ids
         return ids + self._part(marks) if marks else ids
 
+    def _word_starts(self) -> np.ndarray | None:
+        """For each id, whether its token starts with a space or line feed; None if
+        plain words merge differently in one string than alone."""
+        model, tokens = self.tokenizer.model, self.token_bytes()
+        if model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix or any(map(OVER_BORDER.search, tokens)):
+            return None
+        return np.array([token[:1] in (b" ", b"\n") for token in tokens])
+
+    def _merged_together(self, keys: list[str]) -> list[bytes]:
+        """Ids of plain words: no token crosses their borders, so many words merge as one string."""
+        strings = [(" " + " ".join(keys[at:at + WORDS_AT_ONCE])).replace(" \n", "\n").encode().decode("latin-1").translate(self.character)
+                   for at in range(0, len(keys), WORDS_AT_ONCE)]
+        ids = np.concatenate([np.array(found.ids, "<u4") for found in self.model_alone.encode_batch_fast(strings, add_special_tokens=False)])
+        starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in zip(starts, [*starts[1:], len(raw)], strict=True)]
+
     def _part(self, marks: str) -> bytes:
         if marks not in self.marks:
             self.marks[marks] = array("I", [token.id for token in self.merge(marks)]).tobytes()
@@ -151,7 +180,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._cut(text) for text in texts]
         new = self.known.missing(set().union(*filter(None, split)))
-        if self.merges_alone:
+        if self.starts_word is not None:
+            plain = list(filter(PLAIN_WORD.fullmatch, new))
+            if plain:
+                self.known.learn(plain, self._merged_together(plain))
+                new.difference_update(plain)
+        elif self.merges_alone:
             merged = {key: ids for key in new if (ids := self._merged(key)) is not None}
             self.known.learn(list(merged), list(merged.values()))
             new.difference_update(merged)

@@ -73,6 +73,22 @@ def test_plain_words_are_merged_without_the_whole_tokenizer(name):
     assert [encode._merged(key) for key in ("", "it's", "a1", "\u4E2D", "<s>")] == [None] * 5
 
 
+def test_many_new_words_are_merged_as_one_string():
+    encode = tokens.WordEncoder(tokenizer_file(BYTE_BPE))
+    keys = [line + word + marks for line in ("", "\n") for word in ("a", "Word", "Stra\xDFe", "\xAA\xB5\xBA", "\xFF\xC9t\xE9", "x" * 300)
+            for marks in ("", ".", '",', *tokens.MARKS, "###", "$%&*")] * 12
+    assert len(keys) > 2 * tokens.WORDS_AT_ONCE
+    assert all(map(tokens.PLAIN_WORD.fullmatch, keys))
+    assert encode._merged_together(keys) == [encode._ids(encode._written(key)) for key in keys]
+    assert not any(map(tokens.PLAIN_WORD.fullmatch, ("", "\n", "it's", "a1", "\xD7", "\u4E2D", "<s>", "\0a")))
+
+
+def test_tokens_over_word_borders_are_found():
+    over = ["a b", "a ", "a.", "\xE9,", "\nA", "\n\xE9", ". ", "*\n"]
+    within = [" a", " .", "\n", "\n\n", "\n\xA0", "...", "ab", "\xE9t", "\u2026."]
+    assert [bool(tokens.OVER_BORDER.search(token.encode())) for token in over + within] == [True] * len(over) + [False] * len(within)
+
+
 def test_encoders_of_one_worker_share_the_memory_for_words(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 100_000)
     monkeypatch.setattr(common, "_remembered", {})
