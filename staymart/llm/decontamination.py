@@ -19,6 +19,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ PASSAGES_AT_ONCE = 1_000
 HELD = 0.3
 SURE, LIKELY = 0.8, 0.5
 ANSWER_WORDS = 6
-TERMS_IN_BLOCK = 4096
+# Blocks of sums below half a megabyte: the driver's JVM gives larger arrays regions of their own and grows for them.
+TERMS_IN_BLOCK = 200
 
 
 def words_of(text: str) -> list[bytes]:
@@ -59,7 +61,9 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> Counter:
         return count
 
     counts = map_rows(docs, "word binary, n long", make, rows=5_000).groupBy("word").agg(F.sum("n").alias("n"))
-    return Counter({bytes(row.word): row.n for row in counts.collect()})
+    found = Counter({bytes(row.word): row.n for row in counts.collect()})
+    sent.destroy()
+    return found
 
 
 def parts_of(words: list[bytes]) -> list[tuple[int, list[bytes]]]:
@@ -88,7 +92,9 @@ def gram_product(vectors: DataFrame, n_terms: int, right: np.ndarray) -> np.ndar
 
     right_columns = right.shape[1]
     schema = "block long, total binary"
-    blocks = vectors.mapInPandas(partial, schema).groupBy("block").applyInPandas(add, schema).collect()
+    sums = vectors.mapInPandas(partial, schema).repartition(-(-n_terms // TERMS_IN_BLOCK), "block").groupBy("block").applyInPandas(add, schema)
+    blocks = sums.collect()
+    sent.destroy()
     return np.concatenate([np.frombuffer(row.total).reshape(-1, right_columns) for row in sorted(blocks, key=lambda row: row.block)])
 
 
@@ -141,14 +147,13 @@ def latent_space(spark: SparkSession, parts: list[list[bytes]], columns: dict[by
     return own, coordinates.astype("f4"), latent.astype("f4"), lengths
 
 
-def passages_like(docs: DataFrame, parts: list[tuple[int, int, int]], columns: dict[bytes, int],
-                  weights: np.ndarray, spaces: list[tuple]) -> DataFrame:
+def passages_like(docs: DataFrame, sent: Broadcast) -> DataFrame:
     """(doc_id, item, cosine, passage) for passages near a part of an item.
 
-    ``parts`` has the item, the item's length and the part's first word. A
-    passage comes with the words around it, as many as the whole item may take.
+    ``sent`` has the parts (item, the item's length and the part's first word),
+    the column and weight of each word, and the latent spaces. A passage comes
+    with the words around it, as many as the whole item may take.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((parts, columns, weights, spaces))
     half = PASSAGE // 2
 
     def make():
@@ -221,6 +226,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = benchmark.where("text is not null").select("item_id", "text", answer.cast("string").alias("answer"))
     schema = f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, cosine double, overlap double"
     n_docs, leaks, block, n_parts = docs.count(), spark.createDataFrame([], schema), [], 0
+    sent: list[Broadcast] = []  # in use until the result is saved
 
     def search(block: list) -> DataFrame:
         vocabulary = sorted({w for _, words, _ in block for w in words})
@@ -229,7 +235,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         weights = np.log((n_docs + 1) / (np.array([seen[w] for w in vocabulary]) + 1)) + 1
         parts = [(item, len(words), *part) for item, (_, words, _) in enumerate(block) for part in parts_of(words)]
         spaces = [latent_space(spark, [part[3] for part in parts[k:k + RANK]], columns, weights) for k in range(0, len(parts), RANK)]
-        return checked(passages_like(docs, [part[:3] for part in parts], columns, weights, spaces), block, schema)
+        sent.append(spark.sparkContext.broadcast(([part[:3] for part in parts], columns, weights, spaces)))
+        near = passages_like(docs, sent[-1])
+        sent.append(spark.sparkContext.broadcast(block))
+        return checked(near, sent[-1], schema)
 
     for row in rows.toLocalIterator():
         words = words_of(row.text)
@@ -241,12 +250,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             leaks, block, n_parts = leaks.unionByName(search(block)), [], 0
     leaks = leaks.unionByName(search(block)) if block else leaks
     best = F.max(F.struct("overlap", "cosine")).alias("best")
-    return saved(leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.cosine", "best.overlap"), "leaks")
+    found = saved(leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.cosine", "best.overlap"), "leaks")
+    for value in sent:
+        value.destroy()
+    return found
 
 
-def checked(near: DataFrame, block: list[tuple], schema: str) -> DataFrame:
-    """The candidates whose words agree in order."""
-    sent = near.sparkSession.sparkContext.broadcast(block)
+def checked(near: DataFrame, sent: Broadcast, schema: str) -> DataFrame:
+    """The candidates whose words agree in order; ``sent`` has the items."""
 
     def make():
         def check(rows: dict) -> dict:

@@ -172,6 +172,21 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(k, k * 37) for k in range(40)}
 
 
+def test_leak_search_frees_what_it_sent_to_tasks(spark, monkeypatch):
+    sent, context = [], type(spark.sparkContext)
+    send = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sent.append(send(self, value)) or sent[-1])
+    benchmark = spark.createDataFrame([(1, rare(5000, 40))], "item_id long, text string")
+    got = decontamination.find_leaks(frame(spark, [(k, f"{rare(k, 50)} {rare(5000, 40)}") for k in range(3)]), benchmark)
+    assert len(sent) >= 4 and not any(value._jbroadcast.isValid() for value in sent)
+    assert sorted(row.doc_id for row in got.collect()) == [0, 1, 2]
+
+
+def test_sums_collected_from_tasks_come_in_small_blocks():
+    width = decontamination.RANK + decontamination.EXTRA
+    assert 8 * width * decontamination.TERMS_IN_BLOCK < 1 << 19
+
+
 def test_an_item_that_many_documents_hold_is_found_in_all(spark):
     rows = [(k, f"{rare(k, 50)} {rare(5000, 36) if k % 3 == 0 else rare(k + 900, 36)} {rare(k + 500, 50)}") for k in range(150)]
     everyday = "it is what it was and that is all there is to it when all of us are in it"
