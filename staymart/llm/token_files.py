@@ -166,8 +166,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 files, local = file_system(path)
                 files.create_dir(local.rpartition("/")[0], recursive=True)
                 writer = TokenFileWriter(files.open_output_stream(local, compression=None), width)
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encode.encode(part["text"].to_pylist())):
                     writer.add(doc_id, ids + end)
         if writer is not None:

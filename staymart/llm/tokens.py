@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 from staymart.llm.common import remembered
 
@@ -20,9 +23,8 @@ PIECE_BPE = "piece_bpe_32k.model"
 REMEMBERED_BYTES = 64_000_000
 WORD_BYTES = 200
 
-START = "\0"
-# White space besides the space and the line feed, and ``START``: one set of characters, which is quick to search for.
-OTHER_SPACE = re.compile("[" + START + "".join(c for c in map(chr, range(0x10000)) if c.isspace() and c not in " \n") + "]")
+# White space outside ASCII, in UTF-8, each character as one number.
+WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x10000)) if c.isspace()]
 # A plain word has letters up to U+00FF and then any of these marks: cut between the two by every vocabulary.
 MARKS = '.,;:!?)"#$%&*'
 LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha())
@@ -31,10 +33,14 @@ PLAIN_WORD = re.compile(f"\n?[{LETTERS}]+[{re.escape(MARKS)}]*")
 OVER_BORDER = re.compile(
     rb"(?:[A-Za-z]|\xC2[\xAA\xB5\xBA]|\xC3[\x80-\xBF]|\A[\x80-\xBF])[ \n%b]|[%b][ \n]|\n(?:[A-Za-z\xC3]|\xC2(?:[\xAA\xB5\xBA]|\Z))"
     % (re.escape(MARKS).encode(), re.escape(MARKS).encode()))
+# For each byte of plain words in UTF-8 whether it is white space (0), a letter's (1) or a mark (2).
+KINDS = np.array([0 if byte in b" \n" else 2 if byte in MARKS.encode() else 1 for byte in range(256)])
+# How far the sign of a character at the end of a word is from its usual one.
+LAST = 0x200
 # Plain words that the model merges as one string.
 WORDS_AT_ONCE = 500
-# Spaces and the word behind them; spaces at the end of a text belong to its last word.
-SPACED_WORD = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
+# A plain word and the space or line feed before it.
+SPACED_PLAIN_WORD = re.compile(f"[ \n][{LETTERS}]+[{re.escape(MARKS)}]*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -85,6 +91,51 @@ class KnownWords(dict):
         self.held += WORD_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
 
+def content(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array of large strings or binaries, and where each value ends, after a 0."""
+    _, offsets, data = values.buffers()
+    ends = np.frombuffer(offsets, "i8")[values.offset:values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", "u1")[ends[0]:ends[-1]], ends - ends[0]
+
+
+def word_starts(data: np.ndarray, ends: np.ndarray, line_feeds: bool = True) -> np.ndarray:
+    """Where the words of some texts start, each with all white space before it.
+
+    That is at the start of a text and at each space (or line feed) behind a
+    character that is not white space.
+    """
+    starts = (data == 32) | (data == 10) if line_feeds else data == 32
+    starts[1:] &= data[:-1] > 32
+    wide = np.flatnonzero(starts[1:] & (data[:-1] >= 0x80)) + 1
+    if len(wide):
+        one, two, three = (data[wide - k].astype("i4") for k in (1, 2, 3))
+        two = two << 8 | one
+        starts[wide] = ~(np.isin(two, WIDE_SPACES) | np.isin(three << 16 | two, WIDE_SPACES))
+    starts[ends[:-1][np.diff(ends) > 0]] = True
+    return np.flatnonzero(starts)
+
+
+def encode_by_word(texts: list[str], starts: Callable[[np.ndarray, np.ndarray], np.ndarray], known: KnownWords,
+                   learn: Callable[[set[str]], None]) -> list[bytes]:
+    """Ids of texts, put together from those of their words.
+
+    ``starts`` says where words start; ``learn`` gets the ids of the words that are not known.
+    """
+    data, ends = content(pa.array(texts, pa.large_string()))
+    if not len(data):
+        return [b""] * len(texts)
+    at = starts(data, ends)
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data))), pa.py_buffer(data)).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = known.missing(set(distinct))
+    if new:
+        learn(new)
+    ids = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+    raw, after = content(ids)
+    whole, cuts = memoryview(raw), after[np.searchsorted(at, ends)].tolist()
+    return [bytes(whole[start:end]) for start, end in zip(cuts, cuts[1:])]
+
+
 class WordEncoder:
     """Encodes texts word by word with a remembered vocabulary.
 
@@ -99,42 +150,22 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) if special and not plain else r"(?!)")
         self.drops_space = self._ids("a  b") == self._ids("a b")
         self.known = KnownWords()
-        self.model_alone = Tokenizer(self.tokenizer.model)
         self.merge, self.marks = self.tokenizer.model.tokenize, {}
         self.character = dict(enumerate(byte_characters()))
+        self.signs = np.array([ord(c) for c in self.character.values()], "<u2")
         self.space, self.line_feed = self.character[ord(" ")], self.character[ord("\n")]
         probe = ["Stra\xDFe", "\xC9t\xE9.", 'Word",', "word.###", "word$%&*"] + ([] if self.drops_space else ["\nWord", "\nStra\xDFe!"])
         self.merges_alone = all(self._merged(key) == self._ids(self._written(key)) for key in probe)
-        self.starts_word = self._word_starts() if self.merges_alone and not self.drops_space else None
+        self.joint, self.starts_word = self._joint_model() if self.merges_alone else (None, None)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _cut(self, text: str) -> list[str] | None:
-        """Keys of the text's words in order; None if runs of white space make cuts unsafe.
-
-        A key is a word without the space before it. After a line feed it starts
-        with that line feed, and at the start of the text with ``START``.
-        """
-        if self.drops_space:
-            return text.replace("\n", " ").split(" ")
-        if OTHER_SPACE.search(text):
-            return None
-        text = (text[1:] if text[:1] == " " else START + text).replace("\n", " \n") + " "
-        # no key may be empty, a lone line feed or a lone start
-        if text[0] == " " or "  " in text or "\n " in text or text[:2] == START + " ":
-            return None
-        return text[:-1].split(" ")
-
     def _written(self, key: str) -> str:
-        """The stretch of text that a key stands for."""
-        if self.drops_space or key[0] == "\n":
-            return key
-        return key[1:] if key[0] == START else " " + key
+        """The stretch of text that a plain word stands for: a space precedes it unless a line feed does."""
+        return key if self.drops_space or key[0] == "\n" else " " + key
 
     def _merged(self, key: str) -> bytes | None:
         """Ids of a plain word, straight from the model's merges; None for any other word."""
@@ -155,22 +186,51 @@ class WordEncoder:
             ids = self._part(self.line_feed) + ids
         return ids + self._part(marks) if marks else ids
 
-    def _word_starts(self) -> np.ndarray | None:
-        """For each id, whether its token starts with a space or line feed; None if
-        plain words merge differently in one string than alone."""
-        model, tokens = self.tokenizer.model, self.token_bytes()
-        if model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix or any(map(OVER_BORDER.search, tokens)):
-            return None
-        return np.array([token[:1] in (b" ", b"\n") for token in tokens])
+    def _joint_model(self):
+        """A model that merges many plain words as one string, and for each id whether
+        its token starts a word there; None twice if tokens could cross the borders."""
+        from tokenizers import Tokenizer
+        from tokenizers.models import BPE
+
+        model, end = self.tokenizer.model, self.tokenizer.model.end_of_word_suffix
+        if model.ignore_merges or model.continuing_subword_prefix or model.unk_token or bool(end) != self.drops_space:
+            return None, None
+        if not end:
+            tokens = self.token_bytes()
+            if any(map(OVER_BORDER.search, tokens)):
+                return None, None
+            return Tokenizer(model), np.array([token[:1] in (b" ", b"\n") for token in tokens])
+
+        # A character at the end of a word gets a sign of its own, so the end needs no end of the string.
+        def signed(token: str) -> str:
+            return token[:-len(end) - 1] + chr(ord(token[-len(end) - 1]) + LAST) if token.endswith(end) and token != end else token
+
+        held = json.loads(self.tokenizer.to_str())["model"]
+        vocabulary = {signed(token): i for token, i in held["vocab"].items()}
+        if any(self.space in token[1:] or token[:1] == self.space and token[1:] for token in vocabulary):
+            return None, None
+        spaces = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        spaces[vocabulary[self.space]] = True
+        return Tokenizer(BPE(vocabulary, [(signed(a), signed(b)) for a, b in held["merges"]])), spaces
 
     def _merged_together(self, keys: list[str]) -> list[bytes]:
         """Ids of plain words: no token crosses their borders, so many words merge as one string."""
-        strings = [(" " + " ".join(keys[at:at + WORDS_AT_ONCE])).replace(" \n", "\n").encode().decode("latin-1").translate(self.character)
-                   for at in range(0, len(keys), WORDS_AT_ONCE)]
-        ids = np.concatenate([np.array(found.ids, "<u4") for found in self.model_alone.encode_batch_fast(strings, add_special_tokens=False)])
-        starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+        strings = []
+        for at in range(0, len(keys), WORDS_AT_ONCE):
+            text = (" " + " ".join(keys[at:at + WORDS_AT_ONCE])).replace(" \n", "\n")
+            raw = np.frombuffer((text.lower() if self.drops_space else text).encode(), "u1")
+            signs = self.signs[raw]
+            if self.drops_space:
+                kinds = KINDS[raw]
+                signs += LAST * ((kinds != np.append(kinds[1:], 0)) & (kinds > 0)).astype("<u2")
+            strings.append(signs.tobytes().decode("utf-16-le"))
+        ids = np.concatenate([np.array(found.ids, "<u4") for found in self.joint.encode_batch_fast(strings, add_special_tokens=False)])
+        starts = np.flatnonzero(self.starts_word[ids])
+        ends = (4 * np.append(starts[1:], len(ids))).tolist()
+        # the space before a word is no part of it where the vocabulary drops white space
+        starts = (4 * (starts + self.drops_space)).tolist()
         raw = ids.tobytes()
-        return [raw[start:end] for start, end in zip(starts, [*starts[1:], len(raw)], strict=True)]
+        return [raw[start:end] for start, end in zip(starts, ends, strict=True)]
 
     def _part(self, marks: str) -> bytes:
         if marks not in self.marks:
@@ -178,27 +238,22 @@ class WordEncoder:
         return self.marks[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._cut(text) for text in texts]
-        new = self.known.missing(set().union(*filter(None, split)))
-        if self.starts_word is not None:
-            plain = list(filter(PLAIN_WORD.fullmatch, new))
+        return encode_by_word(texts, word_starts, self.known, self._learn)
+
+    def _learn(self, new: set[str]) -> None:
+        if self.merges_alone:
+            plain = list(filter(SPACED_PLAIN_WORD.fullmatch, new))
+            keys = [word[1:] if self.drops_space or word[0] == " " else word for word in plain]
             if plain:
-                self.known.learn(plain, self._merged_together(plain))
+                self.known.learn(plain, self._merged_together(keys) if self.joint else list(map(self._merged, keys)))
                 new.difference_update(plain)
-        elif self.merges_alone:
-            merged = {key: ids for key in new if (ids := self._merged(key)) is not None}
-            self.known.learn(list(merged), list(merged.values()))
-            new.difference_update(merged)
-        new = list(new)
-        if new:
-            found = self.tokenizer.encode([self._written(key) for key in new], is_pretokenized=True, add_special_tokens=False)
+        rest = list(new)
+        if rest:
+            found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
             raw = np.array(found.ids, "<u4").tobytes()
             word = np.array(found.word_ids, "i8")
-            ends = (4 * np.searchsorted(word, np.arange(len(new) + 1))).tolist()
-            self.known.learn(new, [raw[start:end] for start, end in zip(ends, ends[1:])])
-        known = self.known.__getitem__
-        return [self._ids(text) if keys is None else b"".join(map(known, keys))
-                for text, keys in zip(texts, split)]
+            ends = (4 * np.searchsorted(word, np.arange(len(rest) + 1))).tolist()
+            self.known.learn(rest, [raw[start:end] for start, end in zip(ends, ends[1:])])
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for, for a byte-level vocabulary."""
@@ -236,11 +291,18 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        split = [SPACED_WORD.findall(text) for text in texts]
-        new = list(self.known.missing(set().union(*split)))
-        if new:
-            self.known.learn(new, self._ids(new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return encode_by_word(texts, self._word_starts, self.known, self._learn)
+
+    def _word_starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Spaces at the end of a text belong to its last word."""
+        at = word_starts(data, ends, line_feeds=False)
+        after = np.append(at[1:], len(data))
+        alone = np.flatnonzero((data[after - 1] == 32) & ~np.isin(at, ends))
+        return np.delete(at, [k for k in alone if not data[at[k]:after[k]].tobytes().strip(b" ")])
+
+    def _learn(self, new: set[str]) -> None:
+        words = list(new)
+        self.known.learn(words, self._ids(words))
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for."""

@@ -83,6 +83,23 @@ def test_many_new_words_are_merged_as_one_string():
     assert not any(map(tokens.PLAIN_WORD.fullmatch, ("", "\n", "it's", "a1", "\xD7", "\u4E2D", "<s>", "\0a")))
 
 
+def test_many_words_with_marked_ends_are_merged_as_one_string():
+    encode = tokens.WordEncoder(tokenizer_file(WORD_BPE))
+    keys = [word + marks for word in ("a", "Word", "Stra\xDFe", "\xAA\xB5\xBA", "\xFF\xC9t\xE9", "x" * 300)
+            for marks in ("", ".", '",', *tokens.MARKS, "###", "$%&*")] * 20
+    assert len(keys) > 2 * tokens.WORDS_AT_ONCE
+    assert encode._merged_together(keys) == [encode._ids(key) for key in keys]
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_texts_with_runs_of_white_space_are_encoded_word_by_word(name):
+    encode = tokens.WordEncoder(tokenizer_file(name))
+    # Made up for this test: blank lines, indents, wide spaces and a letter whose last byte is that of a wide space.
+    texts = ["One two\n\n  three\tfour \n five", "\xE0 la\u3000 carte\xA0\n six  ", "", " \n ", "\0 \0seven"]
+    assert encode.encode(texts) == [encode._ids(text) for text in texts]
+    assert {" two", "\n\n  three\tfour", " \n five", " la\u3000 carte\xA0\n six"} <= set(encode.known)
+
+
 def test_tokens_over_word_borders_are_found():
     over = ["a b", "a ", "a.", "\xE9,", "\nA", "\n\xE9", ". ", "*\n"]
     within = [" a", " .", "\n", "\n\n", "\n\xA0", "...", "ab", "\xE9t", "\u2026."]
