@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm.blocks import in_blocks, looked_up, unpacked
 from staymart.llm.common import arrow_schema, map_rows, read_documents, saved, texts
-from staymart.llm.tokens import BYTE_BPE, PIECE_BPE, encoder, piece_encoder, tokenizer_file
+from staymart.llm.tokens import BYTE_BPE, PIECE_BPE, content, encoder, piece_encoder, tokenizer_file
 
 # Long documents are cut where tokens end together, about every so many tokens,
 # and their parts advance side by side like documents.
@@ -61,20 +61,34 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, doc_ends: np.ndarray) ->
     return cut_a, cut_b
 
 
-def group_text(written: list[str], a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, size: int) -> np.ndarray:
-    """All tokens in the order ``a1,a2|b1;a3|b2,b3;``, as places in ``written``.
+def group_text(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, last_b: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """All tokens in the order ``a1,a2|b1;a3|b2,b3``, as places in the list of ``written_ids``.
 
-    That list holds every id of A before a comma, before a bar, and every id of
-    B before a comma and before a semicolon; ``size`` is the number of A's ids.
+    ``last_b`` are the places of each document's last token of B, ``sizes`` the numbers of ids.
     """
     group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
     b_before, a_until = np.concatenate([[0], np.flatnonzero(cut_b) + 1]), np.flatnonzero(cut_a) + 1
-    merged = np.empty(len(a) + len(b), "i8")
-    merged[np.arange(len(a)) + b_before[group_a]] = a + size * cut_a
-    merged[np.arange(len(b)) + a_until[group_b]] = 2 * size + b + (len(written) // 2 - size) * cut_b
+    mark_b = cut_b.astype("i8")
+    mark_b[last_b] = 2
+    merged = np.empty(len(a) + len(b), "i4")
+    merged[np.arange(len(a)) + b_before[group_a]] = a + sizes[0] * cut_a
+    merged[np.arange(len(b)) + a_until[group_b]] = 2 * sizes[0] + b + sizes[1] * mark_b
     return merged
 
 
+def written_ids(sizes: tuple[int, int]) -> pa.Array:
+    """Every id of A before a comma and before a bar, then every id of B before a comma, before a semicolon and alone."""
+    return pa.array([f"{i}{mark}".encode() for size, marks in zip(sizes, (",|", (",", ";", ""))) for mark in marks for i in range(size)],
+                    pa.large_binary())
+
+
+def joined(table: pa.Array, places: np.ndarray, stops: np.ndarray) -> list[bytes]:
+    """The values at some places of a table, joined up to each of the stops."""
+    data, ends = content(table.take(pa.array(places)))
+    at, whole = ends[np.concatenate([[0], stops])].tolist(), memoryview(data)
+    return [bytes(whole[start:end]) for start, end in zip(at, at[1:])]
+
+
 def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """Align the tokens of every whole text in two vocabularies.
 
@@ -87,17 +101,20 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         first, second = encoder(a_file, plain=True), piece_encoder(b_file)
         a_bytes, b_bytes = first.token_bytes(), second.token_bytes()
         a_size, b_size = np.array([len(x) for x in a_bytes]), np.array([len(x) for x in b_bytes])
-        written = [f"{i}{mark}" for ids, marks in ((a_bytes, ",|"), (b_bytes, ",;")) for mark in marks for i in range(len(ids))]
+        sizes = len(a_bytes), len(b_bytes)
+        written = written_ids(sizes)
+        a_table, b_table = (pa.array(table, pa.large_binary()) for table in (a_bytes, b_bytes))
 
-        def of(encoded: list[bytes], table: list[bytes], texts: list[bytes]) -> list[np.ndarray | None]:
+        def of(encoded: list[bytes], table: pa.Array, texts: list[bytes]) -> list[np.ndarray | None]:
             """Ids of the texts that they stand for byte by byte."""
             ids = [np.frombuffer(x, "<u4") for x in encoded]
-            return [x if b"".join(map(table.__getitem__, x.tolist())) == text else None for x, text in zip(ids, texts)]
+            found = joined(table, np.concatenate(ids), np.cumsum([len(x) for x in ids]))
+            return [x if bytes_of == text else None for x, bytes_of, text in zip(ids, found, texts)]
 
         def aligned(rows: dict) -> dict:
             spaced = [" " + text if text else "" for text in rows["text"]]
             raw = [text.encode() for text in spaced]
-            pairs = list(zip(of(first.encode(spaced), a_bytes, raw), of(second.encode(spaced), b_bytes, raw)))
+            pairs = list(zip(of(first.encode(spaced), a_table, raw), of(second.encode(spaced), b_table, raw)))
             none = np.array([], "<u4")
             pairs = [(none, none) if a is None or b is None else (a, b) for a, b in pairs]
             a, b = (np.concatenate(side).astype("i8") for side in zip(*pairs))
@@ -105,22 +122,22 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             a_stop, b_stop = (np.cumsum([len(x) for x in side]) for side in zip(*pairs))
             held = np.flatnonzero(np.diff(a_stop, prepend=0))
             cut_a, cut_b = shared_ends(a_ends, b_ends, a_ends[a_stop[held] - 1])
-            merged = group_text(written, a, b, cut_a, cut_b, len(a_bytes)).tolist()
+            merged = group_text(a, b, cut_a, cut_b, b_stop[held] - 1, sizes)
+            groups = joined(written, merged, a_stop + b_stop)
             links = (a[cut_a] << 32) | b[cut_b]
             n_links = np.concatenate([[0], np.cumsum(cut_a)])
             out = {name: [] for name in ("n_a", "n_b", "n_groups", "groups", "links")}
             last_a = last_b = 0
-            for end_a, end_b in zip(a_stop.tolist(), b_stop.tolist()):
-                text = "".join(map(written.__getitem__, merged[last_a + last_b:end_a + end_b]))[:-1]
+            for text, end_a, end_b in zip(groups, a_stop.tolist(), b_stop.tolist()):
                 linked = links[n_links[last_a]:n_links[end_a]]
-                for column, value in zip(out.values(), (end_a - last_a, end_b - last_b, len(linked), text, linked)):
+                for column, value in zip(out.values(), (end_a - last_a, end_b - last_b, len(linked), text.decode(), linked)):
                     column.append(value)
                 last_a, last_b = end_a, end_b
             return {"doc_id": rows["doc_id"], **out}
 
         return aligned
 
-    return map_rows(texts(docs), ALIGNED, make)
+    return map_rows(texts(docs), ALIGNED, make, rows=128)
 
 
 def link_counts(blocks: DataFrame) -> DataFrame:
