@@ -46,7 +46,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQU
 
         return cut
 
-    return map_rows(texts(docs), PIECES, make, remember=True)
+    return map_rows(texts(docs), PIECES, make, rows=2048, remember=True)
 
 
 def place_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
